@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ads import PLACEMENT
-from tallyloom.plans.lineage import materialize, materialize_measured
+from tallyloom.plans.lineage import materialize, measured
 
 
 def placement_totals(delivery: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ class ClickModel:
     @classmethod
     def fit(cls, delivery: DataFrame, prior_clicks: float = 10.0, iterations: int = 2) -> Self:
         """Set each key's factors in turn to clicks seen over clicks expected, adding ``prior_clicks`` to both."""
-        placements, overall = materialize_measured(
-            placement_totals(delivery), rate=F.expr("coalesce(sum(total_clicks) / sum(total_impressions), 0)")
+        placements, overall = measured(
+            materialize, placement_totals(delivery), rate="coalesce(sum(total_clicks) / sum(total_impressions), 0)"
         )
         factor = f"(sum(total_clicks) + {prior_clicks}D) / (sum(predicted_ctr * total_impressions) + {prior_clicks}D)"
         factors: dict[str, DataFrame] = {}

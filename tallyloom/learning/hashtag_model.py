@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import UNICODE_WORD, distinct_hashtags, fold_case, matches, without_hashtags
 from tallyloom.plans.joins import lookup
-from tallyloom.plans.lineage import materialize, materialize_counted
+from tallyloom.plans.lineage import counted, materialize
 from tallyloom.plans.ranking import top_per_group
 
 # Every word is treated as if it had also been in this many posts that say nothing, which tempers rare words.
@@ -32,8 +32,8 @@ class HashtagModel:
     def fit(cls, posts: DataFrame, cues_per_word: int = 10) -> Self:
         """Learn from the posts that have hashtags, each ``post_id`` once."""
         tagged = posts.where("contains(text, '#')").select("post_id", "text").distinct()
-        examples, example_count = materialize_counted(
-            tagged.select(distinct_hashtags("text").alias("hashtags"), _plain_words().alias("words"))
+        examples, example_count = counted(
+            materialize, tagged.select(distinct_hashtags("text").alias("hashtags"), _plain_words().alias("words"))
         )
         shares = materialize(
             examples.selectExpr("explode(hashtags) AS hashtag")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.purchases import customer_totals
-from tallyloom.plans.lineage import materialize_counted
+from tallyloom.plans.lineage import materialize, measured
 
 
 def customer_segments(purchases: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -16,8 +16,12 @@ def customer_segments(purchases: DataFrame, segments: int = 5, seed: int = 0) ->
     all the segments. Segments are numbered from 1 by rising mean log spend.
     """
     totals = customer_totals(purchases.where("customer_id IS NOT NULL AND amount_spent > 0"))
-    customers, customer_count = materialize_counted(totals.withColumn("total_spent", F.expr("double(total_spent)")))
-    if not customer_count:
+    customers, spread = measured(
+        materialize,
+        totals.withColumn("total_spent", F.expr("double(total_spent)")),
+        varies="min(purchase_count) < max(purchase_count) OR min(total_spent) < max(total_spent)",
+    )
+    if not spread["varies"]:
         return customers.withColumn("segment", F.lit(1))
     points = customers.withColumn("features", array_to_vector(F.expr("array(ln(purchase_count), ln(total_spent))")))
     clustered = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import UNICODE_WORD
 from tallyloom.operators.words import book_word_counts
-from tallyloom.plans.joins import shuffle_partitions
-from tallyloom.plans.lineage import materialize, materialize_counted
+from tallyloom.plans.joins import lookup, shuffle_partitions
+from tallyloom.plans.lineage import counted, materialize
+
+# A book dwells on a word if it uses it at least this often, and so much more than chance would have it that the
+# Poisson log-likelihood ratio exceeds this.
+MIN_USES = 3
+MIN_SURPRISE = 4
 
 
 @dataclass(frozen=True)
@@ -30,42 +35,71 @@ class BookTopics:
         """``book_mixes`` with each theme's words, in order, in ``top_words``."""
         in_order = F.expr("array_join(array_sort(collect_list(struct(rank, word))).word, ' ') AS top_words")
         words = self.topic_words.groupBy("topic").agg(in_order)
-        return self.book_mixes.join(F.broadcast(words), "topic").select("book_id", "topic", "share", "top_words")
+        return self.book_mixes.join(F.broadcast(words), "topic", "left").select(*self.book_mixes.columns, "top_words")
 
 
 def book_topics(
     book_lines: DataFrame,
-    topics: int = 10,
+    topics: int = 12,
     words_per_topic: int = 10,
-    vocabulary_size: int = 4096,
-    iterations: int = 12,
+    max_vocabulary: int = 50_000,
+    iterations: int = 10,
     seed: int = 0,
 ) -> BookTopics:
-    """Learn ``topics`` themes, numbered from 1, from every line of every book."""
-    books = book_lines.select("book_id").distinct()
+    """Learn ``topics`` themes, numbered from 1, from every line of every book.
+
+    Themes are made of the words that at least two books dwell on. That leaves out both everyday words, in any
+    language and without a stop list, and the names of a single book's characters. A book that has none of these
+    words gets an even mix.
+    """
+    spark = book_lines.sparkSession
     counts = materialize(book_word_counts(book_lines, UNICODE_WORD))
-    telling = F.expr(f"sum(word_count - 1) * ln({books.count() + 1} / count(*)) * ln(1 + count(*)) AS weight")
-    vocabulary, size = materialize_counted(
-        counts.groupBy("word")
-        .agg(telling)
-        .orderBy(F.desc("weight"), "word")
-        .limit(vocabulary_size)
+    vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary))
+    topic_words = spark.createDataFrame([], "topic int, rank int, word string, weight double")
+    mixes = spark.createDataFrame([], "book_id bigint, mix array<double>")
+    if size:
+        as_vector = F.udf(lambda entries: SparseVector(size, entries), VectorUDT())
+        documents = materialize(
+            counts.join(F.broadcast(vocabulary), "word")
+            .repartition(shuffle_partitions(spark), "book_id")
+            .groupBy("book_id")
+            .agg(as_vector(F.expr("map_from_entries(collect_list(struct(term, word_count)))")).alias("features"))
+        )
+        # Every iteration sees all books, so its update can be taken almost in full.
+        lda = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.2)
+        model = lda.fit(documents)
+        mixes = model.transform(documents).select("book_id", vector_to_array("topicDistribution").alias("mix"))
+        topic_words = (
+            model.describeTopics(words_per_topic)
+            .selectExpr("topic", "posexplode(arrays_zip(termIndices, termWeights)) AS (place, entry)")
+            .join(F.broadcast(vocabulary), F.expr("term = entry.termIndices"))
+            .selectExpr("topic + 1 AS topic", "place + 1 AS rank", "word", "entry.termWeights AS weight")
+        )
+    book_mixes = (
+        book_lines.select("book_id")
+        .distinct()
+        .join(mixes, "book_id", "left")
+        .selectExpr("book_id", f"posexplode(coalesce(mix, array_repeat(1 / {topics}, {topics}))) AS (place, share)")
+        .selectExpr("book_id", "place + 1 AS topic", "share")
+    )
+    return BookTopics(topic_words, book_mixes)
+
+
+def _theme_words(counts: DataFrame, limit: int) -> DataFrame:
+    """``term, word``: the words that books dwell on most, numbered from 0."""
+    lengths = counts.groupBy("book_id").agg(F.sum("word_count").alias("book_length"))
+    uses = counts.groupBy("word").agg(F.sum("word_count").alias("uses"))
+    repeated = counts.where(f"word_count >= {MIN_USES}")
+    return (
+        lookup(lookup(repeated, lengths, "book_id"), uses, "word")
+        .withColumn("expected", F.expr("double(uses) * book_length") / counts.agg(F.sum("word_count")).scalar())
+        .where("word_count > 2 * expected")
+        .where(f"word_count * ln(word_count / expected) - word_count + expected > {MIN_SURPRISE}")
+        .groupBy("word")
+        .agg(F.count("*").alias("books"))
+        .where("books > 1")
+        .orderBy(F.desc("books"), "word")
+        .limit(limit)
         .agg(F.expr("array_sort(collect_list(word)) AS words"))
         .selectExpr("posexplode(words) AS (term, word)")
     )
-    as_vector = F.udf(lambda entries: SparseVector(size, entries), VectorUDT())
-    documents = materialize(
-        counts.join(F.broadcast(vocabulary), "word")
-        .repartition(shuffle_partitions(book_lines.sparkSession), "book_id")
-        .groupBy("book_id")
-        .agg(as_vector(F.expr("map_from_entries(collect_list(struct(term, word_count)))")).alias("features"))
-    )
-    model = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0).fit(documents)
-    topic_words = (
-        model.describeTopics(words_per_topic)
-        .selectExpr("topic + 1 AS topic", "posexplode(arrays_zip(termIndices, termWeights)) AS (place, entry)")
-        .join(F.broadcast(vocabulary), F.expr("term = entry.termIndices"))
-        .selectExpr("topic", "place + 1 AS rank", "word", "entry.termWeights AS weight")
-    )
-    mixes = model.transform(documents).select("book_id", F.posexplode(vector_to_array("topicDistribution")))
-    return BookTopics(topic_words, mixes.selectExpr("book_id", "pos + 1 AS topic", "col AS share"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators.graph.components import connected_components
 from tallyloom.operators.graph.links import undirected_graph
 from tallyloom.plans.joins import broadcast_if_small, lookup
-from tallyloom.plans.lineage import materialize, materialize_counted, materialize_measured
+from tallyloom.plans.lineage import checkpoint, counted, materialize, measured
 from tallyloom.plans.propagation import Network
 
 SWEEPS_PER_CHECKPOINT = 5
@@ -21,7 +21,7 @@ def triangles(adjacency: DataFrame) -> DataFrame:
     almost none, and each triangle is found once by intersecting the kept lists at the two ends of a link.
     """
     graph = materialize(undirected_graph(adjacency))
-    heroes, hero_count = materialize_counted(graph.groupBy("src").agg(F.expr("count(*) - 1 AS neighbour_count")))
+    heroes, hero_count = counted(materialize, graph.groupBy("src").agg(F.expr("count(*) - 1 AS neighbour_count")))
     sizes = broadcast_if_small(heroes, hero_count)
     kept = materialize(
         graph.join(sizes.toDF("src", "src_size"), "src")
@@ -53,16 +53,16 @@ def core_numbers(adjacency: DataFrame, shortcut_every: int = 8) -> DataFrame:
     link per sweep, so after every ``shortcut_every`` checkpoints long chain reactions are finished in one go.
     """
     with Network.of(undirected_graph(adjacency)) as network:
-        estimates, hero_count = materialize_counted(
-            network.links.groupBy(F.expr("dst AS id")).agg(F.expr("count(*) - 1 AS core"))
+        estimates, hero_count = counted(
+            checkpoint, network.links.groupBy(F.expr("dst AS id")).agg(F.expr("count(*) - 1 AS core"))
         )
-        for checkpoint in count(1):
+        for checkpoints in count(1):
             for _ in range(SWEEPS_PER_CHECKPOINT):
                 estimates = _lowered(network.send(estimates, hero_count))
-            estimates, last_sweep = materialize_measured(estimates, drops=F.expr("count_if(core < previous)"))
+            estimates, last_sweep = measured(checkpoint, estimates, drops="count_if(core < previous)")
             if not last_sweep["drops"]:
                 break
-            if checkpoint % shortcut_every == 0:
+            if checkpoints % shortcut_every == 0:
                 estimates = _after_chain_reactions(network, estimates.select("id", "core"), hero_count)
     return estimates.selectExpr("id AS hero_id", "int(core) AS core_number")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.links import undirected_graph
 from tallyloom.plans.joins import lookup
-from tallyloom.plans.lineage import materialize, materialize_measured
+from tallyloom.plans.lineage import materialize, measured
 from tallyloom.plans.propagation import Network
 
 # In each sweep one vertex in this many stays put. If all moved at once, neighbours would keep swapping places.
@@ -38,8 +38,8 @@ def communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 5) -> DataF
 def _settle(network: Network, sweeps: int) -> DataFrame:
     """``id, community`` after the sweeps of one level."""
     alone = network.links.groupBy(F.expr("src AS id")).agg(F.sum("weight").alias("degree"))
-    vertices, graph = materialize_measured(
-        alone.selectExpr("*", "id AS community"), size=F.count("*"), link_ends=F.expr("greatest(sum(degree), 1)")
+    vertices, graph = measured(
+        materialize, alone.selectExpr("*", "id AS community"), size="count(*)", link_ends="greatest(sum(degree), 1)"
     )
     for sweep in range(sweeps):
         volumes = vertices.groupBy("community").agg(F.sum("degree").alias("volume"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.links import undirected_graph
 from tallyloom.plans.joins import broadcast_if_small, lookup
-from tallyloom.plans.lineage import materialize, materialize_counted
+from tallyloom.plans.lineage import checkpoint, counted, materialize
 
 
 def hero_components(adjacency: DataFrame) -> DataFrame:
@@ -25,9 +25,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     links = materialize(links.select("src", "dst"))
     for step in count():
-        merge = broadcast_if_small(*materialize_counted(_merge_targets(links, seed=step)))
+        merge = broadcast_if_small(*counted(checkpoint, _merge_targets(links, seed=step)))
         merges.append(merge)
-        links, remaining = materialize_counted(_contracted(links, merge))
+        links, remaining = counted(materialize, _contracted(links, merge))
         if not remaining:
             break
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ASCII_WORD, UNICODE_WORD, matches
 from tallyloom.plans.joins import lookup
-from tallyloom.plans.lineage import materialize, materialize_measured
+from tallyloom.plans.lineage import checkpoint, materialize, measured
 from tallyloom.plans.ranking import top_per_group
 
 KEYWORD_DECIMALS = 9
@@ -64,10 +64,8 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001, text_column: str
     """
     capacity = math.ceil(4 / min_share)
     summaries = _summarise_partitions(words(lines, text_column=text_column), capacity)
-    counts, overall = materialize_measured(
-        summaries.groupBy("word").agg(F.sum("count").alias("approx_count")),
-        total=F.expr("coalesce(sum(approx_count), 0)"),
-    )
+    merged = summaries.groupBy("word").agg(F.sum("count").alias("approx_count"))
+    counts, overall = measured(checkpoint, merged, total="coalesce(sum(approx_count), 0)")
     total = overall["total"]
     frequent = F.col("word").isNotNull() & (F.col("approx_count") >= total * (min_share - 1 / capacity))
     return counts.where(frequent).withColumn("total_words", F.lit(total).cast("bigint"))

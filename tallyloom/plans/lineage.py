@@ -3,13 +3,22 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
+_WRITE_OPTIONS = {
+    # Without dictionaries writing is faster, and the file size that Spark plans broadcasts by is closer to the truth.
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
@@ -29,24 +38,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, for reuse and to cut their lineage."""
+    """Compute ``rows`` now and keep them as a Parquet table in the shared folder, for reuse and to cut lineage."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` with less fixed cost, for the state of a loop.
+
+    A table tells the optimiser its true size, but a checkpoint inherits the estimate of its plan, and joins multiply
+    estimates. A loop that joins its state with itself must therefore use ``materialize``; otherwise the estimate
+    doubles its digits at every step until planning alone takes minutes.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate named aggregates over them in the same pass."""
+def measured(keep: Keep, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep ``rows`` by ``materialize`` or ``checkpoint``, and evaluate named SQL aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, observation.get
+    kept = keep(rows.observe(observation, *(F.expr(f"{measure} AS {name}") for name, measure in measures.items())))
+    return kept, observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    stored, measured = materialize_measured(rows, row_count=F.count("*"))
-    return stored, measured["row_count"]
+def counted(keep: Keep, rows: DataFrame) -> tuple[DataFrame, int]:
+    """Keep ``rows`` by ``materialize`` or ``checkpoint``, and count them in the same pass."""
+    kept, found = measured(keep, rows, row_count="count(*)")
+    return kept, found["row_count"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.joins import broadcast_if_small, shuffle_partitions
-from tallyloom.plans.lineage import materialize_counted
+from tallyloom.plans.lineage import checkpoint, counted
 
 BLOCK_ROWS_SETTING = "spark.tallyloom.pairBlockRows"
 DEFAULT_BLOCK_ROWS = 1024
@@ -30,7 +30,7 @@ def tiled_join(left: DataFrame, right: DataFrame, group: str, spread_by: Sequenc
     spark = right.sparkSession
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     blocks = F.expr(f"int(least(ceil(sum({weight}) / {block_rows}), count(*))) AS _blocks")
-    large_groups, large_count = materialize_counted(right.groupBy(group).agg(blocks).where("_blocks > 1"))
+    large_groups, large_count = counted(checkpoint, right.groupBy(group).agg(blocks).where("_blocks > 1"))
 
     def placed(rows: DataFrame, own_block: str, other_block: str) -> DataFrame:
         return rows.join(broadcast_if_small(large_groups, large_count), group, "left").selectExpr(

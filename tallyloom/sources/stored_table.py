@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.plans.joins import shuffle_partitions
+from tallyloom.plans.lineage import checkpoint, measured
 from tallyloom.sources.filesystem import Folder
 
 DEFAULT_BUCKETS = 8
@@ -131,22 +132,19 @@ class StoredTable:
         return stored.alias("stored").join(changes.alias("changed"), same_key, "left_anti").unionByName(changes)
 
     def _write_partitions(self, state: _Version, changes: DataFrame, combine: Combine, folder: str) -> list[str]:
-        part = F.expr(f"coalesce(string({state.partition_by}), 'none') AS part")
-        changes.persist()
-        try:
-            touched = changes.agg(F.collect_set(part)).first()[0]
-            existing = [state.partitions[name] for name in touched if name in state.partitions]
-            rows = combine(self._scan(existing, self._schema), changes) if existing else changes
-            (
-                rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema), part)
-                # Ranges, unlike hashing by partition, share a very large partition between tasks.
-                .repartitionByRange(shuffle_partitions(self._spark), "part", *self._keys)
-                .write.partitionBy("part")
-                .parquet(f"{self.path}/{folder}")
-            )
-        finally:
-            changes.unpersist()
-        return touched
+        part = f"coalesce(string({state.partition_by}), 'none')"
+        changes, found = measured(checkpoint, changes, touched=f"collect_set({part})")
+        existing = [state.partitions[name] for name in found["touched"] if name in state.partitions]
+        rows = combine(self._scan(existing, self._schema), changes) if existing else changes
+        declared = [f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self._schema]
+        (
+            rows.selectExpr(*declared, f"{part} AS part")
+            # Ranges, unlike hashing by partition, share a very large partition between tasks.
+            .repartitionByRange(shuffle_partitions(self._spark), "part", *self._keys)
+            .write.partitionBy("part")
+            .parquet(f"{self.path}/{folder}")
+        )
+        return found["touched"]
 
     def _latest(self) -> _Version:
         number = self.version()
