@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import UNICODE_WORD, distinct_hashtags, fold_case, matches, without_hashtags
+from tallyloom.functions.text import HASHTAG, UNICODE_WORD, fold_case, matches, without_hashtags
 from tallyloom.plans.joins import lookup
 from tallyloom.plans.lineage import counted, materialize
 from tallyloom.plans.ranking import top_per_group
@@ -15,6 +15,10 @@ from tallyloom.plans.ranking import top_per_group
 # Every word is treated as if it had also been in this many posts that say nothing, which tempers rare words.
 PRIOR_POSTS = 20
 
+# A hashtag goes with the words around it, so a long post is learned from in passages of this many tokens. That also
+# keeps the work linear in the length of the text.
+PASSAGE_TOKENS = 100
+
 
 @dataclass(frozen=True)
 class HashtagModel:
@@ -32,9 +36,7 @@ class HashtagModel:
     def fit(cls, posts: DataFrame, cues_per_word: int = 10) -> Self:
         """Learn from the posts that have hashtags, each ``post_id`` once."""
         tagged = posts.where("contains(text, '#')").select("post_id", "text").distinct()
-        examples, example_count = counted(
-            materialize, tagged.select(distinct_hashtags("text").alias("hashtags"), _plain_words().alias("words"))
-        )
+        examples, example_count = counted(materialize, _passages(tagged).where("size(hashtags) > 0"))
         shares = materialize(
             examples.selectExpr("explode(hashtags) AS hashtag")
             .groupBy("hashtag")
@@ -80,5 +82,18 @@ def suggest_for_held_out(posts: DataFrame, cutoff: datetime.date) -> DataFrame:
     return HashtagModel.fit(posts.where(is_early)).suggest(posts.where(~is_early))
 
 
+def _passages(posts: DataFrame) -> DataFrame:
+    """The different lower-cased ``hashtags`` and ``words`` of every passage of every post."""
+    starts = f"sequence(1, size(tokens) + 1, {PASSAGE_TOKENS})"
+    return (
+        posts.select(matches("text", f"{HASHTAG}|{UNICODE_WORD}").alias("tokens"))
+        .selectExpr(f"explode(transform({starts}, start -> slice(tokens, start, {PASSAGE_TOKENS}))) AS passage")
+        .select(
+            fold_case(F.expr("filter(passage, token -> startswith(token, '#'))")).alias("hashtags"),
+            fold_case(F.expr("filter(passage, token -> NOT startswith(token, '#'))")).alias("words"),
+        )
+    )
+
+
 def _plain_words() -> Column:
     return fold_case(matches(without_hashtags("text"), UNICODE_WORD))

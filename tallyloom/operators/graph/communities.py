@@ -22,7 +22,7 @@ def communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 5) -> DataF
     links = undirected_graph(adjacency).selectExpr("src", "dst", "bigint(src != dst) AS weight")
     members = None
     for _ in range(levels):
-        with Network.of(links) as network:
+        with Network.of(_with_receiver_degree(materialize(links))) as network:
             moves = _settle(network, sweeps)
         members = moves if members is None else _followed(members, moves)
         links = (
@@ -35,30 +35,32 @@ def communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 5) -> DataF
     return lookup(members, names, "community").selectExpr("id AS hero_id", "community_id")
 
 
+def _with_receiver_degree(links: DataFrame) -> DataFrame:
+    """Put each vertex's degree on its incoming links, so that no sweep needs to join a hub's many options to it."""
+    return lookup(links, links.groupBy("dst").agg(F.sum("weight").alias("degree")), "dst")
+
+
 def _settle(network: Network, sweeps: int) -> DataFrame:
     """``id, community`` after the sweeps of one level."""
-    alone = network.links.groupBy(F.expr("src AS id")).agg(F.sum("weight").alias("degree"))
-    vertices, graph = measured(
-        materialize, alone.selectExpr("*", "id AS community"), size="count(*)", link_ends="greatest(sum(degree), 1)"
-    )
+    alone = network.links.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
+    vertices, graph = measured(materialize, alone, size="count(*)", link_ends="greatest(sum(degree), 1)")
     for sweep in range(sweeps):
         volumes = vertices.groupBy("community").agg(F.sum("degree").alias("volume"))
-        messages = network.send(lookup(vertices, volumes, "community"), graph["size"])
-        vertices = materialize(_moved(messages, vertices, graph["link_ends"], sweep))
+        messages = network.send(lookup(vertices.drop("degree"), volumes, "community"), graph["size"])
+        vertices = materialize(_moved(messages, graph["link_ends"], sweep))
     return vertices.select("id", "community")
 
 
-def _moved(messages: DataFrame, vertices: DataFrame, link_ends: int, sweep: int) -> DataFrame:
+def _moved(messages: DataFrame, link_ends: int, sweep: int) -> DataFrame:
     # A vertex's own loop puts its present community among the options, even if no neighbour is in it.
-    options = messages.groupBy("id", F.expr("community AS option"), "volume").agg(
-        F.expr("sum(if(sender = id, 0, weight)) AS ties")
+    options = messages.groupBy("id", "degree", "community", "volume").agg(
+        F.expr("sum(if(sender = id, 0, weight)) AS ties"), F.expr("any(sender = id) AS is_present")
     )
-    gain = f"ties - degree / {link_ends} * (volume - if(option = community, degree, 0))"
+    gain = f"ties - degree / {link_ends} * (volume - if(is_present, degree, 0))"
     return (
-        options.join(vertices, "id")
-        .where(f"option = community OR pmod(xxhash64({sweep}, id), {RESTING_ONE_IN}) != 0")
+        options.where(f"is_present OR pmod(xxhash64({sweep}, id), {RESTING_ONE_IN}) != 0")
         .groupBy("id", "degree")
-        .agg(F.expr(f"max_by(option, struct({gain}, -option)) AS community"))
+        .agg(F.expr(f"max_by(community, struct({gain}, -community)) AS community"))
     )
 
 

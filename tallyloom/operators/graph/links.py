@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.labels import label_shortlist
 from tallyloom.plans.joins import lookup
+from tallyloom.plans.lineage import materialize
 from tallyloom.plans.ranking import running_totals
 from tallyloom.sources.adjacency import malformed_lines, parse_adjacency
 from tallyloom.sources.tables import write_table
@@ -23,12 +24,13 @@ def directed_graph(adjacency: DataFrame) -> DataFrame:
     The loops stand for the heroes themselves. They keep heroes without links in the table, and in iterative
     algorithms they hand each hero its own value along with its neighbours', which saves a join per step.
     """
-    return _graph(adjacency, ["hero_id, other", "other, other"])
+    return _links_and_loops(adjacency, "hero_id", "other")
 
 
 def undirected_graph(adjacency: DataFrame) -> DataFrame:
     """Like ``directed_graph``, with every link in both directions."""
-    return _graph(adjacency, ["hero_id, other", "other, hero_id", "other, other"])
+    upward = _links_and_loops(adjacency, "least(hero_id, other)", "greatest(hero_id, other)")
+    return upward.selectExpr("stack(2, src, dst, nullif(dst, src), src) AS (src, dst)").where("src IS NOT NULL")
 
 
 def degrees(adjacency: DataFrame) -> DataFrame:
@@ -49,9 +51,9 @@ def most_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
 
 def least_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
     """One row per name line of the heroes tied for the fewest connections. Unnamed heroes count for that minimum."""
-    heroes = degrees(adjacency)
+    heroes = materialize(degrees(adjacency))
     fewest = heroes.where(F.col("connections") == heroes.agg(F.min("connections")).scalar())
-    return lookup(names, fewest, "hero_id").select("hero_id", "name", "connections")
+    return names.join(fewest, "hero_id").select("hero_id", "name", "connections")
 
 
 def degree_distribution(adjacency: DataFrame) -> DataFrame:
@@ -86,7 +88,8 @@ def link_problems(adjacency: DataFrame) -> DataFrame:
             if(leads IS NULL, 'unknown_neighbour', NULL)
         ))
     """
-    return lookup(suspects, leaders, "dst", "left").selectExpr("src", "dst", f"explode({problems}) AS problem", "listings")
+    checked = lookup(suspects, leaders, "dst", "left")
+    return checked.selectExpr("src", "dst", f"explode({problems}) AS problem", "listings")
 
 
 @dataclass(frozen=True)
@@ -102,9 +105,9 @@ def audit_graph(lines: DataFrame, malformed_path: str) -> GraphAudit:
     return GraphAudit(link_problems(parse_adjacency(lines)), write_table(malformed_lines(lines), malformed_path))
 
 
-def _graph(adjacency: DataFrame, links_per_entry: list[str]) -> DataFrame:
+def _links_and_loops(adjacency: DataFrame, src: str, dst: str) -> DataFrame:
     return (
         adjacency.selectExpr("hero_id", "explode(array_append(neighbours, hero_id)) AS other")
-        .selectExpr(f"stack({len(links_per_entry)}, {', '.join(links_per_entry)}) AS (src, dst)")
+        .selectExpr(f"stack(2, {src}, {dst}, other, other) AS (src, dst)")
         .distinct()
     )

@@ -10,7 +10,7 @@ from tallyloom.plans.joins import lookup
 from tallyloom.plans.lineage import materialize
 from tallyloom.plans.pairs import tiled_join
 from tallyloom.sources.delimited import PURCHASES, parse_delimited
-from tallyloom.sources.stored_table import DEFAULT_BUCKETS, Batch, StoredTable, hash_buckets
+from tallyloom.sources.stored_table import DEFAULT_BUCKETS, Batch, Buckets, Periods, StoredTable
 from tallyloom.sources.tables import SCHEMAS
 
 
@@ -24,7 +24,7 @@ class DailyPartnerTotals:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self._SCHEMA, self._KEYS, partition_by="delivery_date")
+        self.table = StoredTable(spark, path, self._SCHEMA, self._KEYS, Periods("delivery_date"))
 
     def add(self, delivery: DataFrame, load_name: str) -> bool:
         """Add one load of delivery rows. Returns False, changing nothing, if a load of this name is in already."""
@@ -42,7 +42,7 @@ class LatestRatings:
     _KEYS = ("user_id", "movie_id")
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, SCHEMAS["ratings"], self._KEYS, hash_buckets(self._KEYS, buckets))
+        self.table = StoredTable(spark, path, SCHEMAS["ratings"], self._KEYS, Buckets(self._KEYS, buckets))
 
     def upsert(self, ratings: DataFrame) -> None:
         """Merge a batch. Keeping the greatest is indifferent to order and repetition, so batches need no names."""
@@ -65,7 +65,7 @@ class CustomerTotals:
     _USABLE = "customer_id IS NOT NULL AND amount_spent IS NOT NULL"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, self._SCHEMA, ["customer_id"], hash_buckets(["customer_id"], buckets))
+        self.table = StoredTable(spark, path, self._SCHEMA, ["customer_id"], Buckets(["customer_id"], buckets))
 
     def open_with(self, purchases: DataFrame) -> bool:
         """Store the starting totals. Returns False, changing nothing, if that has been done before."""
@@ -119,7 +119,7 @@ class StoredSimilarities:
     _CELLS = "user_id bigint, movie_id bigint, row_count bigint, rated bigint, total double, squares double"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, self._SCHEMA, self._KEYS, hash_buckets(self._KEYS, buckets))
+        self.table = StoredTable(spark, path, self._SCHEMA, self._KEYS, Buckets(self._KEYS, buckets))
 
     def refresh(self, new_ratings: DataFrame, refresh_name: str) -> bool:
         """Add ratings. Returns False, changing nothing, if a refresh of this name is in already."""

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.plans.lineage import checkpoint
+
 
 def first_listed(catalogue: DataFrame, key: str, label: str) -> DataFrame:
     """One row per id, with the label from its lowest ``line_no``, even if that is null."""
@@ -19,5 +21,6 @@ def label_shortlist(shortlist: DataFrame, catalogue: DataFrame, key: str, label:
 
     The shortlist's ids filter the catalogue where it is read, so the catalogue is never shuffled.
     """
+    shortlist = checkpoint(shortlist)
     entries = catalogue.join(F.broadcast(shortlist.select(key)), key, "left_semi")
     return shortlist.join(F.broadcast(first_listed(entries, key, label)), key, "left")

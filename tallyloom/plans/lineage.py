@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` with less fixed cost, for the state of a loop.
+    """Like ``materialize`` with less fixed cost, for a few rows or the state of a loop.
 
     A table tells the optimiser its true size, but a checkpoint inherits the estimate of its plan, and joins multiply
     estimates. A loop that joins its state with itself must therefore use ``materialize``; otherwise the estimate

@@ -13,6 +13,7 @@ ever deleted; folders that the latest version does not name may be expired once
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -48,9 +49,33 @@ class _Version:
     batches: dict[str, int] = field(default_factory=dict)
 
 
-def hash_buckets(columns: Sequence[str], count: int = DEFAULT_BUCKETS) -> str:
-    """A ``partition_by`` expression that spreads rows evenly over ``count`` partitions."""
-    return f"pmod(xxhash64({', '.join(columns)}), {count:d})"
+@dataclass(frozen=True)
+class Buckets:
+    """Partitioning by a hash of some keys, for tables whose changes may fall anywhere."""
+
+    columns: Sequence[str]
+    count: int = DEFAULT_BUCKETS
+
+    @property
+    def expression(self) -> str:
+        """SQL for a row's partition."""
+        return f"pmod(hash({', '.join(self.columns)}), {self.count:d})"
+
+    def arrange(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give each task rows of one bucket. Shuffles use the same hash, so rows just grouped need not move."""
+        tasks_per_bucket = math.ceil(shuffle_partitions(rows.sparkSession) / self.count)
+        return rows.repartition(self.count * tasks_per_bucket, *self.columns)
+
+
+@dataclass(frozen=True)
+class Periods:
+    """Partitioning by a day or month, given as SQL over the keys, for tables whose changes are mostly recent."""
+
+    expression: str
+
+    def arrange(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give each task an equal share of the rows, from as few periods as possible."""
+        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), F.expr(self.expression), *keys)
 
 
 class StoredTable:
@@ -59,17 +84,16 @@ class StoredTable:
     Args:
         schema: the table's columns, in DDL.
         keys: the columns that identify a row.
-        partition_by: SQL expression over the keys that gives an integer or a date with at most some tens of
-            thousands of values. It is fixed by the first merge.
+        partitioning: it is fixed by the first merge, and should give at most some tens of thousands of partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition_by: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Buckets | Periods):
         self.path = str(path).rstrip("/")
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._values = [name for name in self._schema.names if name not in keys]
-        self._partition_by = partition_by
+        self._partitioning = partitioning
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def version(self) -> int:
@@ -128,27 +152,24 @@ class StoredTable:
 
     def replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """A ``combine`` rule that puts each changed row in the place of the stored row with its key."""
-        same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in self._keys))
-        return stored.alias("stored").join(changes.alias("changed"), same_key, "left_anti").unionByName(changes)
+        rows = stored.selectExpr("*", "1 AS _age").unionByName(changes.selectExpr("*", "0 AS _age"))
+        return rows.groupBy(*self._keys).agg(*(F.expr(f"min_by({name}, _age) AS {name}") for name in self._values))
 
     def _write_partitions(self, state: _Version, changes: DataFrame, combine: Combine, folder: str) -> list[str]:
+        declared = [f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self._schema]
         part = f"coalesce(string({state.partition_by}), 'none')"
-        changes, found = measured(checkpoint, changes, touched=f"collect_set({part})")
+        changes, found = measured(checkpoint, changes.selectExpr(*declared), touched=f"collect_set({part})")
         existing = [state.partitions[name] for name in found["touched"] if name in state.partitions]
         rows = combine(self._scan(existing, self._schema), changes) if existing else changes
-        declared = [f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self._schema]
-        (
-            rows.selectExpr(*declared, f"{part} AS part")
-            # Ranges, unlike hashing by partition, share a very large partition between tasks.
-            .repartitionByRange(shuffle_partitions(self._spark), "part", *self._keys)
-            .write.partitionBy("part")
-            .parquet(f"{self.path}/{folder}")
-        )
+        arranged = self._partitioning.arrange(rows, self._keys).selectExpr(*declared, f"{part} AS part")
+        arranged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         return found["touched"]
 
     def _latest(self) -> _Version:
         number = self.version()
-        return _Version(**json.loads(self._versions.read(f"{number}.json"))) if number else _Version(self._partition_by)
+        if not number:
+            return _Version(self._partitioning.expression)
+        return _Version(**json.loads(self._versions.read(f"{number}.json")))
 
     def _scan(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))

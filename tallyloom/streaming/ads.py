@@ -15,6 +15,7 @@ class LiveCampaignMetrics(LiveReport):
         "total_impressions bigint, total_clicks bigint, total_spend decimal(38,2)"
     )
     keys = ("campaign", "device", "delivery_date")
+    period = "trunc(delivery_date, 'month')"
 
     def read(self) -> DataFrame:
         """The keys and totals, with ``ctr_pct`` and ``cpc``."""
@@ -28,6 +29,3 @@ class LiveCampaignMetrics(LiveReport):
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.table.add(stored, changes)
-
-    def _partition_by(self, buckets: int) -> str:
-        return "trunc(delivery_date, 'month')"

@@ -19,6 +19,7 @@ class LiveHashtagWindows(LiveReport):
     source = "posts"
     schema = "window_start timestamp_ntz, hashtag string, post_count bigint"
     keys = ("window_start", "hashtag")
+    period = "date(window_start)"
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -37,6 +38,3 @@ class LiveHashtagWindows(LiveReport):
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.table.add(stored, changes)
-
-    def _partition_by(self, buckets: int) -> str:
-        return "date(window_start)"

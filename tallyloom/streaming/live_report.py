@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.sources.stored_table import DEFAULT_BUCKETS, Batch, StoredTable, hash_buckets
+from tallyloom.sources.stored_table import DEFAULT_BUCKETS, Batch, Buckets, Periods, StoredTable
 from tallyloom.sources.tables import SCHEMAS
 
 
@@ -24,15 +24,18 @@ class LiveReport(ABC):
         source: the standard table whose rows arrive.
         schema: the columns of the stored table.
         keys: those that identify a row.
+        period: SQL for the day or month that the table is partitioned by; without it, the first key is bucketed.
     """
 
     source: ClassVar[str]
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
+    period: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self._spark = spark
-        self.table = StoredTable(spark, path, self.schema, self.keys, self._partition_by(buckets))
+        partitioning = Periods(self.period) if self.period else Buckets(self.keys[:1], buckets)
+        self.table = StoredTable(spark, path, self.schema, self.keys, partitioning)
 
     def arrivals(self, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """The Parquet files that appear in ``folder``, as a stream with the source table's schema."""
@@ -75,9 +78,6 @@ class LiveReport(ABC):
         """How those rows enter the table."""
         return self.table.replace(stored, changes)
 
-    def _partition_by(self, buckets: int) -> str:
-        return hash_buckets(self.keys, buckets)
-
     def _take_in(self, batch: DataFrame, number: int) -> None:
         if not self.table.merge(self._summarise(batch), self._combine, Batch("stream", number)):
             # Spark saves a batch's state only as its rows are read, so even a batch that is skipped must be read.

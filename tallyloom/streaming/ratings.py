@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyloom.functions.dates import is_plausible_epoch
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.movies import rank_by_count, rating_counts
-from tallyloom.sources.stored_table import hash_buckets
 from tallyloom.streaming.live_report import LiveReport
 
 SESSION_GAP_SECONDS = 1800
@@ -64,9 +63,6 @@ class LiveSessions(LiveReport):
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return _sittings(stored.unionByName(changes))
 
-    def _partition_by(self, buckets: int) -> str:
-        return hash_buckets(["user_id"], buckets)
-
 
 def _sittings(spans: DataFrame) -> DataFrame:
     """Fuse the spans of each user that overlap or lie within the gap of each other."""

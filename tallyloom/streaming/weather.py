@@ -31,6 +31,7 @@ class LiveDailyRanges(LiveReport):
     source = "weather"
     schema = "station_id string, obs_date int, low double, high double"
     keys = ("station_id", "obs_date")
+    period = "obs_date DIV 100"
 
     def read(self) -> DataFrame:
         """The days with both, in °C. ``inverted`` marks those whose high is below their low."""
@@ -53,7 +54,5 @@ class LiveDailyRanges(LiveReport):
         return daily_extremes(batch)
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy(*self.keys).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-
-    def _partition_by(self, buckets: int) -> str:
-        return "obs_date DIV 100"
+        extremes = F.min("low").alias("low"), F.max("high").alias("high")
+        return stored.unionByName(changes).groupBy(*self.keys).agg(*extremes)
