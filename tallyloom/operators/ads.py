@@ -4,6 +4,7 @@ A placement is a ``campaign``, ``site`` (the partner), ``device`` and ``channel`
 group of its own. Every rate is a ratio of sums, never a mean of ratios, and is left unrounded.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import ratio
-from tallyloom.plans.lineage import materialize
+from tallyloom.plans.lineage import checkpoint
 from tallyloom.plans.ranking import top_per_group
 
 PLACEMENT = ("campaign", "site", "device", "channel")
 MEASURES = ("impressions", "clicks", "actualized_spend", "engagements", "video_views", "video_completes")
+COST_TOTALS = {"impressions": "total_impressions", "clicks": "total_clicks", "actualized_spend": "total_spend"}
 
 # The measures that must all be above zero for a row to enter each report. Other rows add to none of its sums.
 REQUIRED_MEASURES = {
@@ -25,22 +27,26 @@ REQUIRED_MEASURES = {
     "engagement": ("impressions",),
 }
 
+# What each report groups by.
+REPORT_KEYS = {
+    "partners": ("site",),
+    "costs": ("campaign", "site", "device"),
+    "completion": ("campaign", "site"),
+    "engagement": ("channel",),
+}
+
 TOP_PARTNERS = 5
 TRAILING_DAYS = 7
 
 
 def enters(report: str) -> Column:
     """The condition for a row to count in the named report."""
-    return F.expr(" AND ".join(f"{measure} > 0" for measure in REQUIRED_MEASURES[report]))
+    return F.expr(_condition(report))
 
 
 def cost_totals() -> list[Column]:
     """The aggregates ``total_impressions``, ``total_clicks`` and ``total_spend``, the last exact to the cent."""
-    return [
-        F.sum("impressions").alias("total_impressions"),
-        F.sum("clicks").alias("total_clicks"),
-        F.sum("actualized_spend").alias("total_spend"),
-    ]
+    return [F.expr(f"sum({measure}) AS {total}") for measure, total in COST_TOTALS.items()]
 
 
 def reported_totals() -> list[Column]:
@@ -61,47 +67,28 @@ def top_partners(delivery: DataFrame, limit: int = TOP_PARTNERS) -> DataFrame:
 
     ``vcr`` is the inverse of a completion rate, so the partner whose videos are finished least often comes first.
     """
-    return _video_ratios(delivery, "site").orderBy(*_partner_order()).limit(limit)
+    return _partners(_sums(delivery, "partners"), limit)
 
 
 def top_partners_per_campaign(delivery: DataFrame, limit: int = TOP_PARTNERS) -> DataFrame:
     """The ranking of ``top_partners`` within every campaign."""
-    ranked = top_per_group(_video_ratios(delivery, "campaign", "site"), ["campaign"], _partner_order(), limit)
-    return ranked.select("campaign", "rank", "site", "vcr", "vtr")
+    ratios = _sums(delivery, "partners", "campaign").select("campaign", "site", *_video_ratios())
+    return top_per_group(ratios, ["campaign"], _partner_order(), limit).select("campaign", "rank", "site", "vcr", "vtr")
 
 
 def campaign_costs(delivery: DataFrame) -> DataFrame:
     """Click-through rate, cost per click and totals per campaign, site and device, best rate first."""
-    keys = ["campaign", "site", "device"]
-    return (
-        delivery.where(enters("costs"))
-        .groupBy(*keys)
-        .agg(*cost_totals())
-        .select(*keys, *unit_costs(), *reported_totals())
-        .orderBy(F.desc("ctr_pct"), "cpc", *keys)
-    )
+    return _costs(_sums(delivery, "costs"))
 
 
 def video_completion(delivery: DataFrame) -> DataFrame:
     """The share of video views completed per campaign and site, worst first. It is not clamped to 0-100."""
-    return (
-        delivery.where(enters("completion"))
-        .groupBy("campaign", "site")
-        .agg(F.sum("video_completes").alias("total_video_completed"), F.sum("video_views").alias("total_video_views"))
-        .withColumn("completion_percent", ratio("total_video_completed", "total_video_views", scale=100))
-        .withColumn("not_completed_percent", F.expr("100 - completion_percent"))
-        .orderBy(F.desc("not_completed_percent"), "campaign", "site")
-    )
+    return _completion(_sums(delivery, "completion"))
 
 
 def channel_engagement(delivery: DataFrame) -> DataFrame:
     """Engagements per impression for every channel, highest first."""
-    return (
-        delivery.where(enters("engagement"))
-        .groupBy("channel")
-        .agg(ratio("sum(engagements)", "sum(impressions)").alias("engagement_rate"))
-        .orderBy(F.desc("engagement_rate"), "channel")
-    )
+    return _engagement(_sums(delivery, "engagement"))
 
 
 def video_vs_other_engagement(delivery: DataFrame) -> DataFrame:
@@ -121,9 +108,8 @@ def video_vs_other_engagement(delivery: DataFrame) -> DataFrame:
 def cost_rollup(delivery: DataFrame) -> DataFrame:
     """Totals and unit costs of all rows at each ``depth``: overall, per campaign, per site and per device."""
     keys = ["campaign", "site", "device"]
-    measures = ["impressions", "clicks", "actualized_spend"]
     # A rollup copies each input row once per level, so it is fed the finest totals instead of the raw rows.
-    finest = delivery.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in measures))
+    finest = delivery.groupBy(*keys).agg(*_summed(COST_TOTALS))
     depth = F.expr(f"{len(keys)} - bit_count(grouping_id()) AS depth")
     return finest.rollup(*keys).agg(depth, *cost_totals()).select("depth", *keys, *reported_totals(), *unit_costs())
 
@@ -191,33 +177,65 @@ class AdReports:
 
 
 def ad_reports(delivery: DataFrame) -> AdReports:
-    """Produce the four reports from a single pass over the delivery rows.
-
-    Rows of one placement are first added up, keeping apart those that differ in which measures are above zero.
-    Such a sum passes exactly the conditions that its rows pass, so every report reads the same from it.
-    """
-    tested = sorted({measure for measures in REQUIRED_MEASURES.values() for measure in measures})
-    condensed = materialize(
-        delivery.groupBy(*PLACEMENT, *(F.expr(f"{measure} > 0") for measure in tested))
-        .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
-        .select(*PLACEMENT, *MEASURES)
-    )
-    return AdReports(
-        top_partners(condensed), campaign_costs(condensed), video_completion(condensed), channel_engagement(condensed)
+    """Produce the four reports from one scan and one shuffle, in which a row counts for each report it enters."""
+    entered = ", ".join(f"if({_condition(report)}, '{report}', NULL)" for report in REPORT_KEYS)
+    keys = [
+        F.when(F.col("report").isin([name for name, used in REPORT_KEYS.items() if key in used]), F.col(key)).alias(key)
+        for key in PLACEMENT
+    ]
+    sums = checkpoint(
+        delivery.selectExpr("*", f"stack({len(REPORT_KEYS)}, {entered}) AS report")
+        .where("report IS NOT NULL")
+        .groupBy("report", *keys)
+        .agg(*_summed(MEASURES))
     )
+    partners, costs, completion, engagement = (sums.where(f"report = '{report}'") for report in REPORT_KEYS)
+    return AdReports(_partners(partners, TOP_PARTNERS), _costs(costs), _completion(completion), _engagement(engagement))
+
+
+def _condition(report: str) -> str:
+    return " AND ".join(f"{measure} > 0" for measure in REQUIRED_MEASURES[report])
+
+
+def _summed(measures: Iterable[str]) -> list[Column]:
+    return [F.expr(f"sum({measure}) AS {measure}") for measure in measures]
+
+
+def _sums(delivery: DataFrame, report: str, *more_keys: str) -> DataFrame:
+    """Whichever measures the input has, summed by a report's keys. Spark reads only those that the report uses."""
+    measures = [column for column in delivery.columns if column.lower() in MEASURES]
+    return delivery.where(enters(report)).groupBy(*more_keys, *REPORT_KEYS[report]).agg(*_summed(measures))
+
+
+def _partners(sums: DataFrame, limit: int) -> DataFrame:
+    return sums.select("site", *_video_ratios()).orderBy(*_partner_order()).limit(limit)
+
 
+def _costs(sums: DataFrame) -> DataFrame:
+    keys = REPORT_KEYS["costs"]
+    costs = sums.withColumnsRenamed(COST_TOTALS).select(*keys, *unit_costs(), *reported_totals())
+    return costs.orderBy(F.desc("ctr_pct"), "cpc", *keys)
 
-def _video_ratios(delivery: DataFrame, *keys: str) -> DataFrame:
+
+def _completion(sums: DataFrame) -> DataFrame:
+    keys = REPORT_KEYS["completion"]
     return (
-        delivery.where(enters("partners"))
-        .groupBy(*keys)
-        .agg(
-            ratio("sum(video_views)", "sum(video_completes)").alias("vcr"),
-            ratio("sum(video_views)", "sum(impressions)").alias("vtr"),
-        )
+        sums.selectExpr(*keys, "video_completes AS total_video_completed", "video_views AS total_video_views")
+        .withColumn("completion_percent", ratio("total_video_completed", "total_video_views", scale=100))
+        .withColumn("not_completed_percent", F.expr("100 - completion_percent"))
+        .orderBy(F.desc("not_completed_percent"), *keys)
     )
 
 
+def _engagement(sums: DataFrame) -> DataFrame:
+    rates = sums.select("channel", ratio("engagements", "impressions").alias("engagement_rate"))
+    return rates.orderBy(F.desc("engagement_rate"), "channel")
+
+
+def _video_ratios() -> list[Column]:
+    return [ratio("video_views", "video_completes").alias("vcr"), ratio("video_views", "impressions").alias("vtr")]
+
+
 def _partner_order() -> list[Column]:
     return [F.desc("vcr"), F.desc("vtr"), F.asc_nulls_last("site")]
 

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.labels import label_shortlist
 from tallyloom.plans.joins import lookup
-from tallyloom.plans.lineage import materialize
+from tallyloom.plans.lineage import materialize, measured
 from tallyloom.plans.ranking import running_totals
 from tallyloom.sources.adjacency import malformed_lines, parse_adjacency
 from tallyloom.sources.tables import write_table
@@ -45,14 +44,18 @@ def best_connected(adjacency: DataFrame, limit: int) -> DataFrame:
 
 def most_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
     """The hero with most connections, with its first listed name or null."""
-    named = label_shortlist(best_connected(adjacency, 1), names, "hero_id", "name")
-    return named.select("hero_id", "name", "connections")
+    leader = best_connected(adjacency, 1).first()
+    if leader is None:
+        return adjacency.sparkSession.createDataFrame([], "hero_id bigint, name string, connections bigint")
+    return names.where(f"hero_id = {leader.hero_id}").selectExpr(
+        f"{leader.hero_id}L AS hero_id", "min_by(name, line_no) AS name", f"{leader.connections}L AS connections"
+    )
 
 
 def least_connected(adjacency: DataFrame, names: DataFrame) -> DataFrame:
     """One row per name line of the heroes tied for the fewest connections. Unnamed heroes count for that minimum."""
-    heroes = materialize(degrees(adjacency))
-    fewest = heroes.where(F.col("connections") == heroes.agg(F.min("connections")).scalar())
+    heroes, found = measured(materialize, degrees(adjacency), fewest="min(connections)")
+    fewest = heroes.where(F.col("connections") == found["fewest"])
     return names.join(fewest, "hero_id").select("hero_id", "name", "connections")
 
 

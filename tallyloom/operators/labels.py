@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.plans.lineage import checkpoint
-
 
 def first_listed(catalogue: DataFrame, key: str, label: str) -> DataFrame:
     """One row per id, with the label from its lowest ``line_no``, even if that is null."""
@@ -14,13 +12,3 @@ def first_listed(catalogue: DataFrame, key: str, label: str) -> DataFrame:
 def last_listed(catalogue: DataFrame, key: str, label: str) -> DataFrame:
     """One row per id, with the label from its highest ``line_no``, even if that is null."""
     return catalogue.dropna(subset=key).groupBy(key).agg(F.max_by(label, "line_no").alias(label))
-
-
-def label_shortlist(shortlist: DataFrame, catalogue: DataFrame, key: str, label: str) -> DataFrame:
-    """Add each id's first listed label, or null, to rows whose number the caller has bounded, such as a top ten.
-
-    The shortlist's ids filter the catalogue where it is read, so the catalogue is never shuffled.
-    """
-    shortlist = checkpoint(shortlist)
-    entries = catalogue.join(F.broadcast(shortlist.select(key)), key, "left_semi")
-    return shortlist.join(F.broadcast(first_listed(entries, key, label)), key, "left")

@@ -12,12 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.joins import broadcast_if_small, shuffle_partitions
-from tallyloom.plans.lineage import checkpoint, counted
+from tallyloom.plans.lineage import checkpoint, counted, materialize
 
 BLOCK_ROWS_SETTING = "spark.tallyloom.pairBlockRows"
 DEFAULT_BLOCK_ROWS = 1024
 
 
+def self_join(
+    rows: DataFrame, condensed: DataFrame, group: str, spread_by: Sequence[str], weight: str = "1"
+) -> DataFrame:
+    """Join ``rows`` to themselves on ``group``, under the aliases ``a`` and ``b``.
+
+    Tiles cannot split identical rows. So if any group is larger than a block, ``condensed`` is joined instead: the
+    same data with its repeats folded together. The other arguments are those of ``tiled_join``.
+    """
+    if rows.groupBy(group).count().where(f"count > {_block_rows(rows)}").isEmpty():
+        return _join(rows, rows, [group])
+    condensed = materialize(condensed)
+    return tiled_join(condensed, condensed, group, spread_by, weight)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, group: str, spread_by: Sequence[str], weight: str = "1") -> DataFrame:
     """Inner-join two tables on ``group``, under the aliases ``a`` and ``b``, with large groups cut into tiles.
 
@@ -27,10 +41,10 @@ def tiled_join(left: DataFrame, right: DataFrame, group: str, spread_by: Sequenc
         spread_by: columns that tell the rows of a group apart.
         weight: SQL expression for the number of original rows that a row stands for.
     """
-    spark = right.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
-    blocks = F.expr(f"int(least(ceil(sum({weight}) / {block_rows}), count(*))) AS _blocks")
+    blocks = F.expr(f"int(least(ceil(sum({weight}) / {_block_rows(right)}), count(*))) AS _blocks")
     large_groups, large_count = counted(checkpoint, right.groupBy(group).agg(blocks).where("_blocks > 1"))
+    if not large_count:
+        return _join(left, right, [group])
 
     def placed(rows: DataFrame, own_block: str, other_block: str) -> DataFrame:
         return rows.join(broadcast_if_small(large_groups, large_count), group, "left").selectExpr(
@@ -39,10 +53,14 @@ def tiled_join(left: DataFrame, right: DataFrame, group: str, spread_by: Sequenc
             f"explode(sequence(0, coalesce(_blocks, 1) - 1)) AS {other_block}",
         )
 
-    tile = [group]
-    if large_count:
-        tile += ["_left_block", "_right_block"]
-        left, right = placed(left, "_left_block", "_right_block"), placed(right, "_right_block", "_left_block")
+    return _join(placed(left, "_left", "_right"), placed(right, "_right", "_left"), [group, "_left", "_right"])
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     # The output is far larger than the input, so the tasks must not be merged on account of their small input.
-    tasks = shuffle_partitions(spark)
-    return left.repartition(tasks, *tile).alias("a").join(right.repartition(tasks, *tile).hint("merge").alias("b"), tile)
+    left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in (left, right))
+    return left.alias("a").join(right.hint("merge").alias("b"), keys)
+
+
+def _block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
