@@ -52,11 +52,11 @@ class HashtagModel:
         gains = (
             lookup(together, occurrences.groupBy("word").agg(F.count("*").alias("word_posts")), "word")
             .join(shares, "hashtag")
-            .selectExpr("word", "hashtag", "share", f"(together - word_posts * share) / (word_posts + {PRIOR_POSTS}) AS gain")
+            .withColumn("gain", F.expr(f"(together - word_posts * share) / (word_posts + {PRIOR_POSTS})"))
             .where("gain > 0")
         )
         cues = top_per_group(gains, ["word"], [F.desc("gain"), "hashtag"], cues_per_word)
-        return cls(shares, materialize(cues.drop("rank")))
+        return cls(shares, materialize(cues.select("word", "hashtag", "share", "gain")))
 
     def suggest(self, posts: DataFrame, limit: int = 3) -> DataFrame:
         """``post_id, rank, hashtag`` for every post. Its own hashtags are hidden, and the commonest fill any gap."""

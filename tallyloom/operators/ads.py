@@ -18,6 +18,7 @@ from tallyloom.plans.ranking import top_per_group
 PLACEMENT = ("campaign", "site", "device", "channel")
 MEASURES = ("impressions", "clicks", "actualized_spend", "engagements", "video_views", "video_completes")
 COST_TOTALS = {"impressions": "total_impressions", "clicks": "total_clicks", "actualized_spend": "total_spend"}
+COST_TOTALS_SCHEMA = "total_impressions bigint, total_clicks bigint, total_spend decimal(38,2)"
 
 # The measures that must all be above zero for a row to enter each report. Other rows add to none of its sums.
 REQUIRED_MEASURES = {

@@ -72,7 +72,7 @@ def _lowered(messages: DataFrame) -> DataFrame:
     return (
         messages.groupBy("id", "core")
         .agg(F.expr("count_if(sender != id) AS neighbours"), F.expr("any(sender = id) AS is_own"))
-        .selectExpr("*", "sum(neighbours) OVER (PARTITION BY id ORDER BY core DESC ROWS UNBOUNDED PRECEDING) AS backers")
+        .selectExpr("*", "sum(neighbours) OVER (PARTITION BY id ORDER BY core DESC) AS backers")
         .groupBy("id")
         .agg(F.expr("max(least(core, backers)) AS core"), F.expr("max(if(is_own, core, NULL)) AS previous"))
     )
@@ -80,12 +80,11 @@ def _lowered(messages: DataFrame) -> DataFrame:
 
 def _after_chain_reactions(network: Network, estimates: DataFrame, hero_count: int) -> DataFrame:
     """Lower by one every connected set of equal estimates that has no backer to spare and lacks one somewhere."""
-    backing = (
+    backing = materialize(
         network.send(estimates.toDF("id", "sender_core"), hero_count)
         .join(estimates, "id")
         .where("sender_core >= core")
     )
-    backing = materialize(backing)
     spare = backing.groupBy("id", "core").agg(F.expr("count(*) - 1 - core AS spare"))
     critical = materialize(spare.where("spare <= 0").select("id", "spare"))
     chains = connected_components(

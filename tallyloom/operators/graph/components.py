@@ -5,14 +5,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph.links import undirected_graph
 from tallyloom.plans.joins import broadcast_if_small, lookup
 from tallyloom.plans.lineage import checkpoint, counted, materialize
 
 
 def hero_components(adjacency: DataFrame) -> DataFrame:
     """``hero_id, component_id, component_size`` for every hero; one without links is a component of its own."""
-    return connected_components(undirected_graph(adjacency)).withColumnRenamed("id", "hero_id")
+    entries = adjacency.selectExpr("hero_id AS src", "explode_outer(neighbours) AS dst")
+    links = entries.selectExpr("src", "coalesce(dst, src) AS dst")
+    return connected_components(links).withColumnRenamed("id", "hero_id")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,20 +23,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     among itself and its neighbours. That shrinks any graph by a constant factor on average, so the steps needed
     grow with the logarithm of its size and not with the length of its longest chain.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     links = materialize(links.select("src", "dst"))
     for step in count():
-        merge = broadcast_if_small(*counted(checkpoint, _merge_targets(links, seed=step)))
-        merges.append(merge)
-        links, remaining = counted(materialize, _contracted(links, merge))
+        merges.append(counted(checkpoint, _merge_targets(links, seed=step)))
+        links, remaining = counted(materialize, _contracted(links, broadcast_if_small(*merges[-1])))
         if not remaining:
             break
 
     # Undoing the last contraction first keeps all joins but the final one small.
-    members = merges.pop()
-    for merge in reversed(merges):
-        later = members.toDF("target", "final_target")
+    members, member_count = merges.pop()
+    for merge, merged_count in reversed(merges):
+        later = broadcast_if_small(members.toDF("target", "final_target"), member_count)
         members = merge.join(later, "target", "left").selectExpr("id", "coalesce(final_target, target) AS target")
+        member_count = merged_count
     members = materialize(members)
     components = members.groupBy("target").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
     return lookup(members, components, "target").drop("target")

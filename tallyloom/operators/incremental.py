@@ -1,16 +1,18 @@
 """Stored tables that batch loads keep current. Any load may be repeated, also after a stop, without harm."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ads import cost_totals, reported_totals
+from tallyloom.operators.ads import COST_TOTALS_SCHEMA, cost_totals, reported_totals
 from tallyloom.operators.purchases import customer_totals
 from tallyloom.operators.similarity import CO_RATINGS, Thresholds, cosine, rating_cells
 from tallyloom.plans.joins import lookup
 from tallyloom.plans.lineage import materialize
 from tallyloom.plans.pairs import tiled_join
 from tallyloom.sources.delimited import PURCHASES, parse_delimited
-from tallyloom.sources.stored_table import DEFAULT_BUCKETS, Batch, Buckets, Periods, StoredTable
+from tallyloom.sources.stored_table import Batch, LayeredTable, PeriodTable, add_up
 from tallyloom.sources.tables import SCHEMAS
 
 
@@ -18,18 +20,15 @@ class DailyPartnerTotals:
     """Delivery totals per day and site, stored by day so that late reports rewrite only the days they concern."""
 
     _KEYS = ("delivery_date", "site")
-    _SCHEMA = (
-        "delivery_date date, site string, row_count bigint, "
-        "total_impressions bigint, total_clicks bigint, total_spend decimal(38,2)"
-    )
+    _SCHEMA = f"delivery_date date, site string, row_count bigint, {COST_TOTALS_SCHEMA}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, self._SCHEMA, self._KEYS, Periods("delivery_date"))
+        self.table = PeriodTable(spark, path, self._SCHEMA, self._KEYS, add_up, period="delivery_date")
 
     def add(self, delivery: DataFrame, load_name: str) -> bool:
         """Add one load of delivery rows. Returns False, changing nothing, if a load of this name is in already."""
         totals = delivery.groupBy(*self._KEYS).agg(F.count("*").alias("row_count"), *cost_totals())
-        return self.table.merge(totals, self.table.add, Batch(load_name))
+        return self.table.merge(totals, Batch(load_name))
 
     def read(self) -> DataFrame:
         """The totals over all loads so far."""
@@ -41,21 +40,21 @@ class LatestRatings:
 
     _KEYS = ("user_id", "movie_id")
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, SCHEMAS["ratings"], self._KEYS, Buckets(self._KEYS, buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LayeredTable(spark, path, SCHEMAS["ratings"], self._KEYS, self._newest)
 
     def upsert(self, ratings: DataFrame) -> None:
         """Merge a batch. Keeping the greatest is indifferent to order and repetition, so batches need no names."""
-        arrivals = self._newest(ratings.dropna(subset=self._KEYS))
-        self.table.merge(arrivals, lambda stored, changes: self._newest(stored.unionByName(changes)))
+        self.table.merge(self._newest(ratings.dropna(subset=self._KEYS), self._KEYS))
 
     def read(self) -> DataFrame:
         """``user_id, movie_id, rating, rated_at``, one row per user and movie."""
         return self.table.read()
 
-    def _newest(self, ratings: DataFrame) -> DataFrame:
+    @staticmethod
+    def _newest(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
         newest = F.expr("max(struct(rated_at, rating)) AS newest")
-        return ratings.groupBy(*self._KEYS).agg(newest).select(*self._KEYS, "newest.rating", "newest.rated_at")
+        return ratings.groupBy(*keys).agg(newest).select(*keys, "newest.rating", "newest.rated_at")
 
 
 class CustomerTotals:
@@ -64,13 +63,13 @@ class CustomerTotals:
     _SCHEMA = "customer_id bigint, purchase_count bigint, total_spent decimal(38,2), from_files bigint"
     _USABLE = "customer_id IS NOT NULL AND amount_spent IS NOT NULL"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, self._SCHEMA, ["customer_id"], Buckets(["customer_id"], buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LayeredTable(spark, path, self._SCHEMA, ["customer_id"], add_up)
 
     def open_with(self, purchases: DataFrame) -> bool:
         """Store the starting totals. Returns False, changing nothing, if that has been done before."""
         totals = customer_totals(purchases.where(self._USABLE)).selectExpr("*", "0L AS from_files")
-        return self.table.merge(totals, self.table.add, Batch("opening totals"))
+        return self.table.merge(totals, Batch("opening totals"))
 
     def merge_files(self, lines: DataFrame) -> None:
         """Add the purchase files given as ``file_name, line_no, line``, skipping files that were added before.
@@ -84,7 +83,7 @@ class CustomerTotals:
             "applied_files": rows.select("file_name").distinct(),
             "rejected_lines": rows.where(f"NOT ({self._USABLE})").select("file_name", "line_no", "line"),
         }
-        self.table.merge(totals, self.table.add, journals=journals)
+        self.table.merge(totals, journals=journals)
 
     def applied_files(self) -> DataFrame:
         """The ``file_name`` of every file added so far."""
@@ -118,8 +117,8 @@ class StoredSimilarities:
     )
     _CELLS = "user_id bigint, movie_id bigint, row_count bigint, rated bigint, total double, squares double"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = StoredTable(spark, path, self._SCHEMA, self._KEYS, Buckets(self._KEYS, buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = LayeredTable(spark, path, self._SCHEMA, self._KEYS, self._add_gains)
 
     def refresh(self, new_ratings: DataFrame, refresh_name: str) -> bool:
         """Add ratings. Returns False, changing nothing, if a refresh of this name is in already."""
@@ -129,7 +128,7 @@ class StoredSimilarities:
         gains = CO_RATINGS.totals(CO_RATINGS.terms(self._new_meetings(new_cells))).selectExpr(
             "*", f"{self.table.version() + 1}L AS last_refresh", "support AS last_gain"
         )
-        return self.table.merge(gains, self._add_gains, Batch(refresh_name), journals={"cells": new_cells})
+        return self.table.merge(gains, Batch(refresh_name), journals={"cells": new_cells})
 
     def read(self, more_pairs_than: int = Thresholds.num_pairs) -> DataFrame:
         """The well-supported pairs, with ``previous_num_pairs``: their support before the latest refresh."""
@@ -157,13 +156,10 @@ class StoredSimilarities:
             )
         )
 
-    def _add_gains(self, stored: DataFrame, gains: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(gains)
-            .groupBy(*self._KEYS)
-            .agg(
-                *(F.sum(name).alias(name) for name in ["support", *CO_RATINGS.sums]),
-                F.max("last_refresh").alias("last_refresh"),
-                F.max_by("last_gain", "last_refresh").alias("last_gain"),
-            )
+    @staticmethod
+    def _add_gains(gains: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return gains.groupBy(*keys).agg(
+            *(F.sum(name).alias(name) for name in ["support", *CO_RATINGS.sums]),
+            F.max("last_refresh").alias("last_refresh"),
+            F.max_by("last_gain", "last_refresh").alias("last_gain"),
         )

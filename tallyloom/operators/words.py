@@ -34,7 +34,8 @@ def word_counts(lines: DataFrame, text_column: str = "line", pattern: str = ASCI
 
 def book_word_counts(book_lines: DataFrame, pattern: str = ASCII_WORD) -> DataFrame:
     """``book_id, word, word_count`` for every word of every book."""
-    return words(book_lines, "book_id", pattern=pattern).groupBy("book_id", "word").agg(F.count("*").alias("word_count"))
+    occurrences = words(book_lines, "book_id", pattern=pattern)
+    return occurrences.groupBy("book_id", "word").agg(F.count("*").alias("word_count"))
 
 
 def unicode_word_counts(book_lines: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ SELECT book_id, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 9)
        word, word_count, score
 FROM (
     SELECT book_id, word, count(*) AS word_count,
-           word_count * ln((SELECT count(DISTINCT book_id) FROM book_lines) / count(*) OVER (PARTITION BY word)) AS score
+           word_count * ln((SELECT count(DISTINCT book_id) FROM book_lines) / count(*) OVER (PARTITION BY word))
+               AS score
     FROM {_ASCII_WORDS} GROUP BY book_id, word
 ) WHERE score > 0 QUALIFY rank <= 10
 """

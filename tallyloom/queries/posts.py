@@ -36,7 +36,8 @@ def extract_hashtags_in_python(spark: SparkSession, data_dir: str) -> DataFrame:
     register_table_function(
         spark, "python_hashtags", lambda text: [(tag,) for tag in PYTHON_HASHTAG.findall(text or "")], "hashtag string"
     )
-    return spark.sql("SELECT post_id, hashtag FROM {posts}, LATERAL python_hashtags(text)", posts=_posts(spark, data_dir))
+    statement = "SELECT post_id, hashtag FROM {posts}, LATERAL python_hashtags(text)"
+    return spark.sql(statement, posts=_posts(spark, data_dir))
 
 
 COUNT_HASHTAGS_SQL = f"SELECT post_id, text, coalesce(len({_TAGS}), 0)::INT AS num_hashtags FROM posts"
@@ -76,7 +77,9 @@ def hashtag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HASHTAG_PAIRS_SQL = f"""
 WITH {_MENTIONS},
-tagged AS (SELECT post_id, hashtag, count(*) OVER (PARTITION BY hashtag) AS reach FROM mentions GROUP BY post_id, hashtag)
+tagged AS (
+    SELECT post_id, hashtag, count(*) OVER (PARTITION BY hashtag) AS reach FROM mentions GROUP BY post_id, hashtag
+)
 SELECT a.hashtag AS hashtag1, b.hashtag AS hashtag2, count(*) AS post_count, count(*) / sqrt(a.reach * b.reach) AS score
 FROM tagged a JOIN tagged b ON a.post_id = b.post_id AND a.hashtag < b.hashtag
 GROUP BY hashtag1, hashtag2, a.reach, b.reach HAVING post_count >= 2

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.sources import delimited
 from tallyloom.sources.adjacency import parse_adjacency
 from tallyloom.sources.headed import REQUIRED_PEOPLE_COLUMNS
-from tallyloom.sources.lines import inline_lines, read_lines, read_numbered_lines
+from tallyloom.sources.lines import inline_lines, read_lines, read_ordered_lines
 from tallyloom.sources.titles import split_title_lines
 
 logger = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def titles(
     """
 
     def read(path: str) -> DataFrame:
-        lines = read_numbered_lines(spark, path, encoding)
+        lines = read_ordered_lines(spark, path, encoding)
         return delimited.parse_delimited(lines, delimited.TITLES, ["line_no"]) if quoted else split_title_lines(lines)
 
     return _resolve("titles", source, read)
@@ -73,12 +73,8 @@ def graph(spark: SparkSession, source: Source) -> DataFrame:
 
 def hero_names(spark: SparkSession, source: Source) -> DataFrame:
     """``line_no, hero_id, name`` from a table of numbered lines or from space-separated files."""
-    return delimited.parse_delimited(numbered_lines(spark, source), delimited.HERO_NAMES, ["line_no"])
-
-
-def numbered_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Raw lines with their numbers, from a table of them or from text files."""
-    return _resolve("lines", source, lambda path: read_numbered_lines(spark, path))
+    lines = _resolve("hero names", source, lambda path: read_ordered_lines(spark, path))
+    return delimited.parse_delimited(lines, delimited.HERO_NAMES, ["line_no"])
 
 
 def people(spark: SparkSession, table: DataFrame | None = None, path: str | None = None) -> DataFrame:

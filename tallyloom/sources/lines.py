@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.plans.lineage import materialize
+
 UTF8 = "UTF-8"
 
 
@@ -18,22 +20,30 @@ def read_lines(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFram
     return spark.read.text(path).select(decoded(F.col("value"), encoding).alias("line"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame:
-    """The lines of text files as ``file_name, line_no, line``, for rules such as "the last line wins".
+def read_ordered_lines(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame:
+    """The lines of text files as ``line_no, line``, for rules such as "the last line wins".
 
-    ``file_name`` is the file's full path. ``line_no`` runs from 1 through the files in the order of their paths.
-    Large files are still read in parallel splits: a first pass counts each split's lines, and a window over those
-    counts, one row per split, gives each split its first number.
+    Here ``line_no`` is not a number but a struct that sorts like one: by the file's path and then in file order.
+    Large files are still read once, in parallel splits.
     """
-    split = ["file_name", "split_start"]
-    lines = spark.read.text(path).select(
+    place = F.struct(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),
-        decoded(F.col("value"), encoding).alias("line"),
     )
-    last_line_no = F.sum("line_count").over(Window.orderBy(*split))
-    shifts = (
+    return spark.read.text(path).select(place.alias("line_no"), decoded(F.col("value"), encoding).alias("line"))
+
+
+def read_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame:
+    """The lines of text files as ``file_name, line_no, line``: the full path, and the number within that file.
+
+    A window over the line counts of a file's splits, one row per split, gives each split its first number.
+    """
+    # Positions depend on how a scan is split, so they are stored before being used twice.
+    lines = materialize(read_ordered_lines(spark, path, encoding).select("line_no.*", "line"))
+    split = ["file_name", "split_start"]
+    last_line_no = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = materialize(
         lines.groupBy(*split)
         .agg(F.count("*").alias("line_count"), F.max("position").alias("last_position"))
         .select(*split, (last_line_no - F.col("last_position")).alias("shift"))

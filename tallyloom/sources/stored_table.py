@@ -1,20 +1,19 @@
-"""A partitioned Parquet table that batches are merged into, each exactly once.
+"""Parquet tables that batches are merged into, each exactly once.
 
-Overwriting Parquet in place is not safe: a job that stops halfway leaves some partitions new and some old, and
-running it again counts rows twice. So a merge writes the partitions it touches to a new folder and then publishes
-one small file that says where every partition now lives and which batches are in::
+Overwriting Parquet in place is not safe: a job that stops halfway leaves some files new and some old, and running
+it again counts rows twice. So a merge writes to a new folder and then publishes one small file, which says what
+folders now make up the table and which batches are in::
 
-    <path>/data/<id>/rows/part=<n>/    rows of one partition
-    <path>/data/<id>/<journal>/        rows that the same merge added to a journal
-    <path>/versions/<number>.json      the table after that many merges
+    <path>/data/<id>/...             what one merge wrote
+    <path>/versions/<number>.json    the table after that many merges
 
 Readers see the table from before or after a merge and never a mixture. One writer at a time is assumed. Nothing is
-ever deleted; folders that the latest version does not name may be expired once no reader uses them.
+ever deleted here; whatever under ``data`` is not in ``current_folders`` may be expired once no reader uses it.
 """
 
 import json
-import math
 import uuid
+from abc import ABC, abstractmethod
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,12 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom.plans.joins import shuffle_partitions
-from tallyloom.plans.lineage import checkpoint, measured
+from tallyloom.plans.lineage import checkpoint, counted, measured
 from tallyloom.sources.filesystem import Folder
+from tallyloom.sources.tables import write_table
 
-DEFAULT_BUCKETS = 8
+# Given rows from several merges and the table's keys, a fold returns one row per key.
+Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fold that sums all other columns."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys))
+
+
+def keep_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fold that keeps each key's row with the greatest ``batch``, a column that the table must have."""
+    latest = (F.expr(f"max_by({name}, batch) AS {name}") for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*latest)
 
 
 class Batch(NamedTuple):
@@ -42,100 +52,52 @@ class Batch(NamedTuple):
 
 @dataclass
 class _Version:
-    partition_by: str
     number: int = 0
-    partitions: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, str | int] = field(default_factory=dict)
     journals: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
-
-@dataclass(frozen=True)
-class Buckets:
-    """Partitioning by a hash of some keys, for tables whose changes may fall anywhere."""
-
-    columns: Sequence[str]
-    count: int = DEFAULT_BUCKETS
-
-    @property
-    def expression(self) -> str:
-        """SQL for a row's partition."""
-        return f"pmod(hash({', '.join(self.columns)}), {self.count:d})"
-
-    def arrange(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each task rows of one bucket. Shuffles use the same hash, so rows just grouped need not move."""
-        tasks_per_bucket = math.ceil(shuffle_partitions(rows.sparkSession) / self.count)
-        return rows.repartition(self.count * tasks_per_bucket, *self.columns)
+    def includes(self, batch: Batch) -> bool:
+        return self.batches.get(batch.name, -1) >= batch.number
 
 
-@dataclass(frozen=True)
-class Periods:
-    """Partitioning by a day or month, given as SQL over the keys, for tables whose changes are mostly recent."""
-
-    expression: str
-
-    def arrange(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Give each task an equal share of the rows, from as few periods as possible."""
-        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), F.expr(self.expression), *keys)
-
-
-class StoredTable:
+class StoredTable(ABC):
     """A table with one row per key that is kept up to date by merging.
 
     Args:
         schema: the table's columns, in DDL.
         keys: the columns that identify a row.
-        partitioning: it is fixed by the first merge, and should give at most some tens of thousands of partitions.
+        fold: how rows from different merges combine. Folding in stages must give the same as folding at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partitioning: Buckets | Periods):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold: Fold):
         self.path = str(path).rstrip("/")
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
-        self._keys = list(keys)
-        self._values = [name for name in self._schema.names if name not in keys]
-        self._partitioning = partitioning
+        self._keys = keys
+        self._fold = fold
         self._versions = Folder(spark, f"{self.path}/versions")
 
-    def version(self) -> int:
-        """How many merges the table has seen."""
-        absent = 1
-        while self._versions.has(f"{absent}.json"):
-            absent *= 2
-        return bisect_left(range(1, absent), True, key=lambda number: not self._versions.has(f"{number}.json"))
-
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether this batch is already part of the table."""
-        return self._latest().batches.get(batch.name, -1) >= batch.number
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows. Later merges do not disturb the returned DataFrame."""
-        return self._scan(self._latest().partitions.values(), self._schema)
-
-    def journal(self, name: str, schema: str) -> DataFrame:
-        """All rows that merges have added to the named journal."""
-        return self._scan(self._latest().journals.get(name, ()), schema)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Combine,
-        batch: Batch | None = None,
-        journals: Mapping[str, DataFrame] | None = None,
+        self, changes: DataFrame, batch: Batch | None = None, journals: Mapping[str, DataFrame] | None = None
     ) -> bool:
-        """Merge ``changes`` into the partitions they touch. Returns False if ``batch`` was applied before.
+        """Merge ``changes`` into the table. Returns False, changing nothing, if ``batch`` was applied before.
 
         Args:
             changes: rows in the table's schema, at most one per key.
-            combine: given the stored rows of the touched partitions and the changes, returns their new rows.
-            batch: identifies the merge, so that repeating it changes nothing.
+            batch: identifies the merge, so that it can be repeated safely.
             journals: rows to add to append-only side tables, together with the changes or not at all.
         """
-        if batch is not None and self.has_applied(batch):
-            return False
         state = self._latest()
+        if batch is not None and state.includes(batch):
+            return False
         folder = f"data/{uuid.uuid4().hex}"
-        touched = self._write_partitions(state, changes, combine, f"{folder}/rows")
-        state.partitions.update({part: f"{folder}/rows/part={part}" for part in touched})
+        declared = [f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self._schema]
+        state.folders = self._write(changes.selectExpr(*declared), state.folders, folder)
         for name, entries in (journals or {}).items():
             entries.write.parquet(f"{self.path}/{folder}/{name}")
             state.journals.setdefault(name, []).append(f"{folder}/{name}")
@@ -145,31 +107,89 @@ class StoredTable:
         self._versions.publish(f"{state.number}.json", json.dumps(asdict(state)))
         return True
 
-    def add(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A ``combine`` rule that adds the changed values to the stored ones."""
-        sums = (F.sum(name).alias(name) for name in self._values)
-        return stored.unionByName(changes).groupBy(*self._keys).agg(*sums)
+    def journal(self, name: str, schema: str) -> DataFrame:
+        """All rows that merges have added to the named journal."""
+        return self._scan(self._latest().journals.get(name, ()), schema)
 
-    def replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A ``combine`` rule that puts each changed row in the place of the stored row with its key."""
-        rows = stored.selectExpr("*", "1 AS _age").unionByName(changes.selectExpr("*", "0 AS _age"))
-        return rows.groupBy(*self._keys).agg(*(F.expr(f"min_by({name}, _age) AS {name}") for name in self._values))
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether this batch is already part of the table."""
+        return self._latest().includes(batch)
 
-    def _write_partitions(self, state: _Version, changes: DataFrame, combine: Combine, folder: str) -> list[str]:
-        declared = [f"{column.name}::{column.dataType.simpleString()} AS {column.name}" for column in self._schema]
-        part = f"coalesce(string({state.partition_by}), 'none')"
-        changes, found = measured(checkpoint, changes.selectExpr(*declared), touched=f"collect_set({part})")
-        existing = [state.partitions[name] for name in found["touched"] if name in state.partitions]
-        rows = combine(self._scan(existing, self._schema), changes) if existing else changes
-        arranged = self._partitioning.arrange(rows, self._keys).selectExpr(*declared, f"{part} AS part")
-        arranged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return found["touched"]
+    def version(self) -> int:
+        """How many merges the table has seen. Versions have no gaps, so it is found without listing them."""
+        absent = 1
+        while self._versions.has(f"{absent}.json"):
+            absent *= 2
+        return bisect_left(range(1, absent), True, key=lambda number: not self._versions.has(f"{number}.json"))
+
+    def current_folders(self) -> list[str]:
+        """The folders that the latest version needs."""
+        state = self._latest()
+        return [f"{self.path}/{folder}" for folders in [state.folders, *state.journals.values()] for folder in folders]
+
+    @abstractmethod
+    def _write(self, changes: DataFrame, folders: dict, new_folder: str) -> dict:
+        """Write under ``new_folder``, and return the table's folders afterwards, each with a note about it."""
 
     def _latest(self) -> _Version:
         number = self.version()
-        if not number:
-            return _Version(self._partitioning.expression)
-        return _Version(**json.loads(self._versions.read(f"{number}.json")))
+        return _Version(**json.loads(self._versions.read(f"{number}.json"))) if number else _Version()
+
+    def _scan(self, folders: Iterable[str], schema: str | None = None) -> DataFrame:
+        return self._spark.read.schema(schema or self._schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
 
-    def _scan(self, folders: Iterable[str], schema: StructType | str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+class PeriodTable(StoredTable):
+    """A table stored by day or month, of which a merge rewrites only the periods that it touches.
+
+    Args:
+        period: SQL over the keys that gives a date or an integer. It must never change for a table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold: Fold, period: str):
+        super().__init__(spark, path, schema, keys, fold)
+        self._period = f"coalesce(string({period}), 'none')"
+
+    def read(self) -> DataFrame:
+        return self._scan(self._latest().folders)
+
+    def _write(self, changes: DataFrame, folders: dict[str, str], new_folder: str) -> dict[str, str]:
+        changes, found = measured(checkpoint, changes, periods=f"collect_set({self._period})")
+        touched = set(found["periods"])
+        untouched = {folder: period for folder, period in folders.items() if period not in touched}
+        if outdated := folders.keys() - untouched.keys():
+            changes = self._fold(self._scan(outdated).unionByName(changes), self._keys)
+        (
+            changes.withColumn("period", F.expr(self._period))
+            # Ranges, unlike hashing by period, share a very large period between tasks.
+            .repartitionByRange(shuffle_partitions(self._spark), "period", *self._keys)
+            .write.partitionBy("period")
+            .parquet(f"{self.path}/{new_folder}/rows")
+        )
+        return untouched | {f"{new_folder}/rows/period={period}": period for period in sorted(touched)}
+
+
+class LayeredTable(StoredTable):
+    """A table whose changes may fall anywhere, so that no partitioning would spare a merge from rewriting it all.
+
+    Changes are stored as a layer of their own, and folded into the layer below once they amount to half its size.
+    A small batch thus costs little however large the table, and a read folds only a logarithmic number of layers.
+    """
+
+    def read(self) -> DataFrame:
+        return self._folded(list(self._latest().folders))
+
+    def _write(self, changes: DataFrame, folders: dict[str, int], new_folder: str) -> dict[str, int]:
+        below, top = dict(folders), self._write_layer(changes, f"{new_folder}/changes")
+        while below and next(reversed(below.values())) <= 2 * sum(top.values()):
+            top.update([below.popitem()])
+        if len(top) > 1:
+            top = self._write_layer(self._folded(list(top)), f"{new_folder}/rows")
+        return below | top
+
+    def _write_layer(self, rows: DataFrame, folder: str) -> dict[str, int]:
+        _, row_count = counted(lambda observed: write_table(observed, f"{self.path}/{folder}"), rows)
+        return {folder: row_count}
+
+    def _folded(self, layers: list[str]) -> DataFrame:
+        return self._fold(self._scan(layers), self._keys) if len(layers) > 1 else self._scan(layers)

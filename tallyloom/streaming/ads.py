@@ -1,8 +1,9 @@
 """Reports on arriving advertising delivery."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.operators.ads import cost_totals, enters, reported_totals, unit_costs
+from tallyloom.operators.ads import COST_TOTALS_SCHEMA, cost_totals, enters, reported_totals, unit_costs
+from tallyloom.sources.stored_table import PeriodTable, StoredTable, add_up
 from tallyloom.streaming.live_report import LiveReport
 
 
@@ -10,22 +11,15 @@ class LiveCampaignMetrics(LiveReport):
     """Daily click-through rate and cost per click of each campaign and device. Late reports count for their day."""
 
     source = "ad_delivery"
-    schema = (
-        "campaign string, device string, delivery_date date, "
-        "total_impressions bigint, total_clicks bigint, total_spend decimal(38,2)"
-    )
-    keys = ("campaign", "device", "delivery_date")
-    period = "trunc(delivery_date, 'month')"
+    _KEYS = ("campaign", "device", "delivery_date")
 
     def read(self) -> DataFrame:
         """The keys and totals, with ``ctr_pct`` and ``cpc``."""
-        return self.table.read().select(*self.keys, *reported_totals(), *unit_costs())
+        return self.table.read().select(*self._KEYS, *reported_totals(), *unit_costs())
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(enters("costs")).where("delivery_date IS NOT NULL")
+    def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
+        schema = f"campaign string, device string, delivery_date date, {COST_TOTALS_SCHEMA}"
+        return PeriodTable(spark, path, schema, self._KEYS, add_up, period="trunc(delivery_date, 'month')")
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*self.keys).agg(*cost_totals())
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.table.add(stored, changes)
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+        return batch.where(enters("costs")).where("delivery_date IS NOT NULL").groupBy(*self._KEYS).agg(*cost_totals())

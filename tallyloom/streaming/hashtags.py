@@ -1,9 +1,10 @@
 """Reports on arriving posts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import distinct_hashtags
+from tallyloom.sources.stored_table import PeriodTable, StoredTable, add_up
 from tallyloom.streaming.live_report import LiveReport
 
 WINDOW_LENGTH = "1 hour"
@@ -17,24 +18,22 @@ class LiveHashtagWindows(LiveReport):
     """
 
     source = "posts"
-    schema = "window_start timestamp_ntz, hashtag string, post_count bigint"
-    keys = ("window_start", "hashtag")
-    period = "date(window_start)"
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
+        schema = "window_start timestamp_ntz, hashtag string, post_count bigint"
+        return PeriodTable(spark, path, schema, ["window_start", "hashtag"], add_up, period="date(window_start)")
+
+    def _with_state(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where("posted_at IS NOT NULL AND contains(text, '#')")
             .select("post_id", "posted_at", distinct_hashtags("text").alias("hashtags"))
             .dropDuplicates(["post_id"])
         )
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
         return (
             batch.selectExpr("posted_at", "explode(hashtags) AS hashtag")
             .groupBy(F.window("posted_at", WINDOW_LENGTH, WINDOW_STEP), "hashtag")
             .agg(F.count("*").alias("post_count"))
             .selectExpr("window.start AS window_start", "hashtag", "post_count")
         )
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self.table.add(stored, changes)

@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.sources.stored_table import DEFAULT_BUCKETS, Batch, Buckets, Periods, StoredTable
+from tallyloom.sources.stored_table import Batch, LayeredTable, StoredTable, keep_latest
 from tallyloom.sources.tables import SCHEMAS
 
 
@@ -16,26 +16,18 @@ class LiveReport(ABC):
     The stream's checkpoint lies inside that folder, and the table records the last batch that it took in. After a
     stop at any point Spark replays at most the unfinished batch, which the table then either lacks or skips.
 
-    No report drops late rows, so none can use a watermark to expire state. Reports with one row per movie, customer
-    or station keep a streaming aggregate and replace the rows that changed. Those whose keys multiply as time
-    passes keep no aggregate in Spark; they summarise each batch and fold it into the stored rows.
+    No report drops late rows, so none can use a watermark to expire state. Those whose keys multiply as time passes
+    therefore keep no aggregate in Spark; they summarise each batch and let the table fold it in.
 
     Attributes:
         source: the standard table whose rows arrive.
-        schema: the columns of the stored table.
-        keys: those that identify a row.
-        period: SQL for the day or month that the table is partitioned by; without it, the first key is bucketed.
     """
 
     source: ClassVar[str]
-    schema: ClassVar[str]
-    keys: ClassVar[tuple[str, ...]]
-    period: ClassVar[str | None] = None
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        partitioning = Periods(self.period) if self.period else Buckets(self.keys[:1], buckets)
-        self.table = StoredTable(spark, path, self.schema, self.keys, partitioning)
+        self.table = self._open_table(spark, path)
 
     def arrivals(self, folder: str, files_per_batch: int = 1000) -> DataFrame:
         """The Parquet files that appear in ``folder``, as a stream with the source table's schema."""
@@ -46,7 +38,7 @@ class LiveReport(ABC):
         """Start or resume. With an ``interval`` such as "1 minute" it keeps running; otherwise it ends when idle."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self._prepare(stream)
+            self._with_state(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.path}/checkpoint")
             .foreachBatch(self._take_in)
@@ -67,18 +59,39 @@ class LiveReport(ABC):
         return self.table.read()
 
     @abstractmethod
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the work, with or without state."""
+    def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
+        """The table that holds the report."""
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
-        """One batch of the prepared stream as rows of the stored table."""
-        return batch
+    def _with_state(self, stream: DataFrame) -> DataFrame:
+        """The part of the work, if any, that needs Spark's state store."""
+        return stream
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """How those rows enter the table."""
-        return self.table.replace(stored, changes)
+    @abstractmethod
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+        """One batch as rows of the stored table."""
 
     def _take_in(self, batch: DataFrame, number: int) -> None:
-        if not self.table.merge(self._summarise(batch), self._combine, Batch("stream", number)):
+        if not self.table.merge(self._changes(batch, number), Batch("stream", number)):
             # Spark saves a batch's state only as its rows are read, so even a batch that is skipped must be read.
             batch.write.format("noop").mode("append").save()
+
+
+class LiveAggregate(LiveReport):
+    """A streaming aggregate with one row per movie, customer or station, whose changed rows replace the stored ones.
+
+    Attributes:
+        schema: the aggregate's columns.
+        key: the one that it is grouped by.
+    """
+
+    schema: ClassVar[str]
+    key: ClassVar[str]
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("batch")
+
+    def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
+        return LayeredTable(spark, path, f"{self.schema}, batch bigint", [self.key], keep_latest)
+
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+        return batch.selectExpr("*", f"{number} AS batch")

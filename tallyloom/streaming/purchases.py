@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 
 from tallyloom.operators.purchases import customer_totals
-from tallyloom.streaming.live_report import LiveReport
+from tallyloom.streaming.live_report import LiveAggregate
 
 
-class LiveCustomerTotals(LiveReport):
+class LiveCustomerTotals(LiveAggregate):
     """Every customer's number of purchases and running spend, exact to the cent."""
 
     source = "purchases"
     schema = "customer_id bigint, purchase_count bigint, total_spent decimal(38,2)"
-    keys = ("customer_id",)
+    key = "customer_id"
 
     def read(self) -> DataFrame:
         """``customer_id, purchase_count, total_spent``."""
-        return self.table.read().selectExpr("customer_id", "purchase_count", "double(total_spent) AS total_spent")
+        return super().read().selectExpr("customer_id", "purchase_count", "double(total_spent) AS total_spent")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _with_state(self, stream: DataFrame) -> DataFrame:
         return customer_totals(stream)

@@ -1,28 +1,29 @@
 """Reports on arriving ratings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import is_plausible_epoch
 from tallyloom.functions.numbers import ratio
 from tallyloom.operators.movies import rank_by_count, rating_counts
-from tallyloom.streaming.live_report import LiveReport
+from tallyloom.sources.stored_table import LayeredTable, StoredTable
+from tallyloom.streaming.live_report import LiveAggregate, LiveReport
 
 SESSION_GAP_SECONDS = 1800
 
 
-class LivePopularity(LiveReport):
+class LivePopularity(LiveAggregate):
     """The number of ratings of every movie."""
 
     source = "ratings"
     schema = "movie_id bigint, rating_count bigint"
-    keys = ("movie_id",)
+    key = "movie_id"
 
     def ranking(self, catalogue: DataFrame) -> DataFrame:
         """The counts with titles, most rated first. Titles are added here so that they are never out of date."""
         return rank_by_count(self.read(), catalogue)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _with_state(self, stream: DataFrame) -> DataFrame:
         return rating_counts(stream)
 
 
@@ -34,45 +35,38 @@ class LiveSessions(LiveReport):
     """
 
     source = "ratings"
-    schema = "user_id bigint, started_at bigint, ended_at bigint, rating_count bigint, rated bigint, stars bigint"
-    keys = ("user_id", "started_at")
 
     def read(self) -> DataFrame:
         """``user_id, started_at, ended_at, rating_count, mean_rating``."""
         return self.table.read().withColumn("mean_rating", ratio("stars", "rated")).drop("stars", "rated")
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where("user_id IS NOT NULL")
-            .where(is_plausible_epoch("rated_at"))
-            .selectExpr(
-                "user_id",
-                "rated_at AS started_at",
-                "rated_at AS ended_at",
-                "1 AS rating_count",
-                "int(rating IS NOT NULL) AS rated",
-                "rating AS stars",
-            )
-        )
+    def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
+        schema = "user_id bigint, started_at bigint, ended_at bigint, rating_count bigint, rated bigint, stars bigint"
+        return LayeredTable(spark, path, schema, ["user_id", "started_at"], lambda spans, _: _sittings(spans))
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
+        timed = batch.where("user_id IS NOT NULL").where(is_plausible_epoch("rated_at"))
         # Ratings in the same half hour of the clock always share a sitting. Fusing them first means that the window
         # sees at most one row per half hour of even the busiest user.
-        return _sittings(_fused(batch.withColumn("span", F.expr(f"started_at DIV {SESSION_GAP_SECONDS}"))))
-
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return _sittings(stored.unionByName(changes))
+        half_hours = timed.groupBy("user_id", F.expr(f"rated_at DIV {SESSION_GAP_SECONDS} AS half_hour")).agg(
+            F.min("rated_at").alias("started_at"),
+            F.max("rated_at").alias("ended_at"),
+            F.count("*").alias("rating_count"),
+            F.count("rating").alias("rated"),
+            F.sum("rating").alias("stars"),
+        )
+        return _sittings(half_hours)
 
 
 def _sittings(spans: DataFrame) -> DataFrame:
     """Fuse the spans of each user that overlap or lie within the gap of each other."""
     in_order = Window.partitionBy("user_id").orderBy("started_at")
     latest_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_gap", F.col("started_at") - latest_end > SESSION_GAP_SECONDS)
-    return _fused(marked.withColumn("span", F.count_if("after_gap").over(in_order)))
-
-
-def _fused(spans: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("rating_count", "rated", "stars"))
-    bounds = F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
-    return spans.groupBy("user_id", "span").agg(*bounds, *sums).drop("span")
+    return (
+        spans.withColumn("after_gap", F.col("started_at") - latest_end > SESSION_GAP_SECONDS)
+        .withColumn("sitting", F.count_if("after_gap").over(in_order))
+        .groupBy("user_id", "sitting")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums)
+        .drop("sitting")
+    )

@@ -1,20 +1,23 @@
 """Reports on arriving station readings."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.weather import DAILY_LOW, daily_extremes, usable_readings
-from tallyloom.streaming.live_report import LiveReport
+from tallyloom.sources.stored_table import PeriodTable, StoredTable
+from tallyloom.streaming.live_report import LiveAggregate, LiveReport
 
 
-class LiveRecordLows(LiveReport):
+class LiveRecordLows(LiveAggregate):
     """Each station's lowest usable minimum, the first day it was measured, and the station's latest day."""
 
     source = "weather"
     schema = "station_id string, min_temperature double, record_date int, latest_date int"
-    keys = ("station_id",)
+    key = "station_id"
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def _with_state(self, stream: DataFrame) -> DataFrame:
         return (
             usable_readings(stream, DAILY_LOW)
             .groupBy("station_id")
@@ -29,9 +32,6 @@ class LiveDailyRanges(LiveReport):
     """Each station's daily low and high. A day with only one of them waits in the table for the other."""
 
     source = "weather"
-    schema = "station_id string, obs_date int, low double, high double"
-    keys = ("station_id", "obs_date")
-    period = "obs_date DIV 100"
 
     def read(self) -> DataFrame:
         """The days with both, in °C. ``inverted`` marks those whose high is below their low."""
@@ -39,7 +39,8 @@ class LiveDailyRanges(LiveReport):
             self.table.read()
             .dropna(subset=["low", "high"])
             .selectExpr(
-                *self.keys,
+                "station_id",
+                "obs_date",
                 "low / 10 AS low_c",
                 "high / 10 AS high_c",
                 "(high - low) / 10 AS range_c",
@@ -47,12 +48,13 @@ class LiveDailyRanges(LiveReport):
             )
         )
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
+    def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
+        schema = "station_id string, obs_date int, low double, high double"
+        return PeriodTable(spark, path, schema, ["station_id", "obs_date"], _widest, period="obs_date DIV 100")
 
-    def _summarise(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, number: int) -> DataFrame:
         return daily_extremes(batch)
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        extremes = F.min("low").alias("low"), F.max("high").alias("high")
-        return stored.unionByName(changes).groupBy(*self.keys).agg(*extremes)
+
+def _widest(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return days.groupBy(*keys).agg(F.min("low").alias("low"), F.max("high").alias("high"))

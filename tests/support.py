@@ -43,7 +43,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     sortable = [field for field in expected.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    floats_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in floats_last]
     for name, ours, theirs in zip(actual.column_names, actual.sort_by(order).columns, expected.sort_by(order).columns):
         assert pa.types.is_nested(theirs.type) or ours.type == theirs.type, name
         assert ours.is_null().equals(theirs.is_null()), name

@@ -44,7 +44,11 @@ def test_costs_drop_rows_without_clicks_and_break_ties_by_cost(delivery):
 
 
 def test_completion_drops_only_rows_without_views(delivery):
-    expected = [("A", "s2", 25, 100, 25.0, 75.0), ("A", "s1", 100, 300, 100 / 3, 200 / 3), ("B", "s3", 10, 10, 100.0, 0.0)]
+    expected = [
+        ("A", "s2", 25, 100, 25.0, 75.0),
+        ("A", "s1", 100, 300, 100 / 3, 200 / 3),
+        ("B", "s3", 10, 10, 100.0, 0.0),
+    ]
     assert_rows(ads.video_completion(delivery), expected, ordered=True)
 
 

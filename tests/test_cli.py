@@ -30,7 +30,8 @@ def config_file(tmp_path):
     for name, text in RAW_FILES.items():
         (tmp_path / name).write_text(text, encoding="ISO-8859-1")
     path = tmp_path / "config.yaml"
-    path.write_text(yaml.safe_dump({"data_paths": {name: str(tmp_path / name) for name in RAW_FILES}, "log_level": "ERROR"}))
+    data_paths = {name: str(tmp_path / name) for name in RAW_FILES}
+    path.write_text(yaml.safe_dump({"data_paths": data_paths, "log_level": "ERROR"}))
     return str(path)
 
 
@@ -68,7 +69,8 @@ def test_loaded_files_can_feed_a_stream(spark, config_file, tmp_path, capsys):
 
 def test_the_command_line_overrides_the_file_which_overrides_the_defaults(config_file):
     assert cli.configure(cli.parse_arguments(["popular-movies"])) == JobConfig()
-    config = cli.configure(cli.parse_arguments(["popular-movies", "--config", config_file, "--ratings", "other", "--debug"]))
+    options = cli.parse_arguments(["popular-movies", "--config", config_file, "--ratings", "other", "--debug"])
+    config = cli.configure(options)
     assert (config.data_paths["ratings"], config.debug, config.log_level) == ("other", True, "ERROR")
     assert config.data_paths["posts"] == DEFAULT_DATA_PATHS["posts"]
 

@@ -30,7 +30,8 @@ def names(spark, lines):
 def listed():
     """Neighbour lists with four teams, a hub, a tail, a one-way ring, an island, a loner, repeats and a self-link."""
     draw, neighbours = random.Random(3), defaultdict(list)
-    mutual = [pair for team in range(4) for pair in combinations(range(10 * team, 10 * team + 9), 2) if draw.random() < 0.6]
+    teams = [range(first, first + 9) for first in (0, 10, 20, 30)]
+    mutual = [pair for team in teams for pair in combinations(team, 2) if draw.random() < 0.6]
     mutual += [(0, hero) for hero in [15, 25, 35, *range(100, 140)]] + [(38, 50), (2**40, 2**41)]
     for a, b in mutual + [(hero, hero + 1) for hero in range(50, 54)]:
         neighbours[a].append(b)
@@ -160,7 +161,8 @@ def test_components_match_brute_force(graph, listed, any_scale):
 
 def test_components_follow_a_chain_of_thousands(spark):
     chain = spark.range(5, 5005).selectExpr("id AS src", "id + 1 AS dst")
-    assert rows(components.connected_components(chain).groupBy("component_id", "component_size").count()) == [(5, 5001, 5001)]
+    members = components.connected_components(chain)
+    assert rows(members.groupBy("component_id", "component_size").count()) == [(5, 5001, 5001)]
 
 
 def test_triangles_match_brute_force(graph, listed, any_scale):
@@ -186,7 +188,8 @@ def assert_pagerank_is_close(table, listed):
     heroes = sorted(listed)
     passes = np.array([[b in listed[a] and a != b for a in heroes] for b in heroes], float)
     passes[:, passes.sum(axis=0) == 0] = 1
-    exact = np.linalg.solve(np.eye(len(heroes)) - 0.85 * passes / passes.sum(axis=0), np.full(len(heroes), 0.15 / len(heroes)))
+    passes /= passes.sum(axis=0)
+    exact = np.linalg.solve(np.eye(len(heroes)) - 0.85 * passes, np.full(len(heroes), 0.15 / len(heroes)))
     scores = dict(rows(centrality.pagerank(as_adjacency(table, listed))))
     assert [scores[hero] for hero in heroes] == pytest.approx(exact, rel=0.01)
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
@@ -197,7 +200,8 @@ def test_pagerank_is_within_a_percent(table, listed, any_scale):
 
 
 def test_pagerank_converges_on_one_way_rings_where_momentum_does_not(table):
-    assert_pagerank_is_close(table, {hero: [(hero + 1) % 4] for hero in range(4)} | {hero: [0] for hero in range(4, 30)})
+    ring = {hero: [(hero + 1) % 4] for hero in range(4)}
+    assert_pagerank_is_close(table, ring | {hero: [0] for hero in range(4, 30)})
 
 
 def test_betweenness_is_exact_when_every_hero_is_a_source(graph, listed):

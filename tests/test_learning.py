@@ -18,14 +18,16 @@ from tests.support import assert_rows, duck, rows
 
 @pytest.fixture(scope="module")
 def split_ratings(spark, data_dir):
-    return [part.toPandas() for part in rating_model.split_by_time(read_table(spark, data_dir, "ratings"), movies.FOURTH_QUARTER)]
+    parts = rating_model.split_by_time(read_table(spark, data_dir, "ratings"), movies.FOURTH_QUARTER)
+    return [part.toPandas() for part in parts]
 
 
 def test_rating_predictions_beat_the_movie_mean(spark, data_dir, split_ratings):
     training, held_out = split_ratings
     result = similarity.rating_prediction(spark, data_dir).toPandas()
     baseline = result.movie_id.map(training.groupby("movie_id").rating.mean()).fillna(training.rating.mean())
-    assert len(result) == len(held_out.drop_duplicates(["user_id", "movie_id"])) and result.predicted.between(1, 5).all()
+    assert len(result) == len(held_out.drop_duplicates(["user_id", "movie_id"]))
+    assert result.predicted.between(1, 5).all()
     assert np.linalg.norm(result.predicted - result.actual) < 0.93 * np.linalg.norm(baseline - result.actual)
 
 
@@ -45,7 +47,7 @@ def test_learned_recommendations_beat_popularity(spark, data_dir, split_ratings)
         lists[user].add(movie)
     assert lists.keys() == seen.keys() and all(len(lists[user] - seen[user]) == 10 for user in seen)
     tested = later.keys() & seen.keys()
-    baseline = sum(len(later[user] & set([movie for movie in popular if movie not in seen[user]][:10])) for user in tested)
+    baseline = sum(len(later[user].intersection(popular[~popular.isin(seen[user])][:10])) for user in tested)
     assert sum(len(later[user] & lists[user]) for user in tested) > 1.4 * baseline
 
 
@@ -67,12 +69,16 @@ def test_click_predictions_beat_the_overall_rate(spark, data_dir):
     usable = "impressions > 0 AND clicks BETWEEN 0 AND impressions AND delivery_date < '2024-10-01'"
     [(rate,)] = duck(data_dir).sql(f"SELECT sum(clicks) / sum(impressions) FROM ad_delivery WHERE {usable}").fetchall()
     result = ads.ad_ctr_prediction(spark, data_dir).toPandas()
-    error, baseline = ((ctr * result.total_impressions - result.total_clicks).abs().sum() for ctr in (result.predicted_ctr, rate))
-    assert result.predicted_ctr.between(0, 1).all() and error < 0.5 * baseline
+
+    def error(ctr):
+        return (ctr * result.total_impressions - result.total_clicks).abs().sum()
+
+    assert result.predicted_ctr.between(0, 1).all() and error(result.predicted_ctr) < 0.5 * error(rate)
 
 
 def test_click_predictions_learn_null_keys_and_cover_new_ones(table):
-    schema = "campaign string, site string, device string, channel string, impressions bigint, clicks bigint, delivery_date date"
+    placement = "campaign string, site string, device string, channel string"
+    schema = f"{placement}, impressions bigint, clicks bigint, delivery_date date"
     early, late = date(2024, 1, 1), date(2024, 2, 1)
     delivery = [(*[key] * 4, 100_000, clicks, early) for key, clicks in [(None, 1000), ("a", 9000), ("a", 200_000)]]
     delivery += [(*[key] * 4, 10, 10, late) for key in (None, "new")]
@@ -87,14 +93,17 @@ def test_segments_are_tight_and_ordered(spark, data_dir):
     assert list(means.index) == [1, 2, 3, 4, 5] and means.total_spent.is_monotonic_increasing
     nearest = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2).argmin(axis=1) + 1
     assert (nearest == customers.segment).mean() > 0.97
-    bands = np.arange(len(points)) * 5 // len(points)
-    ours, banded = (((points - points.groupby(by).transform("mean")) ** 2).to_numpy().sum() for by in (customers.segment, bands))
-    assert ours < 0.8 * banded
+
+    def scatter(division):
+        return ((points - points.groupby(division).transform("mean")) ** 2).to_numpy().sum()
+
+    assert scatter(customers.segment) < 0.8 * scatter(np.arange(len(points)) * 5 // len(points))
 
 
 @pytest.mark.parametrize("customers", [0, 1, 3])
 def test_identical_customers_share_the_first_segment(table, customers):
-    orders = table("purchases", [(customer, 1, Decimal(5)) for customer in [*range(customers), None]] + [(9, 1, Decimal(0))])
+    alike = [(customer, 1, Decimal(5)) for customer in [*range(customers), None]]
+    orders = table("purchases", [*alike, (9, 1, Decimal(0))])
     assert_rows(segments.customer_segments(orders), [(customer, 1, 5.0, 1) for customer in range(customers)])
 
 
@@ -116,8 +125,11 @@ def test_suggestions_do_not_peek_at_a_posts_own_hashtags(table):
     early = ["rain #wet"] * 3 + ["#dry"] * 3
     late = ["#wet", "rain #new", "", None]
     dated = [(datetime(2024, 1, day), text) for day, texts in [(1, early), (2, late)] for text in texts]
-    result = hashtag_model.suggest_for_held_out(table("posts", [(post, *row) for post, row in enumerate(dated)]), date(2024, 1, 2))
-    assert_rows(result, [(6, 1, "#dry"), (6, 2, "#wet"), (7, 1, "#wet"), (7, 2, "#dry"), (8, 1, "#dry"), (8, 2, "#wet")])
+    numbered = table("posts", [(post, *row) for post, row in enumerate(dated)])
+    assert_rows(
+        hashtag_model.suggest_for_held_out(numbered, date(2024, 1, 2)),
+        [(6, 1, "#dry"), (6, 2, "#wet"), (7, 1, "#wet"), (7, 2, "#dry"), (8, 1, "#dry"), (8, 2, "#wet")],
+    )
 
 
 def test_topics_recover_planted_themes(table):

@@ -11,9 +11,10 @@ JANUARY, FEBRUARY, APRIL = 1_704_067_200, 1_706_745_600, 1_711_929_600
 
 
 def test_popularity_counts_rows_and_takes_the_last_title(table):
-    ratings = table("ratings", [(1, 1, 5, 9), (1, 1, 4, 8), (None, 1, None, 7), (2, 2, 3, 6), (2, 9, 3, 5), (2, None, 3, 4)])
-    catalogue = table("movies", [(1, 1, "Old"), (5, 1, "New"), (2, 2, "Two"), (3, 2, None), (4, 3, "Unrated"), (6, None, "X")])
-    assert rows(movies.popular_movies(ratings, catalogue)) == [(1, 3, "New"), (None, 1, None), (2, 1, None), (9, 1, None)]
+    ratings = [(1, 1, 5, 9), (1, 1, 4, 8), (None, 1, None, 7), (2, 2, 3, 6), (2, 9, 3, 5), (2, None, 3, 4)]
+    catalogue = [(1, 1, "Old"), (5, 1, "New"), (2, 2, "Two"), (3, 2, None), (4, 3, "Unrated"), (6, None, "X")]
+    ranking = movies.popular_movies(table("ratings", ratings), table("movies", catalogue))
+    assert rows(ranking) == [(1, 3, "New"), (None, 1, None), (2, 1, None), (9, 1, None)]
 
 
 def test_profiles_rank_only_supported_movies_and_share_ties(table):
@@ -31,7 +32,8 @@ def test_profiles_rank_only_supported_movies_and_share_ties(table):
 
 
 def test_chart_looks_back_one_calendar_month_beyond_the_limit(table):
-    events = [(1, JANUARY), (1, JANUARY), (2, JANUARY), (3, FEBRUARY - 1), (3, FEBRUARY), (3, APRIL), (3, -5), (3, 2**62)]
+    events = [(1, JANUARY), (1, JANUARY), (2, JANUARY), (3, FEBRUARY - 1), (3, FEBRUARY), (3, APRIL)]
+    events += [(3, -5), (3, 2**62)]
     chart = movies.monthly_chart(table("ratings", [(1, movie, 3, at) for movie, at in events]), table("movies", []), 1)
     assert_rows(
         chart.select("month_start", "movie_id", "previous_rank"),

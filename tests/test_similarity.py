@@ -87,9 +87,9 @@ def test_one_movie_search_agrees_with_the_stored_table(table, sample, tmp_path):
     stored = similarity.store_similarities(ratings, str(tmp_path / "similarities"))
     direct = similarity.similar_movies(ratings, catalogue, 5, Thresholds(0.3, 2), limit=12)
     assert_rows(direct, rows(similarity.look_up_similar(stored, catalogue, 5, Thresholds(0.3, 2), 12)), ordered=True)
-    partners = [(score, a + b - 5) for a, b, score, count in cosines(sample) if 5 in (a, b) and count > 2 and score > 0.3]
-    best = sorted(partners, key=lambda partner: (-partner[0], partner[1]))[:12]
-    assert_rows(direct.select("query_title", "score", "movie_id"), [("First", *partner) for partner in best], ordered=True)
+    similar = [(a, b, score) for a, b, score, count in cosines(sample) if 5 in (a, b) and count > 2 and score > 0.3]
+    best = sorted((("First", score, a + b - 5) for a, b, score in similar), key=lambda row: (-row[1], row[2]))
+    assert_rows(direct.select("query_title", "score", "movie_id"), best[:12], ordered=True)
 
 
 def test_correlations_match_brute_force_and_ignore_a_shift(table, sample):
@@ -121,7 +121,7 @@ def test_recommendations_skip_anything_the_user_has_rated(table):
 def test_approximate_pairs_find_the_well_supported_ones(spark, table, data_dir):
     prolific = table("ratings", [(-user, movie, 4, 0) for user in (1, 2, 3) for movie in range(1, 700)])
     ratings = read_table(spark, data_dir, "ratings").union(prolific)
-    exact = {(a, b): (score, count) for a, b, score, count in rows(similarity.similar_pairs(ratings, Thresholds(0, 25)))}
+    exact = {row[:2]: row[2:] for row in rows(similarity.similar_pairs(ratings, Thresholds(0, 25)))}
     found = {(a, b): score for a, b, score in rows(similarity.approx_similar_pairs(ratings))}
     strong = {pair for pair, (score, count) in exact.items() if score > 0.98 and count > 100}
     assert strong and strong <= found.keys()

@@ -87,12 +87,13 @@ def test_loading_never_replaces_an_existing_table(spark, tmp_path):
         delimited.load_delimited(spark, write(tmp_path / "in.csv", "1,2,3"), delimited.PURCHASES, str(tmp_path))
 
 
-def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
-    write(tmp_path / "a.txt", *map(str, range(1, 301)))
-    write(tmp_path / "b.txt", *map(str, range(301, 2001)))
+def test_lines_keep_their_order_and_numbers_across_splits(spark, tmp_path):
+    write(tmp_path / "a.txt", *(f"1|a{number}" for number in range(1, 2001)))
+    write(tmp_path / "b.txt", *(f"1|b{number}" for number in range(1, 301)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
-        numbered = read_numbered_lines(spark, str(tmp_path)).where("line LIKE '%7'")
-        assert_rows(numbered.select("line_no", "line"), [(number, str(number)) for number in range(7, 2001, 10)])
+        numbered = rows(read_numbered_lines(spark, str(tmp_path)))
+        assert len(numbered) == 2300 and all(line == f"1|{name[-5]}{number}" for name, number, line in numbered)
+        assert rows(title_lookup(inputs.titles(spark, str(tmp_path)))) == [(1, "b300")]
 
 
 def test_title_lookup_takes_the_last_line_and_leaves_quotes(table):

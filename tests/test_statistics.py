@@ -26,7 +26,8 @@ def test_age_bands_have_exact_percentiles(table):
 
 def test_minimum_temperatures(table):
     readings = [("S1", "TMIN", -148.0), ("S1", "TMIN", NAN), ("S1", "TMAX", -200.0), ("S1", "tmin", -300.0)]
-    readings += [("S2", "TMIN", 0.25), ("S3", "PRCP", 5.0), ("S4", "TMIN", None), ("S5", "TMIN", NAN), (None, "TMIN", -9999.0)]
+    readings += [("S2", "TMIN", 0.25), ("S3", "PRCP", 5.0), ("S4", "TMIN", None)]
+    readings += [("S5", "TMIN", NAN), (None, "TMIN", -9999.0)]
     assert_rows(
         weather.min_temperatures(table("weather", [(station, None, kind, value) for station, kind, value in readings])),
         [("S4", None, None), (None, -9999.0, -1767.82), ("S1", -148.0, 5.36), ("S2", 0.25, 32.05), ("S5", NAN, NAN)],
@@ -45,7 +46,8 @@ def test_frost_spells_cross_the_year_and_end_at_gaps(table):
 
 def test_monthly_summary_counts_each_day_once(table):
     readings = [(20240101, "TMIN", 10.0), (20240101, "TMIN", 90.0), (20240102, "TMIN", 30.0), (20240201, "TMAX", 55.0)]
-    summary = weather.monthly_summaries(table("weather", [("S", *reading) for reading in [*readings, (20240301, "TMAX", NAN)]]))
+    readings += [(20240301, "TMAX", NAN)]
+    summary = weather.monthly_summaries(table("weather", [("S", *reading) for reading in readings]))
     assert_rows(summary, [("S", 202401, 2, 1.0, 2.0, None), ("S", 202402, 0, None, None, 5.5)])
 
 

@@ -26,7 +26,8 @@ def test_a_late_load_rewrites_only_its_days_and_counts_once(spark, table, tmp_pa
     late = table(DELIVERY, [(TUESDAY, None, -2, None, Decimal(1)), (None, "s", 1, 1, None)])
     assert totals.add(late, "second")
     assert not DailyPartnerTotals(spark, tmp_path).add(late, "second")
-    assert_rows(totals.read(), [(MONDAY, "s", 1, 5, 1, 2.0), (TUESDAY, None, 2, 5, None, 1.0), (None, "s", 1, 1, 1, None)])
+    expected = [(MONDAY, "s", 1, 5, 1, 2.0), (TUESDAY, None, 2, 5, None, 1.0), (None, "s", 1, 1, 1, None)]
+    assert_rows(totals.read(), expected)
     (untouched,) = files_before & set(totals.table.read().inputFiles())
     assert str(MONDAY) in untouched
 
@@ -64,15 +65,23 @@ def test_latest_ratings_do_not_depend_on_the_order_of_batches(spark, table, tmp_
     assert latest.table.version() == len(order)
 
 
-def test_a_table_keeps_the_buckets_it_was_created_with(spark, table, tmp_path):
-    for buckets, rating in [(2, 1), (5, 3)]:
-        LatestRatings(spark, tmp_path, buckets).upsert(table("ratings", [(user, 1, rating, 0) for user in range(3)]))
-    assert_rows(LatestRatings(spark, tmp_path).read(), [(user, 1, 3, 0) for user in range(3)])
+def test_small_batches_leave_a_large_table_unrewritten_until_they_add_up(spark, table, tmp_path):
+    latest = LatestRatings(spark, tmp_path)
+    latest.upsert(table("ratings", [(user, 1, 1, 0) for user in range(20)]))
+    (bulk,) = latest.table.current_folders()
+    for user in range(4):
+        latest.upsert(table("ratings", [(user, 1, 5, 1)]))
+    assert bulk in latest.table.current_folders() and len(latest.table.current_folders()) <= 3
+    assert_rows(latest.read(), [(user, 1, 5, 1) if user < 4 else (user, 1, 1, 0) for user in range(20)])
+    latest.upsert(table("ratings", [(user, 1, 5, 1) for user in range(4, 20)]))
+    (folded,) = latest.table.current_folders()
+    assert_rows(spark.read.parquet(folded), [(user, 1, 5, 1) for user in range(20)])
 
 
 def test_purchase_files_are_applied_once_and_bad_lines_set_aside(spark, table, tmp_path):
     totals = CustomerTotals(spark, tmp_path)
-    totals.open_with(table("purchases", [(1, 1, Decimal("1.10")), (2, 1, Decimal(2)), (None, 1, Decimal(9)), (4, 1, None)]))
+    history = [(1, 1, Decimal("1.10")), (2, 1, Decimal(2)), (None, 1, Decimal(9)), (4, 1, None)]
+    totals.open_with(table("purchases", history))
     # The damaged lines are made up for the test.
     first = [("a.csv", 1, "1,x,2.20"), ("a.csv", 2, "guest,1,3"), ("a.csv", 3, " ")]
     totals.merge_files(table(FILE_LINES, first))

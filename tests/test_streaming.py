@@ -30,7 +30,8 @@ def deliver(spark, table, tmp_path):
 
 
 def test_popularity_resumes_from_its_state(deliver, table):
-    report = deliver(LivePopularity, [(1, 7, 5, 0), (1, None, 5, 0), (1, 8, 1, 0)], [(None, 7, None, None), (1, None, 5, 0)])
+    first = [(1, 7, 5, 0), (1, None, 5, 0), (1, 8, 1, 0)]
+    report = deliver(LivePopularity, first, [(None, 7, None, None), (1, None, 5, 0)])
     assert rows(report.ranking(table("movies", [(1, 7, "Seven")]))) == [(None, 2, None), (7, 2, "Seven"), (8, 1, None)]
 
 
@@ -51,7 +52,8 @@ def test_late_delivery_counts_for_its_own_day(deliver):
 def test_a_redelivered_post_never_counts(deliver):
     # These posts are made up for the test.
     post = (1, datetime(2024, 12, 20, 10, 30), "#Go #go")
-    report = deliver(LiveHashtagWindows, [post, post, (2, None, "#go")], [post, (3, datetime(2024, 12, 20, 10, 29), "#GO")])
+    late = (3, datetime(2024, 12, 20, 10, 29), "#GO")
+    report = deliver(LiveHashtagWindows, [post, post, (2, None, "#go")], [post, late])
     windows = [((9, 30), 1), ((10, 0), 2), ((10, 30), 1)]
     assert_rows(report.read(), [(datetime(2024, 12, 20, *start), "#go", count) for start, count in windows])
 

@@ -13,7 +13,7 @@ from tests.support import assert_rows, rows
 
 TAGGED = {
     "Try #Spark and #BigTables!": ["#Spark", "#BigTables"],
-    "#café #x² #日本 #café": ["#café", "#x²", "#日本", "#cafe"],
+    "#café #x² #日本 #cafe\u0301": ["#café", "#x²", "#日本", "#cafe"],
     "##a b#a #_1 #": ["#a", "#a", "#_1"],
     "none here": [],
     "": [],
@@ -22,7 +22,7 @@ TAGGED = {
 
 
 def test_words_split_at_everything_outside_ascii(spark, table):
-    text = table("body string", [("The cat, the CAT; the end.",), ("Don't café a_1 K",), ("",), (None,)])
+    text = table("body string", [("The cat, the CAT; the end.",), ("Don't café a_1 \u212a",), ("",), (None,)])
     expected = [("a_1", 1), ("caf", 1), ("don", 1), ("end", 1), ("t", 1), ("cat", 2), ("the", 3)]
     assert rows(jobs.word_count(spark, text, text_column="body")) == expected
 
@@ -32,8 +32,8 @@ def test_word_count_takes_an_inline_string(spark):
 
 
 def test_unicode_words_stay_whole_and_unnormalised(table):
-    books = table("book_lines", [(1, 1, "Café café ΟΔΟΣ"), (2, 2, "CAFÉ's"), (3, 2, None)])
-    assert_rows(words.unicode_word_counts(books), [("café", 2, 2), ("café", 1, 1), ("οδος", 1, 1), ("s", 1, 1)])
+    books = table("book_lines", [(1, 1, "Café cafe\u0301 ΟΔΟΣ"), (2, 2, "CAFÉ's"), (3, 2, None)])
+    assert_rows(words.unicode_word_counts(books), [("café", 2, 2), ("cafe\u0301", 1, 1), ("οδος", 1, 1), ("s", 1, 1)])
 
 
 def test_keywords_count_books_without_words(table):
@@ -90,6 +90,7 @@ def test_popularity_and_pairs_count_each_post_once(table):
 
 def test_trends_compare_with_the_calendar_day_before(table):
     days = [(1, 1, "#a #b"), (2, 2, "#a #b"), (3, 2, "#A #a"), (3, 2, "#A #a"), (4, 4, "#a")]
-    posts = table("posts", [(post, datetime(2024, 12, day, 23, 59), text) for post, day, text in days] + [(5, None, "#a")])
+    dated = [(post, datetime(2024, 12, day, 23, 59), text) for post, day, text in days]
+    posts = table("posts", [*dated, (5, None, "#a")])
     expected = [(1, 1, "#a", 1, 0), (1, 2, "#b", 1, 0), (2, 1, "#a", 2, 1), (4, 1, "#a", 1, 0)]
     assert_rows(hashtags.trending(posts), [(date(2024, 12, day), *rest) for day, *rest in expected])
