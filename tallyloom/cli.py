@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom import jobs
 from tallyloom.config import LOG_LEVELS, JobConfig, job_session
 from tallyloom.operators.graph.traversal import MAX_HOPS
+from tallyloom.operators.incremental import CustomerTotals, DailyPartnerTotals, LatestRatings, StoredSimilarities
 from tallyloom.queries import ads, books, heroes, movies, people, posts, purchases, similarity, weather
 from tallyloom.sources import delimited
 from tallyloom.sources.headed import load_people
+from tallyloom.sources.lines import read_numbered_lines
 from tallyloom.sources.tables import write_table
 from tallyloom.streaming.ads import LiveCampaignMetrics
 from tallyloom.streaming.hashtags import LiveHashtagWindows
@@ -50,6 +52,13 @@ LIVE_REPORTS = {
     "daily-ranges": LiveDailyRanges,
 }
 
+STORED_REPORTS = {
+    "daily-partner-totals": DailyPartnerTotals,
+    "latest-ratings": LatestRatings,
+    "customer-totals": CustomerTotals,
+    "similarities": StoredSimilarities,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the process's exit status."""
@@ -107,6 +116,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     job.add_argument("kind", choices=[*LAYOUTS, "people"])
     job.add_argument("files", help="a file or a folder of them")
     job.add_argument("table", help="where to write; must not exist yet")
+    job = command("merge", "merge one delivery into a stored table; repeating it changes nothing")
+    job.add_argument("report", choices=STORED_REPORTS)
+    job.add_argument("delivery", help="Parquet files, or raw CSV files for customer-totals; the path is its identity")
+    job.add_argument("table", help="where the table is stored")
+    job.add_argument("--opening", metavar="PATH", help="customer-totals only: Parquet purchases to start from")
     job = command("stream", "keep a report current from Parquet files that arrive in a folder")
     job.add_argument("report", choices=LIVE_REPORTS)
     job.add_argument("inbox", help="the folder to watch")
@@ -148,6 +162,7 @@ def run_job(spark: SparkSession, config: JobConfig, options: argparse.Namespace)
         "hashtags": lambda: jobs.hashtags(spark, paths["posts"]),
         "query": lambda: {options.name: QUERIES[options.name](spark, paths["tables"])},
         "load": lambda: _load(spark, config, options),
+        "merge": lambda: _merge(spark, options),
         "stream": lambda: _stream(spark, options),
     }
     outcome = runners[options.job]()
@@ -163,6 +178,23 @@ def _load(spark: SparkSession, config: JobConfig, options: argparse.Namespace) -
     return {options.kind: delimited.load_delimited(spark, options.files, layout, options.table)}
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> Results:
+    report = STORED_REPORTS[options.report](spark, options.table)
+    load_name = options.delivery.rstrip("/")
+    match report:
+        case DailyPartnerTotals():
+            report.add(spark.read.parquet(options.delivery), load_name)
+        case LatestRatings():
+            report.upsert(spark.read.parquet(options.delivery))
+        case StoredSimilarities():
+            report.refresh(spark.read.parquet(options.delivery), load_name)
+        case CustomerTotals():
+            if options.opening:
+                report.open_with(spark.read.parquet(options.opening))
+            report.merge_files(read_numbered_lines(spark, options.delivery))
+    return {options.report: report.read()}
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> Results:
     report = LIVE_REPORTS[options.report](spark, options.table)
     report.start(report.arrivals(options.inbox), options.interval).awaitTermination()

@@ -18,6 +18,9 @@ from tallyloom.plans.lineage import counted, materialize
 MIN_USES = 3
 MIN_SURPRISE = 4
 
+# Among many books a few dwell on any everyday word by chance, but they do not hold this share of its uses.
+MIN_DWELT_SHARE = 0.15
+
 
 @dataclass(frozen=True)
 class BookTopics:
@@ -49,12 +52,14 @@ def book_topics(
     """Learn ``topics`` themes, numbered from 1, from every line of every book.
 
     Themes are made of the words that at least two books dwell on. That leaves out both everyday words, in any
-    language and without a stop list, and the names of a single book's characters. A book that has none of these
-    words gets an even mix.
+    language and without a stop list, and the names of a single book's characters. In a library too small to share
+    themes, one book is enough. A book that has none of these words gets an even mix.
     """
     spark = book_lines.sparkSession
     counts = materialize(book_word_counts(book_lines, UNICODE_WORD))
-    vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary))
+    vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary, min_books=2))
+    if size < topics:
+        vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary, min_books=1))
     topic_words = spark.createDataFrame([], "topic int, rank int, word string, weight double")
     mixes = spark.createDataFrame([], "book_id bigint, mix array<double>")
     if size:
@@ -85,7 +90,7 @@ def book_topics(
     return BookTopics(topic_words, book_mixes)
 
 
-def _theme_words(counts: DataFrame, limit: int) -> DataFrame:
+def _theme_words(counts: DataFrame, limit: int, min_books: int) -> DataFrame:
     """``term, word``: the words that books dwell on most, numbered from 0."""
     lengths = counts.groupBy("book_id").agg(F.sum("word_count").alias("book_length"))
     uses = counts.groupBy("word").agg(F.sum("word_count").alias("uses"))
@@ -96,8 +101,8 @@ def _theme_words(counts: DataFrame, limit: int) -> DataFrame:
         .where("word_count > 2 * expected")
         .where(f"word_count * ln(word_count / expected) - word_count + expected > {MIN_SURPRISE}")
         .groupBy("word")
-        .agg(F.count("*").alias("books"))
-        .where("books > 1")
+        .agg(F.count("*").alias("books"), F.expr("sum(word_count) / max(uses) AS dwelt_share"))
+        .where(f"books >= {min_books} AND dwelt_share >= {MIN_DWELT_SHARE}")
         .orderBy(F.desc("books"), "word")
         .limit(limit)
         .agg(F.expr("array_sort(collect_list(word)) AS words"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import jobs
 from tallyloom.jobs import SOURCE_HERO, TARGET_HERO
-from tallyloom.operators.graph import centrality, cohesion, communities, components, links, traversal
+from tallyloom.operators.graph import betweenness, centrality, cohesion, communities, components, links, traversal
 from tallyloom.operators.graph.traversal import MAX_HOPS
 from tallyloom.plans.lineage import scratch_path
 from tallyloom.queries.sql_fragments import split_lines, whole_number
@@ -235,7 +235,7 @@ def hero_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hero_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many shortest routes between other heroes pass through each hero."""
-    return centrality.approx_betweenness(_adjacency(spark, data_dir))
+    return betweenness.approx_betweenness(_adjacency(spark, data_dir))
 
 
 def approx_separation_profile(spark: SparkSession, data_dir: str) -> DataFrame:

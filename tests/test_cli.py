@@ -67,6 +67,26 @@ def test_loaded_files_can_feed_a_stream(spark, config_file, tmp_path, capsys):
     assert "|0.3 " in capsys.readouterr().out
 
 
+def test_merging_the_same_files_twice_counts_them_once(spark, config_file, tmp_path):
+    command = ["merge", "customer-totals", str(tmp_path / "purchases"), str(tmp_path / "totals")]
+    assert cli.main(command) == cli.main([*command, "--output", str(tmp_path / "out")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "out/customer-totals"))) == [(1, 2, 0.3, "inserted")]
+
+
+@pytest.mark.parametrize(
+    ("report", "source"),
+    [("daily-partner-totals", "ad_delivery"), ("latest-ratings", "ratings"), ("similarities", "ratings")],
+)
+def test_parquet_deliveries_are_merged(spark, data_dir, tmp_path, report, source):
+    assert cli.main(["merge", report, f"{data_dir}/{source}.parquet", str(tmp_path)]) == 0
+    assert not cli.STORED_REPORTS[report](spark, tmp_path).read().isEmpty()
+
+
+def test_a_failed_job_logs_its_cause_and_returns_an_error(spark, tmp_path, caplog):
+    assert cli.main(["query", "word_count", "--tables", str(tmp_path)]) == 1
+    assert "book_lines.parquet" in caplog.text
+
+
 def test_the_command_line_overrides_the_file_which_overrides_the_defaults(config_file):
     assert cli.configure(cli.parse_arguments(["popular-movies"])) == JobConfig()
     options = cli.parse_arguments(["popular-movies", "--config", config_file, "--ratings", "other", "--debug"])

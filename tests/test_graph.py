@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyloom.operators.graph import centrality, cohesion, communities, components, links, traversal
+from tallyloom.operators.graph import betweenness, centrality, cohesion, communities, components, links, traversal
 from tallyloom.sources import inputs
 from tallyloom.sources.adjacency import parse_adjacency
 from tests.support import assert_rows, rows
@@ -204,15 +204,15 @@ def test_pagerank_converges_on_one_way_rings_where_momentum_does_not(table):
     assert_pagerank_is_close(table, ring | {hero: [0] for hero in range(4, 30)})
 
 
-def test_betweenness_is_exact_when_every_hero_is_a_source(graph, listed):
+def test_betweenness_is_exact_when_it_searches_from_and_to_every_hero(graph, listed):
     reach, expected = {hero: search(listed, hero, 5) for hero in listed}, dict.fromkeys(listed, 0.0)
     for source, found in reach.items():
         for via, (before, routes_in) in found.items():
             for target, (after, routes_out) in reach[via].items():
                 if via not in (source, target) and target in found and found[target][0] == before + after:
                     expected[via] += routes_in * routes_out / found[target][1]
-    assert dict(rows(centrality.approx_betweenness(graph, sources=1000, max_hops=5))) == pytest.approx(expected)
-    hero, estimate = centrality.approx_betweenness(graph, sources=30, max_hops=5).first()
+    assert dict(rows(betweenness.approx_betweenness(graph, searches=1000, max_hops=5))) == pytest.approx(expected)
+    hero, estimate = betweenness.approx_betweenness(graph, searches=30, max_hops=5).first()
     assert (hero, estimate) == (0, pytest.approx(expected[0], rel=0.25))
 
 
