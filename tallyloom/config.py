@@ -14,6 +14,21 @@ from tallyloom.sources.delimited import TITLES
 
 LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
 
+# What a session started here gets unless the configuration file says otherwise.
+DEFAULT_SPARK_SETTINGS = {
+    # Spark removes a checkpoint once nothing refers to it, so that loops and streams do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state lives on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # The steps of a loop generate the same code, which is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 DEFAULT_DATA_PATHS = {
     "ratings": "data/ratings.tsv",
     "movies": "data/titles.txt",
@@ -76,7 +91,8 @@ def job_session(config: JobConfig) -> Iterator[SparkSession]:
     if running is not None:
         yield running
         return
-    spark = SparkSession.builder.appName(config.app_name).config(map=dict(config.spark_settings)).getOrCreate()
+    settings = {**DEFAULT_SPARK_SETTINGS, **config.spark_settings}
+    spark = SparkSession.builder.appName(config.app_name).config(map=settings).getOrCreate()
     try:
         yield spark
     finally:

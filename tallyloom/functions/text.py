@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What counts as a word or a hashtag. The JVM's \w is ASCII only, so other scripts need Unicode categories.
-ASCII_WORD = r"[A-Za-z0-9_]+"
+ASCII_WORD = r"\w+"
 UNICODE_WORD = r"[\p{L}\p{M}\p{N}_]+"
 HASHTAG = r"#[\p{L}\p{N}_]+"
 

@@ -132,9 +132,10 @@ class StoredSimilarities:
 
     def read(self, more_pairs_than: int = Thresholds.num_pairs) -> DataFrame:
         """The well-supported pairs, with ``previous_num_pairs``: their support before the latest refresh."""
-        previous = F.expr(f"support - if(last_refresh = {self.table.version()}, last_gain, 0)")
+        version = self.table.version()
+        previous = F.expr(f"support - if(last_refresh = {version}, last_gain, 0)")
         return (
-            self.table.read()
+            self.table.read(version)
             .where(f"support > {more_pairs_than:d}")
             .select(*self._KEYS, cosine(), "support", previous)
             .toDF("movie1", "movie2", "score", "num_pairs", "previous_num_pairs")

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import has_content, matches
 
-# Searching for one flaw needs no backtracking, whereas matching the whole line overflows the stack on long ones.
-_FLAW = r"[^0-9\s]|[0-9]{19}"
+# The quantifiers are possessive because keeping backtracking points would overflow the stack on a long line.
+_USABLE_LINE = r"\A\s*+(?:[0-9]{1,18}+(?:\s++|\z))++\z"
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
     """One row ``hero_id, neighbours`` per usable line, with repeats and self-links as listed."""
     ids = matches("line", "[0-9]+").cast("array<bigint>")
     return (
-        lines.where(has_content("line") & ~_is_flawed())
+        lines.where(_is_usable())
         # A generator keeps later filters from being pushed below the tokeniser, where each would run it again.
         .select(F.explode(F.array(ids)).alias("ids"))
         .selectExpr("ids[0] AS hero_id", "slice(ids, 2, size(ids)) AS neighbours")
@@ -25,8 +25,8 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The non-blank lines that ``parse_adjacency`` skips, with all their columns."""
-    return lines.where(_is_flawed())
+    return lines.where(has_content("line") & ~_is_usable())
 
 
-def _is_flawed() -> Column:
-    return F.col("line").rlike(_FLAW)
+def _is_usable() -> Column:
+    return F.col("line").rlike(_USABLE_LINE)

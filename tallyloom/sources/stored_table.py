@@ -79,8 +79,8 @@ class StoredTable(ABC):
         self._versions = Folder(spark, f"{self.path}/versions")
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows. Later merges do not disturb the returned DataFrame."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows after ``version`` merges, by default all. Later merges do not disturb the returned DataFrame."""
 
     def merge(
         self, changes: DataFrame, batch: Batch | None = None, journals: Mapping[str, DataFrame] | None = None
@@ -92,7 +92,7 @@ class StoredTable(ABC):
             batch: identifies the merge, so that it can be repeated safely.
             journals: rows to add to append-only side tables, together with the changes or not at all.
         """
-        state = self._latest()
+        state = self._state()
         if batch is not None and state.includes(batch):
             return False
         folder = f"data/{uuid.uuid4().hex}"
@@ -109,11 +109,11 @@ class StoredTable(ABC):
 
     def journal(self, name: str, schema: str) -> DataFrame:
         """All rows that merges have added to the named journal."""
-        return self._scan(self._latest().journals.get(name, ()), schema)
+        return self._scan(self._state().journals.get(name, ()), schema)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether this batch is already part of the table."""
-        return self._latest().includes(batch)
+        return self._state().includes(batch)
 
     def version(self) -> int:
         """How many merges the table has seen. Versions have no gaps, so it is found without listing them."""
@@ -124,15 +124,15 @@ class StoredTable(ABC):
 
     def current_folders(self) -> list[str]:
         """The folders that the latest version needs."""
-        state = self._latest()
+        state = self._state()
         return [f"{self.path}/{folder}" for folders in [state.folders, *state.journals.values()] for folder in folders]
 
     @abstractmethod
     def _write(self, changes: DataFrame, folders: dict, new_folder: str) -> dict:
         """Write under ``new_folder``, and return the table's folders afterwards, each with a note about it."""
 
-    def _latest(self) -> _Version:
-        number = self.version()
+    def _state(self, version: int | None = None) -> _Version:
+        number = self.version() if version is None else version
         return _Version(**json.loads(self._versions.read(f"{number}.json"))) if number else _Version()
 
     def _scan(self, folders: Iterable[str], schema: str | None = None) -> DataFrame:
@@ -150,8 +150,8 @@ class PeriodTable(StoredTable):
         super().__init__(spark, path, schema, keys, fold)
         self._period = f"coalesce(string({period}), 'none')"
 
-    def read(self) -> DataFrame:
-        return self._scan(self._latest().folders)
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._scan(self._state(version).folders)
 
     def _write(self, changes: DataFrame, folders: dict[str, str], new_folder: str) -> dict[str, str]:
         changes, found = measured(checkpoint, changes, periods=f"collect_set({self._period})")
@@ -176,8 +176,8 @@ class LayeredTable(StoredTable):
     A small batch thus costs little however large the table, and a read folds only a logarithmic number of layers.
     """
 
-    def read(self) -> DataFrame:
-        return self._folded(list(self._latest().folders))
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._folded(list(self._state(version).folders))
 
     def _write(self, changes: DataFrame, folders: dict[str, int], new_folder: str) -> dict[str, int]:
         below, top = dict(folders), self._write_layer(changes, f"{new_folder}/changes")
