@@ -9,7 +9,7 @@ from tallyloom.operators.graph import links, traversal
 from tallyloom.operators.hashtags import offer_to_sql
 from tallyloom.sources import inputs
 from tallyloom.sources.delimited import TITLES
-from tallyloom.sources.inputs import Source
+from tallyloom.sources.inputs import Source, Titles
 
 logger = logging.getLogger(__name__)
 
@@ -25,13 +25,13 @@ def ad_report(spark: SparkSession, delivery: Source) -> ads.AdReports:
     return ads.ad_reports(inputs.require_columns(rows, ads.PLACEMENT + ads.MEASURES, "ad delivery"))
 
 
-def popular_movies(spark: SparkSession, ratings: Source, titles: Source, encoding: str = TITLES.encoding) -> DataFrame:
+def popular_movies(spark: SparkSession, ratings: Source, titles: Titles, encoding: str = TITLES.encoding) -> DataFrame:
     """Rank the movies by their number of ratings. In title files, quotes are plain text and an id's last line wins."""
     return movies.popular_movies(inputs.ratings(spark, ratings), inputs.titles(spark, titles, encoding, quoted=False))
 
 
 def similar_movies(
-    spark: SparkSession, ratings: Source, titles: Source, movie_id: int | None = None, encoding: str = TITLES.encoding
+    spark: SparkSession, ratings: Source, titles: Titles, movie_id: int | None = None, encoding: str = TITLES.encoding
 ) -> DataFrame:
     """The ten movies most similar to ``movie_id``, or to the most rated movie if none is given."""
     rows = inputs.ratings(spark, ratings)
@@ -86,8 +86,7 @@ def hashtags(spark: SparkSession, posts: Source, view_name: str = "posts") -> Da
     """Offer the posts and the hashtag functions to SQL, and pair every post with each of its hashtags."""
     offer_to_sql(inputs.posts(spark, posts), view_name)
     statement = """
-        SELECT post_id, text, hashtag, num_hashtags
-        FROM (SELECT post_id, text, count_hashtags(text) AS num_hashtags FROM IDENTIFIER(:posts)),
-        LATERAL extract_hashtags(text)
+        SELECT * EXCEPT (num_hashtags), num_hashtags
+        FROM (SELECT *, count_hashtags(text) AS num_hashtags FROM IDENTIFIER(:posts)), LATERAL extract_hashtags(text)
     """
     return spark.sql(statement, {"posts": view_name})

@@ -1,14 +1,22 @@
-"""Attaching titles and names from catalogues that may list an id more than once."""
+"""One title or name per id, from catalogues that may list an id more than once.
+
+Entries are ordered by ``line_no``. A catalogue without that column has no order, so its labels are sorted instead.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def first_listed(catalogue: DataFrame, key: str, label: str) -> DataFrame:
-    """One row per id, with the label from its lowest ``line_no``, even if that is null."""
-    return catalogue.dropna(subset=key).groupBy(key).agg(F.min_by(label, "line_no").alias(label))
+    """One row per id, with the label of its first entry, even if that is null."""
+    return _one_per_id(catalogue, key, label, "min_by")
 
 
 def last_listed(catalogue: DataFrame, key: str, label: str) -> DataFrame:
-    """One row per id, with the label from its highest ``line_no``, even if that is null."""
-    return catalogue.dropna(subset=key).groupBy(key).agg(F.max_by(label, "line_no").alias(label))
+    """One row per id, with the label of its last entry, even if that is null."""
+    return _one_per_id(catalogue, key, label, "max_by")
+
+
+def _one_per_id(catalogue: DataFrame, key: str, label: str, choose: str) -> DataFrame:
+    order = "line_no" if "line_no" in catalogue.columns else label
+    return catalogue.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"{choose}({label}, {order}) AS {label}"))

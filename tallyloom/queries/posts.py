@@ -59,7 +59,7 @@ LATERAL_HASHTAGS_SQL = f"SELECT post_id, text, unnest({_TAGS}) AS hashtag, len({
 
 def lateral_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post paired with each of its hashtags, by a lateral join in SQL."""
-    return jobs.hashtags(spark, _posts(spark, data_dir))
+    return jobs.hashtags(spark, _posts(spark, data_dir)).drop("posted_at")
 
 
 HASHTAG_POPULARITY_SQL = f"""

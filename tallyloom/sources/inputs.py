@@ -1,20 +1,18 @@
 """Job inputs, each given either as a table or as the path of its raw files."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources import delimited
 from tallyloom.sources.adjacency import parse_adjacency
 from tallyloom.sources.headed import REQUIRED_PEOPLE_COLUMNS
 from tallyloom.sources.lines import inline_lines, read_lines, read_ordered_lines
+from tallyloom.sources.tables import read_or_log
 from tallyloom.sources.titles import split_title_lines
 
-logger = logging.getLogger(__name__)
-
 Source = DataFrame | str
+Titles = Source | Mapping[int, str]
 
 
 def require_columns(table: DataFrame, names: Sequence[str], what: str) -> DataFrame:
@@ -52,9 +50,9 @@ def posts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def titles(
-    spark: SparkSession, source: Source, encoding: str = delimited.TITLES.encoding, quoted: bool = True
+    spark: SparkSession, source: Titles, encoding: str = delimited.TITLES.encoding, quoted: bool = True
 ) -> DataFrame:
-    """The catalogue ``line_no, movie_id, title`` from a table or from pipe-separated files.
+    """The movie catalogue from a table, from a dictionary of titles by id, or from pipe-separated files.
 
     With ``quoted=False`` double quotes in the files are plain text and do not protect pipes.
     """
@@ -63,6 +61,8 @@ def titles(
         lines = read_ordered_lines(spark, path, encoding)
         return delimited.parse_delimited(lines, delimited.TITLES, ["line_no"]) if quoted else split_title_lines(lines)
 
+    if isinstance(source, Mapping):
+        return spark.createDataFrame(list(source.items()), delimited.TITLES.schema)
     return _resolve("titles", source, read)
 
 
@@ -99,10 +99,4 @@ def text(
 
 
 def _resolve(what: str, source: Source, read: Callable[[str], DataFrame]) -> DataFrame:
-    if isinstance(source, DataFrame):
-        return source
-    try:
-        return read(str(source))
-    except PySparkException as cause:
-        logger.error("Cannot read %s from %s: %s", what, source, cause)
-        raise
+    return source if isinstance(source, DataFrame) else read_or_log(what, source, read)

@@ -12,6 +12,7 @@ ever deleted here; whatever under ``data`` is not in ``current_folders`` may be
 """
 
 import json
+import math
 import uuid
 from abc import ABC, abstractmethod
 from bisect import bisect_left
@@ -23,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.plans.joins import shuffle_partitions
 from tallyloom.plans.lineage import checkpoint, counted, measured
 from tallyloom.sources.filesystem import Folder
 from tallyloom.sources.tables import write_table
 
+ROWS_PER_FILE = 4_000_000
+
 # Given rows from several merges and the table's keys, a fold returns one row per key.
 Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -154,15 +156,16 @@ class PeriodTable(StoredTable):
         return self._scan(self._state(version).folders)
 
     def _write(self, changes: DataFrame, folders: dict[str, str], new_folder: str) -> dict[str, str]:
-        changes, found = measured(checkpoint, changes, periods=f"collect_set({self._period})")
-        touched = set(found["periods"])
+        rows, found = measured(checkpoint, changes, periods=f"collect_set({self._period})", size="count(*)")
+        touched, size = set(found["periods"]), found["size"]
         untouched = {folder: period for folder, period in folders.items() if period not in touched}
         if outdated := folders.keys() - untouched.keys():
-            changes = self._fold(self._scan(outdated).unionByName(changes), self._keys)
+            rows, size = counted(checkpoint, self._fold(self._scan(outdated).unionByName(rows), self._keys))
+        tasks = max(math.ceil(size / ROWS_PER_FILE), min(len(touched), self._spark.sparkContext.defaultParallelism), 1)
         (
-            changes.withColumn("period", F.expr(self._period))
+            rows.withColumn("period", F.expr(self._period))
             # Ranges, unlike hashing by period, share a very large period between tasks.
-            .repartitionByRange(shuffle_partitions(self._spark), "period", *self._keys)
+            .repartitionByRange(tasks, "period", *self._keys)
             .write.partitionBy("period")
             .parquet(f"{self.path}/{new_folder}/rows")
         )

@@ -1,10 +1,14 @@
 """Parquet tables: the declared schemas of the standard ones, and reading and writing."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # The standard tables of a data folder. Every column may be null except line_no, book_id, post_id, feed and file_name.
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating int, rated_at bigint",
@@ -31,9 +35,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_or_log(what: str, path: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Open an input with ``read``. If that fails, log which input it was and why, and raise the error."""
+    try:
+        return read(str(path))
+    except PySparkException as cause:
+        logger.error("Cannot read %s from %s: %s", what, path, cause)
+        raise
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_or_log(name, table_path(data_dir, name), spark.read.schema(SCHEMAS[name]).parquet)
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

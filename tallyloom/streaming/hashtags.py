@@ -14,21 +14,29 @@ WINDOW_STEP = "30 minutes"
 class LiveHashtagWindows(LiveReport):
     """Posts per lower-cased hashtag in sliding hours.
 
-    A redelivery never counts, however late, so the state store keeps the id of every post that has a ``#``.
+    Late posts always count. By default a redelivery never does, so the state store keeps the id of every post that
+    has a ``#``. If redeliveries are known to come within some time of the first delivery, pass that as
+    ``remember_for``, such as "7 days", to keep the state bounded.
     """
 
     source = "posts"
 
+    def __init__(self, spark: SparkSession, path: str, remember_for: str | None = None):
+        super().__init__(spark, path)
+        self._remember_for = remember_for
+
     def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
         schema = "window_start timestamp_ntz, hashtag string, post_count bigint"
         return PeriodTable(spark, path, schema, ["window_start", "hashtag"], add_up, period="date(window_start)")
 
     def _with_state(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where("posted_at IS NOT NULL AND contains(text, '#')")
-            .select("post_id", "posted_at", distinct_hashtags("text").alias("hashtags"))
-            .dropDuplicates(["post_id"])
-        )
+        tagged = stream.where("posted_at IS NOT NULL AND contains(text, '#')")
+        posts = tagged.select("post_id", "posted_at", distinct_hashtags("text").alias("hashtags"))
+        if self._remember_for is None:
+            return posts.dropDuplicates(["post_id"])
+        # The watermark is on the time of arrival, by which no post is ever late.
+        arrivals = posts.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", self._remember_for)
+        return arrivals.dropDuplicatesWithinWatermark(["post_id"])
 
     def _changes(self, batch: DataFrame, number: int) -> DataFrame:
         return (

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.config import DEFAULT_SPARK_SETTINGS
 from tallyloom.plans.joins import BROADCAST_SETTING
 from tallyloom.plans.pairs import BLOCK_ROWS_SETTING
 from tallyloom.sources.tables import SCHEMAS
@@ -22,12 +23,12 @@ AS_IF_HUGE = {BROADCAST_SETTING: 0, BLOCK_ROWS_SETTING: 4, "spark.sql.autoBroadc
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=DEFAULT_SPARK_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the time zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

@@ -58,7 +58,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 def final_plan(table: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return table._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from tallyloom import jobs
 from tallyloom.operators import movies
 from tests.support import assert_rows, rows
 
@@ -17,6 +18,11 @@ def test_popularity_counts_rows_and_takes_the_last_title(table):
     assert rows(ranking) == [(1, 3, "New"), (None, 1, None), (2, 1, None), (9, 1, None)]
 
 
+def test_titles_may_come_from_a_dictionary(spark, table):
+    ratings = table("ratings", [(8, 2, 3, 0), (8, 1, 5, 0), (9, 2, 4, 0)])
+    assert rows(jobs.popular_movies(spark, ratings, {2: "Two", 3: "Unrated"})) == [(2, 2, "Two"), (1, 1, None)]
+
+
 def test_profiles_rank_only_supported_movies_and_share_ties(table):
     stars = {1: [5, 3], 2: [4, 4], 3: [1, 2], 4: [5, 10, None]}
     ratings = table("ratings", [(7, movie, rating, 0) for movie, given in stars.items() for rating in given])

@@ -109,6 +109,15 @@ def test_network_spreads_a_hub_at_either_end(spark, allowance):
         assert busiest_share(messages) < 0.3
 
 
+def test_network_shuffles_only_the_values_and_survives_losing_its_layout(spark):
+    ring = spark.range(1000).selectExpr("id AS src", "(id + 1) % 1000 AS dst")
+    with settings(spark, {BROADCAST_SETTING: 0}), Network.of(ring) as network:
+        messages = network.send(spark.range(1000).selectExpr("999 - id AS id"), 1000)
+        assert final_plan(messages).count("ENSURE_REQUIREMENTS") == 1
+        spark.catalog.clearCache()
+        assert messages.count() == 1000
+
+
 @pytest.mark.parametrize("count", [0, 3, 700])
 def test_nearest_neighbours_match_brute_force(table, count):
     vectors = np.random.default_rng(5).integers(0, 12, (count, 3)).astype(float)

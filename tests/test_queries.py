@@ -1,4 +1,4 @@
-"""Every ready-made query that SQL can state returns what DuckDB returns for that SQL."""
+"""The ready-made queries on the sample tables: their results, against DuckDB where SQL can, and their plans."""
 
 import sys
 
@@ -18,6 +18,23 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir) > 0
 
 
+@pytest.mark.parametrize(
+    ("name", "property_sql"),
+    [
+        ("hero_pagerank", "abs(sum(score) - 1) < 1e-9 AND max_by(hero_id, score) = 5306"),
+        ("approx_hero_betweenness", "min(betweenness) = 0 AND max_by(hero_id, betweenness) = 5306"),
+        ("hero_core_numbers", "min(core_number) = 0 AND max(core_number) > 2"),
+        ("hero_communities", "every(community_id <= hero_id) AND count(DISTINCT community_id) < count(*) / 5"),
+        ("approx_separation_profile", "count(*) = 10 AND every(approx_pairs > hero_count)"),
+        ("approx_movie_audience", "every(approx_raters BETWEEN 1 AND rating_count)"),
+        ("approx_frequent_words", "every(approx_count > total_words / 2000)"),
+        ("approx_spend_quantiles", "count(*) = 7 AND max_by(percentile, approx_total) = 99"),
+    ],
+)
+def test_query_without_sql_gives_a_plausible_result(spark, data_dir, name, property_sql):
+    assert QUERIES[name](spark, data_dir).selectExpr(property_sql).first()[0]
+
+
 @pytest.mark.parametrize("name", ["adjacency_edges", "count_hashtags", "extract_hashtags", "lateral_hashtags"])
 def test_row_wise_queries_need_no_shuffle_and_no_python(spark, data_dir, name):
     plan = final_plan(QUERIES[name](spark, data_dir))

@@ -19,10 +19,10 @@ from tests.support import assert_rows, rows
 def deliver(spark, table, tmp_path):
     """Drop each list of rows into an inbox and let a newly started report catch up; returns the report."""
 
-    def run(kind, *deliveries):
+    def run(kind, *deliveries, **options):
         for tuples in deliveries:
             table(kind.source, tuples).coalesce(1).write.mode("append").parquet(str(tmp_path / "inbox"))
-            report = kind(spark, tmp_path / "report")
+            report = kind(spark, tmp_path / "report", **options)
             report.catch_up(report.arrivals(tmp_path / "inbox"))
         return report
 
@@ -49,11 +49,12 @@ def test_late_delivery_counts_for_its_own_day(deliver):
     assert rows(report.read()) == [(None, "tv", date(2024, 3, 1), 200, 6, 3.0, 3.0, 0.5)]
 
 
-def test_a_redelivered_post_never_counts(deliver):
+@pytest.mark.parametrize("remember_for", [None, "1 day"])
+def test_a_redelivered_post_does_not_count(deliver, remember_for):
     # These posts are made up for the test.
     post = (1, datetime(2024, 12, 20, 10, 30), "#Go #go")
     late = (3, datetime(2024, 12, 20, 10, 29), "#GO")
-    report = deliver(LiveHashtagWindows, [post, post, (2, None, "#go")], [post, late])
+    report = deliver(LiveHashtagWindows, [post, post, (2, None, "#go")], [post, late], remember_for=remember_for)
     windows = [((9, 30), 1), ((10, 0), 2), ((10, 30), 1)]
     assert_rows(report.read(), [(datetime(2024, 12, 20, *start), "#go", count) for start, count in windows])
 

@@ -55,12 +55,12 @@ def test_frequent_words_keep_their_error_bound(lines):
 
 
 def test_native_sql_and_python_hashtags_agree(spark, table):
-    posts = table("posts", [(number, None, text) for number, text in enumerate(TAGGED)])
+    posts = table("text string", [(text,) for text in TAGGED])
     mentions = [(text, tag) for text, tags in TAGGED.items() for tag in tags]
-    assert_rows(hashtags.extract_hashtags(posts).select("text", "hashtag"), mentions)
-    assert_rows(jobs.hashtags(spark, posts, "notes").drop("post_id"), [(*row, len(TAGGED[row[0]])) for row in mentions])
+    assert_rows(hashtags.extract_hashtags(posts), mentions)
+    assert_rows(jobs.hashtags(spark, posts, "notes"), [(*row, len(TAGGED[row[0]])) for row in mentions])
     counts = [(text, len(tags)) for text, tags in TAGGED.items()]
-    assert_rows(hashtags.count_hashtags(posts).select("text", "num_hashtags"), counts)
+    assert_rows(hashtags.count_hashtags(posts), counts)
     assert_rows(spark.sql("SELECT text, count_hashtags(text) FROM notes"), counts)
     assert {text: PYTHON_HASHTAG.findall(text or "") for text in TAGGED} == TAGGED
 
