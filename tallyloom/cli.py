@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom import jobs
@@ -63,8 +64,12 @@ STORED_REPORTS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the process's exit status."""
     options = parse_arguments(arguments)
-    config = configure(options)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    try:
+        config = configure(options)
+    except (OSError, ValueError, yaml.YAMLError) as cause:
+        logger.error("Cannot use the configuration %s: %s", options.config, cause)
+        return 2
     logging.getLogger(__package__).setLevel(config.log_level)
     logger.debug("Running %s with %s", options.job, config)
     try:

@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.text import UNICODE_WORD
 from tallyloom.operators.words import book_word_counts
 from tallyloom.plans.joins import lookup, shuffle_partitions
-from tallyloom.plans.lineage import counted, materialize
+from tallyloom.plans.lineage import counted, materialize, scratch_path
 
 # A book dwells on a word if it uses it at least this often, and so much more than chance would have it that the
 # Poisson log-likelihood ratio exceeds this.
@@ -60,26 +61,12 @@ def book_topics(
     vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary, min_books=2))
     if size < topics:
         vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary, min_books=1))
-    topic_words = spark.createDataFrame([], "topic int, rank int, word string, weight double")
-    mixes = spark.createDataFrame([], "book_id bigint, mix array<double>")
     if size:
-        as_vector = F.udf(lambda entries: SparseVector(size, entries), VectorUDT())
-        documents = materialize(
-            counts.join(F.broadcast(vocabulary), "word")
-            .repartition(shuffle_partitions(spark), "book_id")
-            .groupBy("book_id")
-            .agg(as_vector(F.expr("map_from_entries(collect_list(struct(term, word_count)))")).alias("features"))
-        )
-        # Every iteration sees all books, so its update can be taken almost in full.
-        lda = LDA(k=topics, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.2)
-        model = lda.fit(documents)
-        mixes = model.transform(documents).select("book_id", vector_to_array("topicDistribution").alias("mix"))
-        topic_words = (
-            model.describeTopics(words_per_topic)
-            .selectExpr("topic", "posexplode(arrays_zip(termIndices, termWeights)) AS (place, entry)")
-            .join(F.broadcast(vocabulary), F.expr("term = entry.termIndices"))
-            .selectExpr("topic + 1 AS topic", "place + 1 AS rank", "word", "entry.termWeights AS weight")
-        )
+        lda = LDA(k=topics, maxIter=iterations, seed=seed)
+        topic_words, mixes = _fit(counts, vocabulary, size, words_per_topic, lda)
+    else:
+        topic_words = spark.createDataFrame([], "topic int, rank int, word string, weight double")
+        mixes = spark.createDataFrame([], "book_id bigint, mix array<double>")
     book_mixes = (
         book_lines.select("book_id")
         .distinct()
@@ -90,6 +77,41 @@ def book_topics(
     return BookTopics(topic_words, book_mixes)
 
 
+def _fit(
+    counts: DataFrame, vocabulary: DataFrame, size: int, words_per_topic: int, lda: LDA
+) -> tuple[DataFrame, DataFrame]:
+    """Each theme's top words, and each book's ``mix``. The vocabulary's bounded size bounds a book's vector too."""
+    vocabulary = F.broadcast(vocabulary)
+    documents = _count_vectors(counts.join(vocabulary, "word"), size)
+    # Every iteration draws as many books as there are, so its update can be taken almost in full.
+    model = lda.setParams(subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.2).fit(documents)
+    topic_words = (
+        model.describeTopics(words_per_topic)
+        .selectExpr("topic", "posexplode(arrays_zip(termIndices, termWeights)) AS (place, entry)")
+        .join(vocabulary, F.expr("term = entry.termIndices"))
+        .selectExpr("topic + 1 AS topic", "place + 1 AS rank", "word", "entry.termWeights AS weight")
+    )
+    return topic_words, model.transform(documents).select("book_id", vector_to_array("topicDistribution").alias("mix"))
+
+
+def _count_vectors(term_counts: DataFrame, size: int) -> DataFrame:
+    """``book_id, features``: each book's counts as a sparse vector.
+
+    No SQL function makes one, so they are written in the layout that vectors have in Parquet and read back as such.
+    """
+    spark = term_counts.sparkSession
+    path = scratch_path(spark, "count-vectors")
+    sparse = f"0Y AS type, {size} AS size, terms.term AS indices, terms.word_count::array<double> AS values"
+    (
+        term_counts.repartition(shuffle_partitions(spark), "book_id")
+        .groupBy("book_id")
+        .agg(F.expr("sort_array(collect_list(struct(term, word_count))) AS terms"))
+        .selectExpr("bigint(book_id) AS book_id", f"struct({sparse}) AS features")
+        .write.parquet(path)
+    )
+    return spark.read.schema(StructType().add("book_id", "long").add("features", VectorUDT())).parquet(path)
+
+
 def _theme_words(counts: DataFrame, limit: int, min_books: int) -> DataFrame:
     """``term, word``: the words that books dwell on most, numbered from 0."""
     lengths = counts.groupBy("book_id").agg(F.sum("word_count").alias("book_length"))

@@ -85,6 +85,7 @@ def test_parquet_deliveries_are_merged(spark, data_dir, tmp_path, report, source
 def test_a_failed_job_logs_its_cause_and_returns_an_error(spark, tmp_path, caplog):
     assert cli.main(["query", "word_count", "--tables", str(tmp_path)]) == 1
     assert "book_lines.parquet" in caplog.text
+    assert cli.main(["word-count", "--config", str(tmp_path / "absent.yaml")]) == 2
 
 
 def test_the_command_line_overrides_the_file_which_overrides_the_defaults(config_file):

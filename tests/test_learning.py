@@ -51,7 +51,8 @@ def test_learned_recommendations_beat_popularity(spark, data_dir, split_ratings)
     assert sum(len(later[user] & lists[user]) for user in tested) > 1.4 * baseline
 
 
-def test_lists_are_short_only_when_movies_run_out(table):
+def test_lists_are_short_only_when_movies_run_out(table, monkeypatch):
+    monkeypatch.setattr("tallyloom.learning.tastes.PLACES_PER_PAGE", 2)
     picks = [(1, 10), (1, 11), (1, 12), (2, 10), (2, 10), (None, 13), (3, None)]
     lists = TasteModel.fit(table("user_id bigint, movie_id bigint", picks), iterations=1).recommend()
     assert_rows(lists.select("user_id", "movie_id"), [(2, 11), (2, 12)])
