@@ -6,6 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.sources.filesystem import Folder
 from tallyloom.sources.stored_table import Batch, LayeredTable, StoredTable, keep_latest
 from tallyloom.sources.tables import SCHEMAS
 
@@ -36,6 +37,8 @@ class LiveReport(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. With an ``interval`` such as "1 minute" it keeps running; otherwise it ends when idle."""
+        if self.table.version() and not Folder(self._spark, self.table.path).has("checkpoint"):
+            raise RuntimeError(f"{self.table.path} has no checkpoint, so it is unknown which rows it has taken in.")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self._with_state(stream)

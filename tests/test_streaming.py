@@ -71,6 +71,13 @@ def test_a_low_waits_for_its_high(deliver):
     assert rows(report.read()) == [("S", 20240105, 3.0, 2.0, -1.0, True)]
 
 
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, table, deliver, tmp_path):
+    restored = LivePopularity(spark, tmp_path / "report").table
+    restored.merge(table("movie_id bigint, rating_count bigint, batch bigint", [(7, 1, 0)]))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        deliver(LivePopularity, [(1, 7, 5, 0)])
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 @pytest.mark.parametrize(
     ("kind", "row", "expected"),
