@@ -25,6 +25,8 @@ DEFAULT_SPARK_SETTINGS = {
     # The steps of a loop generate the same code, which is then compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Loops wait for observed counts, which arrive as listener events; a full queue would drop them.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,8 +12,8 @@ from tallyloom.plans.joins import lookup
 from tallyloom.plans.lineage import counted, materialize
 from tallyloom.plans.ranking import top_per_group
 
-# Every word is treated as if it had also been in this many posts that say nothing, which tempers rare words.
-PRIOR_POSTS = 20
+# Every word is treated as if it had also been in this many passages that say nothing, which tempers rare words.
+PRIOR_PASSAGES = 20
 
 # A hashtag goes with the words around it, so a long post is learned from in passages of this many tokens. That also
 # keeps the work linear in the length of the text.
@@ -22,7 +22,7 @@ PASSAGE_TOKENS = 100
 
 @dataclass(frozen=True)
 class HashtagModel:
-    """A hashtag's score for a post is its share of all posts, plus how much each of the post's words raises it.
+    """A hashtag's score for a post is its share of all passages, plus how much each of the post's words raises it.
 
     Attributes:
         shares: ``hashtag, share``.
@@ -50,9 +50,9 @@ class HashtagModel:
             .where("together > 1")
         )
         gains = (
-            lookup(together, occurrences.groupBy("word").agg(F.count("*").alias("word_posts")), "word")
+            lookup(together, occurrences.groupBy("word").agg(F.count("*").alias("passages")), "word")
             .join(shares, "hashtag")
-            .withColumn("gain", F.expr(f"(together - word_posts * share) / (word_posts + {PRIOR_POSTS})"))
+            .withColumn("gain", F.expr(f"(together - passages * share) / (passages + {PRIOR_PASSAGES})"))
             .where("gain > 0")
         )
         cues = top_per_group(gains, ["word"], [F.desc("gain"), "hashtag"], cues_per_word)

@@ -19,6 +19,8 @@ def communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 5) -> DataF
     communities then become the vertices of the next level. Heroes only ever join along links, and all choices are
     made by hashes and ids, so the same input always gives the same division.
     """
+    if levels < 1:
+        raise ValueError(f"levels must be at least 1, but is {levels}.")
     links = undirected_graph(adjacency).selectExpr("src", "dst", "bigint(src != dst) AS weight")
     members = None
     for _ in range(levels):

@@ -31,7 +31,7 @@ class LiveSessions(LiveReport):
     """Each user's sittings: runs of ratings with no gap of more than half an hour.
 
     Sittings still open are included, and a late rating can lengthen a stored sitting or join two. Spark's own
-    session windows allow neither, as they emit a session only once a watermark has closed it.
+    session windows would either drop late rows at a watermark or emit every session again in every batch.
     """
 
     source = "ratings"
