@@ -79,17 +79,17 @@ def top_partners_per_campaign(delivery: DataFrame, limit: int = TOP_PARTNERS) ->
 
 def campaign_costs(delivery: DataFrame) -> DataFrame:
     """Click-through rate, cost per click and totals per campaign, site and device, best rate first."""
-    return _costs(_sums(delivery, "costs"))
+    return _in_order("costs", _costs(_sums(delivery, "costs")))
 
 
 def video_completion(delivery: DataFrame) -> DataFrame:
     """The share of video views completed per campaign and site, worst first. It is not clamped to 0-100."""
-    return _completion(_sums(delivery, "completion"))
+    return _in_order("completion", _completion(_sums(delivery, "completion")))
 
 
 def channel_engagement(delivery: DataFrame) -> DataFrame:
     """Engagements per impression for every channel, highest first."""
-    return _engagement(_sums(delivery, "engagement"))
+    return _in_order("engagement", _engagement(_sums(delivery, "engagement")))
 
 
 def video_vs_other_engagement(delivery: DataFrame) -> DataFrame:
@@ -165,16 +165,16 @@ def campaign_daily_trend(delivery: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AdReports:
-    """The four reports of the advertising batch, each with its own columns and order."""
+    """The four reports of the advertising batch, each with its own columns and order.
+
+    ``combined`` has all four in one table, with a row per report, group and metric. Unused keys are null there.
+    """
 
     partners: DataFrame
     costs: DataFrame
     completion: DataFrame
     engagement: DataFrame
-
-    def combined(self) -> DataFrame:
-        """All four in one table, with a row per report, group and metric. Keys a report does not use are null."""
-        return reduce(DataFrame.unionByName, (_long_form(name, report) for name, report in vars(self).items()))
+    combined: DataFrame
 
 
 def ad_reports(delivery: DataFrame) -> AdReports:
@@ -191,7 +191,14 @@ def ad_reports(delivery: DataFrame) -> AdReports:
         .agg(*_summed(MEASURES))
     )
     partners, costs, completion, engagement = (sums.where(f"report = '{report}'") for report in REPORT_KEYS)
-    return AdReports(_partners(partners, TOP_PARTNERS), _costs(costs), _completion(completion), _engagement(engagement))
+    reports = {
+        "partners": _partners(partners, TOP_PARTNERS),
+        "costs": _costs(costs),
+        "completion": _completion(completion),
+        "engagement": _engagement(engagement),
+    }
+    combined = reduce(DataFrame.unionByName, (_long_form(name, rows) for name, rows in reports.items()))
+    return AdReports(**{name: _in_order(name, rows) for name, rows in reports.items()}, combined=combined)
 
 
 def _condition(report: str) -> str:
@@ -213,9 +220,7 @@ def _partners(sums: DataFrame, limit: int) -> DataFrame:
 
 
 def _costs(sums: DataFrame) -> DataFrame:
-    keys = REPORT_KEYS["costs"]
-    costs = sums.withColumnsRenamed(COST_TOTALS).select(*keys, *unit_costs(), *reported_totals())
-    return costs.orderBy(F.desc("ctr_pct"), "cpc", *keys)
+    return sums.withColumnsRenamed(COST_TOTALS).select(*REPORT_KEYS["costs"], *unit_costs(), *reported_totals())
 
 
 def _completion(sums: DataFrame) -> DataFrame:
@@ -224,13 +229,22 @@ def _completion(sums: DataFrame) -> DataFrame:
         sums.selectExpr(*keys, "video_completes AS total_video_completed", "video_views AS total_video_views")
         .withColumn("completion_percent", ratio("total_video_completed", "total_video_views", scale=100))
         .withColumn("not_completed_percent", F.expr("100 - completion_percent"))
-        .orderBy(F.desc("not_completed_percent"), *keys)
     )
 
 
 def _engagement(sums: DataFrame) -> DataFrame:
-    rates = sums.select("channel", ratio("engagements", "impressions").alias("engagement_rate"))
-    return rates.orderBy(F.desc("engagement_rate"), "channel")
+    return sums.select("channel", ratio("engagements", "impressions").alias("engagement_rate"))
+
+
+def _in_order(report: str, rows: DataFrame) -> DataFrame:
+    """Sort a report by its metrics, and ties by its keys."""
+    metrics = {
+        "partners": _partner_order,
+        "costs": lambda: [F.desc("ctr_pct"), "cpc"],
+        "completion": lambda: [F.desc("not_completed_percent")],
+        "engagement": lambda: [F.desc("engagement_rate")],
+    }
+    return rows.orderBy(*metrics[report](), *REPORT_KEYS[report])
 
 
 def _video_ratios() -> list[Column]:

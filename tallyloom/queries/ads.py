@@ -85,7 +85,7 @@ SELECT report, campaign, site, device, channel, metric, metric_value::DOUBLE AS
 
 def ad_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner, cost, completion and engagement reports from one pass, as one row per group and metric."""
-    return jobs.ad_report(spark, table_path(data_dir, "ad_delivery")).combined()
+    return jobs.ad_report(spark, table_path(data_dir, "ad_delivery")).combined
 
 
 TOP_PARTNERS_PER_CAMPAIGN_SQL = """

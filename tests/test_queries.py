@@ -41,6 +41,11 @@ def test_row_wise_queries_need_no_shuffle_and_no_python(spark, data_dir, name):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_the_combined_ad_report_is_not_sorted_or_grouped_again(spark, data_dir):
+    plan = final_plan(QUERIES["ad_report"](spark, data_dir))
+    assert "rangepartitioning" not in plan and "HashAggregate" not in plan
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
