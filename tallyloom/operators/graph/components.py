@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.plans.joins import broadcast_if_small, lookup
-from tallyloom.plans.lineage import checkpoint, counted, materialize
+from tallyloom.plans.lineage import Scratch, checkpoint, counted, materialize
 
 
 def hero_components(adjacency: DataFrame) -> DataFrame:
@@ -23,13 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     among itself and its neighbours. That shrinks any graph by a constant factor on average, so the steps needed
     grow with the logarithm of its size and not with the length of its longest chain.
     """
-    merges: list[tuple[DataFrame, int]] = []
-    links = materialize(links.select("src", "dst"))
-    for step in count():
-        merges.append(counted(checkpoint, _merge_targets(links, seed=step)))
-        links, remaining = counted(materialize, _contracted(links, broadcast_if_small(*merges[-1])))
-        if not remaining:
-            break
+    with Scratch() as scratch:
+        merges: list[tuple[DataFrame, int]] = []
+        links = scratch.keep(links.select("src", "dst"))
+        for step in count():
+            merges.append(counted(checkpoint, _merge_targets(links, seed=step)))
+            contracted, remaining = counted(scratch.keep, _contracted(links, broadcast_if_small(*merges[-1])))
+            scratch.release(links)
+            links = contracted
+            if not remaining:
+                break
 
     # Undoing the last contraction first keeps all joins but the final one small.
     members, member_count = merges.pop()

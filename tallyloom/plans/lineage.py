@@ -3,16 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.sources.filesystem import Folder, OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHARED_MOUNT_SETTING = "spark.tallyloom.sharedMount"
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITE_OPTIONS = {
     # Without dictionaries writing is faster, and the file size that Spark plans broadcasts by is closer to the truth.
     "parquet.enable.dictionary": "false",
@@ -24,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach.
 
     The session names it in ``spark.checkpoint.dir``. Only a local session may leave that unset, and then gets a
-    temporary folder.
+    temporary folder. Across several machines a folder on the local file system is refused, unless
+    ``spark.tallyloom.sharedMount`` says that all of them mount it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +38,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyloom-")
+    elif not context.master.startswith("local") and _is_machine_local(spark, folder):
+        raise RuntimeError(
+            f"{CHECKPOINT_SETTING} is {folder}, on the local file system. Name a folder that all executors share, "
+            f"or set {SHARED_MOUNT_SETTING}=true if every machine mounts this one."
+        )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -39,15 +50,53 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them as a Parquet table in the shared folder, for reuse and to cut lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """Steps that are needed only for a while: tables like those of ``materialize`` that are removed again.
+
+    Whatever outlives the ``with`` block must be kept by ``materialize`` or ``checkpoint`` inside it.
+
+    Args:
+        free_shuffles: also drop a step's shuffle files as soon as it is written, instead of at some later garbage
+            collection. Jobs that shuffle whole texts then need disk for their largest step only.
+    """
+
+    def __init__(self, free_shuffles: bool = False):
+        self._free_shuffles = free_shuffles
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now and keep them until they are released or the block ends."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _application_folder(spark))
+        with _overridden(spark, {_SHUFFLE_CLEANUP_SETTING: "true"} if self._free_shuffles else {}):
+            kept = _write(rows, folder.path)
+        self._folders[kept] = folder
+        return kept
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove superseded tables that ``keep`` returned. Any other table is left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+    def retain(self, table: DataFrame) -> DataFrame:
+        """Let a table that ``keep`` returned outlive the block."""
+        self._folders.pop(table, None)
+        return table
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -62,13 +111,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def measured(keep: Keep, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Keep ``rows`` by ``materialize`` or ``checkpoint``, and evaluate named SQL aggregates in the same pass."""
+    """Keep ``rows`` by one of the functions above, and evaluate named SQL aggregates in the same pass."""
     observation = Observation()
     kept = keep(rows.observe(observation, *(F.expr(f"{measure} AS {name}") for name, measure in measures.items())))
     return kept, observation.get
 
 
 def counted(keep: Keep, rows: DataFrame) -> tuple[DataFrame, int]:
-    """Keep ``rows`` by ``materialize`` or ``checkpoint``, and count them in the same pass."""
+    """Keep ``rows`` by one of the functions above, and count them in the same pass."""
     kept, found = measured(keep, rows, row_count="count(*)")
     return kept, found["row_count"]
+
+
+def _is_machine_local(spark: SparkSession, folder: str) -> bool:
+    mounted = spark.conf.get(SHARED_MOUNT_SETTING, "false").lower() == "true"
+    return not mounted and Folder(spark, folder).uri().startswith("file:")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{spark.sparkContext.applicationId}"
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -6,13 +6,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, reached through Hadoop so that HDFS and object stores work like local disks."""
+    """A folder of small files, reached through Hadoop and so on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme that a bare or relative path resolves to."""
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._files.exists(self._new_path(self._path, name))
@@ -25,13 +29,30 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    def publish(self, name: str, content: str | bytes) -> None:
+        """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if the name is taken.
+
+        Two writers that race for one name are told apart only where a rename refuses to replace its target, as on
+        HDFS. On local disks and object stores the test and the rename are separate steps, so both may succeed: run
+        one writer at a time there.
+        """
         draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by someone else first.")
+
+
+class OwnFolder(Folder):
+    """A subfolder under a name made up on the spot. Nothing else can be in it, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/step-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._path, True)
