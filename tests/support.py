@@ -10,8 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.tables import SCHEMAS, table_path
-
 
 def rows(table: DataFrame) -> list[tuple]:
     """The rows as tuples, in order."""
@@ -31,9 +29,8 @@ def assert_rows(table: DataFrame, expected: Iterable[tuple], ordered: bool = Fal
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
