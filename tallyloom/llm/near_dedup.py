@@ -176,7 +176,8 @@ def _compare_tiles(batches: Batches, similarity: Similarity) -> Batches:
         bounds = np.append(np.flatnonzero(arrays.run_heads(batch["tile"].to_numpy())), len(batch))
         links = []
         for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-            sets = shingles.ShingleSets(hashes[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin])
+            own = offsets[begin : end + 1]
+            sets = shingles.ShingleSets(hashes[own[0] : own[-1]], own - own[0])
             links.append(begin + np.stack(shingles.similar_pairs(sets, similarity.percent)))
         first = arrays.lowest_connected(len(batch), *np.concatenate(links, axis=1))
         apart = np.asarray(batch["split"]) & np.asarray(batch["follows"])[first]

@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, through multiprobe p-stable hashing with exact reranking.
 
-Both inputs have the columns ``vec_id`` and ``embedding``; others are ignored. Rows take no part if the id is null or the
-vector is null, empty, zero, or holds a null or non-finite component. Shorter vectors are padded with zeros. Rows that
-share an id are one item, which is as near as its nearest vector.
+Both inputs have the columns ``vec_id`` and ``embedding``; others are ignored. Rows take no part if the id is null or
+the vector is null, empty, zero, or holds a null or non-finite component. Shorter vectors are padded with zeros. Rows
+that share an id are one item, which is as near as its nearest vector. An empty table gives an empty result.
 """
 
 import logging

@@ -51,7 +51,7 @@ def assign_shards(
     placed = ranked(placed, ["position", "tie"])
 
     arc_starts = [0, *(node.point + turn + 1 for node in ring[:-1])]
-    arc_rows = dict(with_segment(placed.select("position"), "position", arc_starts).groupBy("segment").count().collect())
+    arc_rows = dict(with_segment(placed, "position", arc_starts).groupBy("segment").count().collect())
     places = math.ceil(sum(arc_rows.values()) * (1 + slack))
     capacities = [(places + shard) // shards for shard in range(shards)]
     assigned = with_plan(placed, list(_transfers(ring, arc_rows, capacities)), _Transfer._fields)

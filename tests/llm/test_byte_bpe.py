@@ -17,10 +17,14 @@ def ranks_path(tokenizer_dir):
     return tokenizer_dir / "byte_bpe_multi_50k.tiktoken"
 
 
-def assert_like_tiktoken(table, ranks_path, texts):
+def tiktoken_encoding(ranks_path):
     lines = map(bytes.split, ranks_path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def assert_like_tiktoken(table, ranks_path, texts):
+    encoding = tiktoken_encoding(ranks_path)
     found = byte_bpe.round_trip(table(DOCUMENTS, enumerate(texts)).coalesce(1), str(ranks_path)).collect()
     assert len(found) == len(texts)
     for row in found:
@@ -30,7 +34,7 @@ def assert_like_tiktoken(table, ranks_path, texts):
 
 def test_odd_random_and_very_long_texts(table, ranks_path):
     draw = random.Random(5)
-    parts = [" ", " ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\x1f", "'s", "'ll", "é", "the", "42", "!", "語", "…", "🙂"]
+    parts = [*"  \n\t\u00a0\u3000\x1fé!語…🙂", "\r\n", "'s", "'ll", "the", "42"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1500))]
     texts += [prose(1, 100_000), "a" * 50_001, " " * 9000, "=" * 9001, "ab" * 9000, prose(2, 2000).replace(" ", "")]
     assert_like_tiktoken(table, ranks_path, texts)

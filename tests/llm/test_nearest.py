@@ -34,7 +34,8 @@ def test_recall_holds_and_ties_go_to_low_ids_when_a_third_of_the_vectors_are_equ
     vectors = np.random.default_rng(2).standard_normal((3000, 24))
     vectors[::3] = vectors[0]
     points = table(VECTORS, enumerate(vectors.tolist()))
-    asked, small_tiles = points.where("vec_id % 20 = 0"), nearest.SearchSettings(sample_queries=60, tile_values=24 * 400)
+    asked = points.where("vec_id % 20 = 0")
+    small_tiles = nearest.SearchSettings(sample_queries=60, tile_values=24 * 400)
     truth = nearest.exact_search(points, asked, 5, small_tiles)
     assert_rows(truth, true_neighbours(vectors, range(0, 3000, 20)))
     found = nearest.search(points, asked, 5, small_tiles)

@@ -46,7 +46,8 @@ def test_small_payloads_null_ids_and_repeated_rows(spark, table, tmp_path):
 
 
 def test_plain_and_gzipped_files_of_other_writers_are_read_at_true_boundaries(spark, tmp_path):
-    blocks = [b"\xff\xfe" * 90, gzip.compress(record(b"forged")) * 5, b"", record(b"forged")[:-4], record(b"forged") * 5]
+    forged = record(b"forged")
+    blocks = [b"\xff\xfe" * 90, gzip.compress(forged) * 5, b"", forged[:-4], forged * 5]
     expected = []
     for name, pack in {"a.warc": bytes, "b.warc.gz": lambda raw: gzip.compress(raw, compresslevel=0)}.items():
         members = [pack(record(block)) for block in blocks]
