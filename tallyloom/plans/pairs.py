@@ -13,47 +13,74 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans.joins import broadcast_if_small, shuffle_partitions
 from tallyloom.plans.lineage import checkpoint, counted, materialize
+from tallyloom.plans.ranking import running_totals
 
 BLOCK_ROWS_SETTING = "spark.tallyloom.pairBlockRows"
 DEFAULT_BLOCK_ROWS = 1024
 
 
-def self_join(
-    rows: DataFrame, condensed: DataFrame, group: str, spread_by: Sequence[str], weight: str = "1"
-) -> DataFrame:
-    """Join ``rows`` to themselves on ``group``, under the aliases ``a`` and ``b``.
+def self_join(rows: DataFrame, condensed: DataFrame, group: str, order: Sequence[str], weight: str = "1") -> DataFrame:
+    """``ordered_pairs`` for rows that may repeat.
 
     Tiles cannot split identical rows. So if any group is larger than a block, ``condensed`` is joined instead: the
-    same data with its repeats folded together. The other arguments are those of ``tiled_join``.
+    same data with its repeats folded together.
     """
     if rows.groupBy(group).count().where(f"count > {_block_rows(rows)}").isEmpty():
-        return _join(rows, rows, [group])
-    condensed = materialize(condensed)
-    return tiled_join(condensed, condensed, group, spread_by, weight)
+        return _join(rows, rows, [group]).where(f"a.{order[0]} < b.{order[0]}")
+    return ordered_pairs(materialize(condensed), group, order, weight)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, group: str, spread_by: Sequence[str], weight: str = "1") -> DataFrame:
+def ordered_pairs(rows: DataFrame, group: str, order: Sequence[str], weight: str = "1") -> DataFrame:
+    """Every two rows of a group, under the aliases ``a`` and ``b``, where ``a`` is lower in the first of ``order``.
+
+    The blocks of a large group are consecutive stretches in that order, so only the tiles on and above the diagonal
+    can hold a pair, and only those are built.
+
+    Args:
+        rows: they are read several times, so pass a materialized table.
+        order: columns that tell the rows of a group apart.
+        weight: SQL expression for the number of original rows that a row stands for.
+    """
+    large_groups = _large_groups(rows, group, weight)
+    if large_groups is None:
+        return _join(rows, rows, [group]).where(f"a.{order[0]} < b.{order[0]}")
+    in_large = running_totals(rows.join(large_groups, group), order, {"_place": F.expr(weight)}, within=[group])
+    in_small = rows.join(large_groups, group, "left_anti").selectExpr(*rows.columns, "0 AS _block", "1 AS _blocks")
+    placed = in_small.union(in_large.selectExpr(*rows.columns, "(_place - 1) * _blocks DIV final._place", "_blocks"))
+    left = placed.selectExpr(*rows.columns, "_block AS _left", "explode(sequence(_block, _blocks - 1)) AS _right")
+    right = placed.selectExpr(*rows.columns, "_block AS _right", "explode(sequence(0, _block)) AS _left")
+    return _join(left, right, [group, "_left", "_right"]).where(f"a.{order[0]} < b.{order[0]}")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, group: str, spread_by: Sequence[str]) -> DataFrame:
     """Inner-join two tables on ``group``, under the aliases ``a`` and ``b``, with large groups cut into tiles.
 
+    Each side of a group is cut by its own size. Both tables are read twice, so pass materialized ones.
+
     Args:
-        left: no group should be much larger here than in ``right``.
-        right: decides how finely each group is cut. It is read twice, so pass a materialized table.
         spread_by: columns that tell the rows of a group apart.
-        weight: SQL expression for the number of original rows that a row stands for.
     """
-    blocks = F.expr(f"int(least(ceil(sum({weight}) / {_block_rows(right)}), count(*))) AS _blocks")
-    large_groups, large_count = counted(checkpoint, right.groupBy(group).agg(blocks).where("_blocks > 1"))
-    if not large_count:
-        return _join(left, right, [group])
-
-    def placed(rows: DataFrame, own_block: str, other_block: str) -> DataFrame:
-        return rows.join(broadcast_if_small(large_groups, large_count), group, "left").selectExpr(
-            *rows.columns,
-            f"pmod(hash({', '.join(spread_by)}), coalesce(_blocks, 1)) AS {own_block}",
-            f"explode(sequence(0, coalesce(_blocks, 1) - 1)) AS {other_block}",
+    left_groups, right_groups = _large_groups(left, group), _large_groups(right, group)
+    keys = [group]
+    for key, large_groups in {"_left": left_groups, "_right": right_groups}.items():
+        if large_groups is None:
+            continue
+        own_block = f"pmod(hash({', '.join(spread_by)}), coalesce(_blocks, 1))"
+        every_block = "explode(sequence(0, coalesce(_blocks, 1) - 1))"
+        rules = (own_block, every_block) if key == "_left" else (every_block, own_block)
+        left, right = (
+            side.join(large_groups, group, "left").selectExpr(*side.columns, f"{rule} AS {key}")
+            for side, rule in zip((left, right), rules, strict=True)
         )
+        keys.append(key)
+    return _join(left, right, keys)
+
 
-    return _join(placed(left, "_left", "_right"), placed(right, "_right", "_left"), [group, "_left", "_right"])
+def _large_groups(rows: DataFrame, group: str, weight: str = "1") -> DataFrame | None:
+    """The groups that need several blocks, with their number in ``_blocks``; None if there are none."""
+    blocks = F.expr(f"int(least(ceil(sum({weight}) / {_block_rows(rows)}), count(*))) AS _blocks")
+    groups, count = counted(checkpoint, rows.groupBy(group).agg(blocks).where("_blocks > 1"))
+    return broadcast_if_small(groups, count) if count else None
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

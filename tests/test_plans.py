@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 from itertools import accumulate, combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans import lineage
 from tallyloom.plans.joins import BROADCAST_SETTING, fits_broadcast, lookup
-from tallyloom.plans.neighbours import nearest_neighbours
+from tallyloom.plans.neighbours import candidate_pairs, nearest_neighbours
 from tallyloom.plans.overlap import Overlap
-from tallyloom.plans.pairs import BLOCK_ROWS_SETTING, tiled_join
+from tallyloom.plans.pairs import BLOCK_ROWS_SETTING, ordered_pairs, tiled_join
 from tallyloom.plans.propagation import Network
 from tallyloom.plans.ranking import running_totals
 from tests.support import assert_rows, final_plan, rows, settings
@@ -40,6 +42,27 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
         lineage.shared_folder(spark)
 
 
+def test_a_cluster_refuses_a_local_folder_unless_it_is_mounted_everywhere(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="local file system"):
+        lineage.shared_folder(spark)
+    with settings(spark, {lineage.SHARED_MOUNT_SETTING: "true"}):
+        assert lineage.shared_folder(spark)
+
+
+def test_scratch_removes_only_its_own_steps(spark):
+    def is_there(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    foreign = lineage.materialize(spark.range(3))
+    with lineage.Scratch(free_shuffles=True) as scratch:
+        early, late, retained = (scratch.keep(foreign) for _ in range(3))
+        scratch.release(early, foreign)
+        scratch.retain(retained)
+        assert not is_there(early) and is_there(late)
+    assert not is_there(late) and retained.count() == foreign.count() == 3
+
+
 def test_broadcast_allowance_counts_rows_and_payload(spark):
     assert fits_broadcast(spark.range(1), 1000)
     assert not fits_broadcast(spark.range(1), 10**8)
@@ -76,6 +99,13 @@ def test_tiles_share_one_huge_group_between_tasks(spark):
         assert busiest_share(pairs) < 0.25
 
 
+def test_ordered_pairs_need_only_the_upper_tiles(spark):
+    members = lineage.materialize(spark.range(100).selectExpr("7 AS team", "id"))
+    with settings(spark, {BLOCK_ROWS_SETTING: 25}):
+        pairs = rows(ordered_pairs(members, "team", ["id"]).select("a.id", "b.id", "_left", "_right"))
+    assert sorted(pairs) == [(a, b, a // 25, b // 25) for a, b in combinations(range(100), 2)]
+
+
 @pytest.mark.parametrize("min_support", [1, 2, 3, 12])
 def test_frequent_pairs_are_exact_when_groups_are_set_aside(table, min_support):
     draw = random.Random(min_support)
@@ -118,6 +148,13 @@ def test_network_shuffles_only_the_values_and_survives_losing_its_layout(spark):
         assert messages.count() == 1000
 
 
+def test_a_few_senders_are_pushed_into_the_scan_of_many_links(spark, monkeypatch):
+    monkeypatch.setattr("tallyloom.plans.propagation.LINKS_PER_PUSHED_SENDER", 100)
+    with Network.of(spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")) as network:
+        messages = network.send(spark.range(5, 7), 2, sparse=True)
+        assert "PushedFilters: [In(src, [5,6])" in final_plan(messages) and messages.count() == 2
+
+
 @pytest.mark.parametrize("count", [0, 3, 700])
 def test_nearest_neighbours_match_brute_force(table, count):
     vectors = np.random.default_rng(5).integers(0, 12, (count, 3)).astype(float)
@@ -129,3 +166,11 @@ def test_nearest_neighbours_match_brute_force(table, count):
         expected += [(point, other, distance, rank) for rank, (distance, other) in enumerate(nearest, 1)]
     points = table("id bigint, vector array<double>", enumerate(vectors.tolist()))
     assert_rows(nearest_neighbours(points, 4, cell_size=20), expected)
+
+
+def test_a_dense_cluster_of_points_is_shared_between_tasks(spark, table):
+    vectors = np.random.default_rng(6).random((1500, 3))
+    vectors[:1000] = 0.5 + vectors[:1000] / 1e6
+    points = table("id bigint, vector array<double>", enumerate(vectors.tolist())).withColumn("rank", F.lit(1))
+    with lineage.Scratch() as scratch, settings(spark, {BLOCK_ROWS_SETTING: 64}):
+        assert busiest_share(candidate_pairs(points, 3, 5, 100, scratch)) < 0.3
