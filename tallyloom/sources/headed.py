@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructType
 
 from tallyloom.functions.numbers import ANY_NUMBER, WHOLE_NUMBER, parse_as
 from tallyloom.functions.text import has_content
@@ -19,6 +19,9 @@ from tallyloom.sources.tables import SCHEMAS, write_table
 
 REQUIRED_PEOPLE_COLUMNS = ("age", "friends")
 
+_NUMBER_TYPES = (IntegerType(), LongType(), DoubleType())
+_FILES_NAMED = 20
+
 # A comma and the field after it: either wholly quoted, with "" for a quote inside, or anything up to the next comma.
 _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 
@@ -56,6 +59,24 @@ class HeadedFiles:
         ]
         return self._data_lines(accepted).select("file_name", *values)
 
+    def inferred_rows(self, required: Sequence[str]) -> DataFrame:
+        """The ``required`` columns of all files, each in the narrowest type that holds every value in every file.
+
+        The types tried are int, bigint, double and string. Files that lack a column raise a ``ValueError``.
+        """
+        if lacking := self.rejected(required).orderBy("file_name").take(_FILES_NAMED + 1):
+            named = [f"{row.file_name} lacks {', '.join(row.missing_columns)}" for row in lacking[:_FILES_NAMED]]
+            raise ValueError(f"Columns are missing: {'; '.join(named + ['and more'] * (len(lacking) - len(named)))}.")
+        texts = materialize(self.rows(", ".join(f"{name} string" for name in required)).drop("file_name"))
+
+        def holds_all(name: str) -> Column:
+            fits = (F.count(name) == F.count(parse_as(F.trim(name), kind)) for kind in _NUMBER_TYPES)
+            return F.array(*fits).alias(name)
+
+        fitting = texts.agg(*map(holds_all, required)).first().asDict()
+        numbers = {name: _NUMBER_TYPES[fits.index(True)] for name, fits in fitting.items() if any(fits)}
+        return texts.withColumns({name: parse_as(F.trim(name), kind) for name, kind in numbers.items()})
+
     def inferred_schemas(self) -> DataFrame:
         """``file_name, column_no, column_name, inferred_type, null_count`` for every header field.
 

@@ -3,40 +3,68 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.sources import delimited
 from tallyloom.sources.adjacency import parse_adjacency
-from tallyloom.sources.headed import REQUIRED_PEOPLE_COLUMNS
-from tallyloom.sources.lines import inline_lines, read_lines, read_ordered_lines
-from tallyloom.sources.tables import read_or_log
+from tallyloom.sources.headed import REQUIRED_PEOPLE_COLUMNS, HeadedFiles
+from tallyloom.sources.lines import inline_lines, read_lines, read_numbered_lines, read_ordered_lines
+from tallyloom.sources.tables import SCHEMAS, read_or_log
 from tallyloom.sources.titles import split_title_lines
 
 Source = DataFrame | str
 Titles = Source | Mapping[int, str]
 
+# The caller's own name for each standard column that a table calls something else.
+ColumnNames = Mapping[str, str]
 
-def require_columns(table: DataFrame, names: Sequence[str], what: str) -> DataFrame:
-    """Return ``table``, or raise ``ValueError`` naming the columns it lacks. Case is ignored, as Spark ignores it."""
-    present = {column.lower() for column in table.columns}
-    missing = [name for name in names if name.lower() not in present]
+
+def standard_columns(name: str) -> list[str]:
+    """The columns of one of the standard tables."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
+def find_columns(table: DataFrame, needed: Sequence[str], what: str, columns: ColumnNames | None = None) -> ColumnNames:
+    """How ``table`` spells each needed column, or ``ValueError`` naming those it lacks. Case is ignored."""
+    present = {column.lower(): column for column in reversed(table.columns)}
+    sought = {name: (columns or {}).get(name, name) for name in needed}
+    missing = [given for given in sought.values() if given.lower() not in present]
     if missing:
         raise ValueError(f"The {what} input lacks the column(s) {', '.join(missing)}; it has {table.columns}.")
+    return {name: present[given.lower()] for name, given in sought.items()}
+
+
+def under_standard_names(table: DataFrame, found: ColumnNames) -> DataFrame:
+    """Just the columns that ``find_columns`` found, renamed."""
+    return table.select(*(F.col(f"`{given.replace('`', '``')}`").alias(name) for name, given in found.items()))
+
+
+def require_columns(table: DataFrame, names: Sequence[str], what: str) -> DataFrame:
+    """Return ``table``, or raise ``ValueError`` naming the columns it lacks. Case is ignored, as Spark ignores it."""
+    find_columns(table, names, what)
     return table
 
 
-def ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Ratings from a table or from headerless tab-separated files."""
-    return _resolve("ratings", source, lambda path: delimited.read_delimited(spark, path, delimited.RATINGS))
+def ratings(
+    spark: SparkSession, source: Source, columns: ColumnNames | None = None, needed: Sequence[str] | None = None
+) -> DataFrame:
+    """Ratings from a table or from headerless tab-separated files: the ``needed`` columns, by default all."""
+    return _standard_table(spark, "ratings", source, delimited.RATINGS, columns, needed)
 
 
-def weather(spark: SparkSession, source: Source) -> DataFrame:
-    """Station readings from a table or from headerless CSV files."""
-    return _resolve("weather", source, lambda path: delimited.read_delimited(spark, path, delimited.WEATHER))
+def weather(
+    spark: SparkSession, source: Source, columns: ColumnNames | None = None, needed: Sequence[str] | None = None
+) -> DataFrame:
+    """Station readings from a table or from headerless CSV files: the ``needed`` columns, by default all."""
+    return _standard_table(spark, "weather", source, delimited.WEATHER, columns, needed)
 
 
-def purchases(spark: SparkSession, source: Source) -> DataFrame:
-    """Purchases from a table or from headerless CSV files."""
-    return _resolve("purchases", source, lambda path: delimited.read_delimited(spark, path, delimited.PURCHASES))
+def purchases(
+    spark: SparkSession, source: Source, columns: ColumnNames | None = None, needed: Sequence[str] | None = None
+) -> DataFrame:
+    """Purchases from a table or from headerless CSV files: the ``needed`` columns, by default all."""
+    return _standard_table(spark, "purchases", source, delimited.PURCHASES, columns, needed)
 
 
 def ad_delivery(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,11 +106,17 @@ def hero_names(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def people(spark: SparkSession, table: DataFrame | None = None, path: str | None = None) -> DataFrame:
-    """People from a table or, failing that, from CSV files with one common header and inferred types."""
+    """People from a table or, failing that, from CSV files that are each read by their own header, with inferred types.
+
+    A table or a file without an age or a friends column is a ``ValueError`` that names it.
+    """
+
+    def read(files: str) -> DataFrame:
+        return HeadedFiles(read_numbered_lines(spark, files)).inferred_rows(REQUIRED_PEOPLE_COLUMNS)
+
     if table is None and path is None:
         raise ValueError("Give the people either as a table or as the path of CSV files.")
-    source = path if table is None else table
-    rows = _resolve("people", source, lambda files: spark.read.csv(files, header=True, inferSchema=True, escape='"'))
+    rows = _resolve("people", path if table is None else table, read)
     return require_columns(rows, REQUIRED_PEOPLE_COLUMNS, "people")
 
 
@@ -98,5 +132,18 @@ def text(
     return require_columns(lines, [column], "text")
 
 
+def _standard_table(
+    spark: SparkSession,
+    name: str,
+    source: Source,
+    layout: delimited.Layout,
+    columns: ColumnNames | None,
+    needed: Sequence[str] | None,
+) -> DataFrame:
+    rows = _resolve(name, source, lambda path: delimited.read_delimited(spark, path, layout))
+    own_names = columns if isinstance(source, DataFrame) else None
+    return under_standard_names(rows, find_columns(rows, needed or standard_columns(name), name, own_names))
+
+
 def _resolve(what: str, source: Source, read: Callable[[str], DataFrame]) -> DataFrame:
     return source if isinstance(source, DataFrame) else read_or_log(what, source, read)

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tallyloom import jobs
 from tallyloom.operators.movies import title_lookup
+from tallyloom.operators.profiles import column_profile
 from tallyloom.sources import delimited, inputs
 from tallyloom.sources.headed import HeadedFiles, load_people
 from tallyloom.sources.lines import read_numbered_lines
@@ -139,6 +140,31 @@ def test_people_come_from_the_table_or_else_the_files(spark, table, tmp_path):
         jobs.friends_by_age(spark, table("age int", []))
 
 
+def test_the_friends_job_reads_each_file_by_its_own_header(spark, tmp_path):
+    write(tmp_path / "a.csv", "person_id,name,age,friends", "1,Al,30,200", "2,Bo,30,400")
+    write(tmp_path / "b.csv", "person_id,name,friends,age", "3,Cy,600,30")
+    result = jobs.friends_by_age(spark, path=str(tmp_path))
+    assert rows(result) == [(30, 400.0)] and result.dtypes[0] == ("age", "int")
+    write(tmp_path / "c.csv", "person_id,name,age,zip", "4,Di,30,90000")
+    with pytest.raises(ValueError, match=r"missing: \S*c.csv lacks friends"):
+        jobs.friends_by_age(spark, path=str(tmp_path))
+
+
+def test_jobs_take_tables_under_the_callers_column_names(spark, table):
+    ratings = table("`film.ID` int, stars int", [(1, 5), (1, 4)])
+    with pytest.raises(ValueError, match="ratings input lacks the column.* movie_id"):
+        jobs.popular_movies(spark, ratings, {1: "One"})
+    assert rows(jobs.popular_movies(spark, ratings, {1: "One"}, columns={"movie_id": "FILM.id"})) == [(1, 2, "One")]
+
+
+def test_a_profile_counts_odd_values_once_and_an_empty_table_as_zeros(table):
+    readings = [("S", 1, kind, value) for kind, value in [("", 0.0), ("a", -0.0), ("A", float("nan")), (None, None)]]
+    names = {"station_id": "id", "obs_date": "b", "measure_type": "c", "temperature": "d"}
+    profile = column_profile(table("weather", readings * 2).toDF("ID", *"bcd"), "weather", names)
+    assert [row[2:] for row in rows(profile)] == [("ID", 8, 0, 1), ("b", 8, 0, 1), ("c", 8, 2, 3), ("d", 8, 2, 2)]
+    assert {row[3:] for row in rows(column_profile(table("purchases", []), "purchases"))} == {(0, 0, 0)}
+
+
 def test_an_unreadable_input_is_logged_and_raised(spark, tmp_path, caplog):
     with pytest.raises(AnalysisException):
         inputs.ratings(spark, str(tmp_path / "absent"))
