@@ -102,6 +102,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     command("popular-movies", "rank movies by their number of ratings", "ratings", "movies")
     job = command("similar-movies", "find the ten movies most similar to one", "ratings", "movies")
     job.add_argument("movie_id", type=int, nargs="?", help="default: the most rated movie")
+    job.add_argument("--stored", metavar="PATH", help="answer from what store-similarities wrote, without the ratings")
+    job = command("store-similarities", "publish the similarities of all movies for later lookups", "ratings")
+    job.add_argument("table", help="where to write; must not exist yet")
     command("ad-report", "produce the four advertising reports", "ad_delivery")
     command("most-connected-hero", "find the hero with most co-appearances", "graph", "hero_names")
     command("least-connected-heroes", "list the heroes with fewest co-appearances", "graph", "hero_names")
@@ -151,9 +154,8 @@ def run_job(spark: SparkSession, config: JobConfig, options: argparse.Namespace)
     paths = config.data_paths
     runners: dict[str, Callable[[], DataFrame | Results]] = {
         "popular-movies": lambda: jobs.popular_movies(spark, paths["ratings"], paths["movies"], config.encoding),
-        "similar-movies": lambda: jobs.similar_movies(
-            spark, paths["ratings"], paths["movies"], options.movie_id, config.encoding
-        ),
+        "similar-movies": lambda: _similar_movies(spark, config, options),
+        "store-similarities": lambda: jobs.store_similarities(spark, paths["ratings"], options.table),
         "ad-report": lambda: vars(jobs.ad_report(spark, paths["ad_delivery"])),
         "most-connected-hero": lambda: jobs.most_connected_hero(spark, paths["graph"], paths["hero_names"]),
         "least-connected-heroes": lambda: jobs.least_connected_heroes(spark, paths["graph"], paths["hero_names"]),
@@ -174,6 +176,15 @@ def run_job(spark: SparkSession, config: JobConfig, options: argparse.Namespace)
     return {options.job: outcome} if isinstance(outcome, DataFrame) else outcome
 
 
+def _similar_movies(spark: SparkSession, config: JobConfig, options: argparse.Namespace) -> DataFrame:
+    paths = config.data_paths
+    if options.stored is None:
+        return jobs.similar_movies(spark, paths["ratings"], paths["movies"], options.movie_id, config.encoding)
+    if options.movie_id is None:
+        raise ValueError("Name a movie to look up in the stored table.")
+    return jobs.look_up_similar_movies(spark, options.stored, paths["movies"], [options.movie_id], config.encoding)
+
+
 def _load(spark: SparkSession, config: JobConfig, options: argparse.Namespace) -> Results:
     if options.kind == "people":
         return vars(load_people(spark, options.files, options.table))

@@ -1,15 +1,20 @@
-"""The everyday jobs from start to finish. Each input may be a DataFrame or the path of its raw files."""
+"""The everyday jobs from start to finish. Each input may be a DataFrame or the path of its raw files.
+
+Where a job takes ``columns``, that maps standard column names to those of the caller's own table.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import ads, movies, people, purchases, similarity, weather, words
 from tallyloom.operators.graph import links, traversal
 from tallyloom.operators.hashtags import offer_to_sql
+from tallyloom.plans.lineage import materialize
 from tallyloom.sources import inputs
 from tallyloom.sources.delimited import TITLES
-from tallyloom.sources.inputs import Source, Titles
+from tallyloom.sources.inputs import ColumnNames, Source, Titles
 
 logger = logging.getLogger(__name__)
 
@@ -17,6 +22,8 @@ logger = logging.getLogger(__name__)
 SOURCE_HERO = 5306
 TARGET_HERO = 14
 
+_CO_RATING_COLUMNS = ("user_id", "movie_id", "rating")
+
 
 def ad_report(spark: SparkSession, delivery: Source) -> ads.AdReports:
     """Log the schema of the Parquet delivery data and produce the four advertising reports."""
@@ -25,18 +32,49 @@ def ad_report(spark: SparkSession, delivery: Source) -> ads.AdReports:
     return ads.ad_reports(inputs.require_columns(rows, ads.PLACEMENT + ads.MEASURES, "ad delivery"))
 
 
-def popular_movies(spark: SparkSession, ratings: Source, titles: Titles, encoding: str = TITLES.encoding) -> DataFrame:
+def popular_movies(
+    spark: SparkSession,
+    ratings: Source,
+    titles: Titles,
+    encoding: str = TITLES.encoding,
+    columns: ColumnNames | None = None,
+) -> DataFrame:
     """Rank the movies by their number of ratings. In title files, quotes are plain text and an id's last line wins."""
-    return movies.popular_movies(inputs.ratings(spark, ratings), inputs.titles(spark, titles, encoding, quoted=False))
+    rows = inputs.ratings(spark, ratings, columns, ["movie_id"])
+    return movies.popular_movies(rows, inputs.titles(spark, titles, encoding, quoted=False))
 
 
 def similar_movies(
-    spark: SparkSession, ratings: Source, titles: Titles, movie_id: int | None = None, encoding: str = TITLES.encoding
+    spark: SparkSession,
+    ratings: Source,
+    titles: Titles,
+    movie_id: int | None = None,
+    encoding: str = TITLES.encoding,
+    columns: ColumnNames | None = None,
 ) -> DataFrame:
     """The ten movies most similar to ``movie_id``, or to the most rated movie if none is given."""
-    rows = inputs.ratings(spark, ratings)
-    chosen = similarity.most_rated_movie(rows) if movie_id is None else movie_id
-    return similarity.similar_movies(rows, inputs.titles(spark, titles, encoding), chosen)
+    rows = inputs.ratings(spark, ratings, columns, _CO_RATING_COLUMNS)
+    if not isinstance(ratings, DataFrame):
+        # The ratings are scanned up to three times, but raw files are parsed only once.
+        rows = materialize(rows)
+    if movie_id is None:
+        movie_id = next(iter(similarity.most_rated_movies(rows, 1)), None)
+    return similarity.similar_movies(rows, inputs.titles(spark, titles, encoding), movie_id)
+
+
+def store_similarities(
+    spark: SparkSession, ratings: Source, path: str, columns: ColumnNames | None = None
+) -> DataFrame:
+    """Score all pairs of movies and publish them at ``path`` for ``look_up_similar_movies``."""
+    return similarity.store_similarities(inputs.ratings(spark, ratings, columns, _CO_RATING_COLUMNS), path)
+
+
+def look_up_similar_movies(
+    spark: SparkSession, path: str, titles: Titles, movie_ids: Sequence[int], encoding: str = TITLES.encoding
+) -> DataFrame:
+    """The ten movies most similar to each of ``movie_ids``, from the table published at ``path``."""
+    stored = similarity.read_similarities(spark, path)
+    return similarity.look_up_similar(stored, inputs.titles(spark, titles, encoding), movie_ids)
 
 
 def most_connected_hero(spark: SparkSession, graph: Source, names: Source) -> DataFrame:
@@ -65,14 +103,15 @@ def friends_by_age(spark: SparkSession, table: DataFrame | None = None, path: st
     return people.mean_friends_by_age(inputs.people(spark, table, path))
 
 
-def min_temperature(spark: SparkSession, readings: Source) -> DataFrame:
+def min_temperature(spark: SparkSession, readings: Source, columns: ColumnNames | None = None) -> DataFrame:
     """Each station's lowest minimum temperature, raw and in Fahrenheit."""
-    return weather.min_temperatures(inputs.weather(spark, readings))
+    needed = ["station_id", "measure_type", "temperature"]
+    return weather.min_temperatures(inputs.weather(spark, readings, columns, needed))
 
 
-def total_spent(spark: SparkSession, orders: Source) -> DataFrame:
+def total_spent(spark: SparkSession, orders: Source, columns: ColumnNames | None = None) -> DataFrame:
     """What every customer has spent, lowest first."""
-    return purchases.total_spent(inputs.purchases(spark, orders))
+    return purchases.total_spent(inputs.purchases(spark, orders, columns, ["customer_id", "amount_spent"]))
 
 
 def word_count(

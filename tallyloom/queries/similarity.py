@@ -35,7 +35,8 @@ SELECT movie1, movie2, CASE WHEN norm > 0 THEN product / norm ELSE 0 END AS scor
 
 def movie_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full movie-to-movie cosine similarity table, written to the shared folder for later lookups."""
-    return similarity.store_similarities(_ratings(spark, data_dir), scratch_path(spark, "movie-similarities"))
+    stored = jobs.store_similarities(spark, _ratings(spark, data_dir), scratch_path(spark, "movie-similarities"))
+    return stored.where("movie_id < similar_movie_id").toDF("movie1", "movie2", "score", "num_pairs")
 
 
 _RANKED_PARTNERS = f"""
@@ -62,6 +63,61 @@ def similar_movies(spark: SparkSession, data_dir: str, movie_id: int | None = No
     return jobs.similar_movies(spark, _ratings(spark, data_dir), read_table(spark, data_dir, "movies"), movie_id)
 
 
+STORED_SIMILARITY_LOOKUP_SQL = f"""
+WITH {_RANKED_PARTNERS}
+SELECT movie1 AS query_movie_id, own.title AS query_title, rank, movie2 AS movie_id, other.title, score,
+       num_pairs AS strength
+FROM partners
+LEFT JOIN {_FIRST_TITLES} own ON own.movie_id = movie1
+LEFT JOIN {_FIRST_TITLES} other ON other.movie_id = movie2
+WHERE movie1 IN (
+    SELECT movie_id FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id ORDER BY count(*) DESC, movie_id LIMIT 10
+)
+"""
+
+
+def stored_similarity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the similarity table, then answer requests for the ten most rated movies from it alone."""
+    ratings, path = _ratings(spark, data_dir), scratch_path(spark, "movie-similarities")
+    jobs.store_similarities(spark, ratings, path)
+    requested = similarity.most_rated_movies(ratings, 10)
+    return jobs.look_up_similar_movies(spark, path, read_table(spark, data_dir, "movies"), requested)
+
+
+SIMILARITY_THRESHOLD_BACKTEST_SQL = f"""
+WITH usable AS (FROM ratings WHERE COLUMNS(*) IS NOT NULL AND rating BETWEEN 1 AND 5),
+training AS MATERIALIZED (FROM usable WHERE rated_at < {FOURTH_QUARTER}),
+later_likes AS (
+    SELECT DISTINCT user_id, movie_id, 1 AS hit FROM usable WHERE rated_at >= {FOURTH_QUARTER} AND rating > 3
+),
+grid AS (FROM (VALUES (0.95), (0.97), (0.99)) scores(min_score), (VALUES (10), (50), (100)) strengths(min_strength)),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS partner, count(*) AS strength,
+           round(sum(a.rating * b.rating) / (sqrt(sum(a.rating ** 2)) * sqrt(sum(b.rating ** 2))), 12) AS score
+    FROM training a JOIN training b ON a.user_id = b.user_id AND a.movie_id != b.movie_id GROUP BY ALL
+),
+lists AS MATERIALIZED (
+    FROM grid JOIN pairs ON score > min_score AND strength > min_strength
+    QUALIFY row_number() OVER (PARTITION BY min_score, min_strength, movie_id ORDER BY score DESC, partner) <= 10
+),
+offers AS (
+    SELECT min_score, min_strength, count(*) AS offers, count(hit) AS hits FROM (
+        SELECT DISTINCT min_score, min_strength, user_id, partner AS movie_id
+        FROM training JOIN lists USING (movie_id) WHERE rating > 3
+    ) ANTI JOIN training USING (user_id, movie_id) LEFT JOIN later_likes USING (user_id, movie_id) GROUP BY ALL
+),
+coverage AS (SELECT min_score, min_strength, count(DISTINCT movie_id) AS movies FROM lists GROUP BY ALL)
+SELECT min_score, min_strength, coalesce(movies, 0) AS covered_movies, coalesce(offers, 0) AS offer_count,
+       coalesce(hits, 0) AS hit_count, hits / offers AS hit_rate
+FROM grid LEFT JOIN coverage USING (min_score, min_strength) LEFT JOIN offers USING (min_score, min_strength)
+"""
+
+
+def similarity_threshold_backtest(spark: SparkSession, data_dir: str, cutoff: int = FOURTH_QUARTER) -> DataFrame:
+    """For nine settings of the thresholds, the movies served and the offers that users liked from ``cutoff`` on."""
+    return similarity.threshold_backtest(*rating_model.split_by_time(_ratings(spark, data_dir), cutoff))
+
+
 SIMILAR_MOVIES_FOR_ALL_SQL = f"""
 WITH {_RANKED_PARTNERS}
 SELECT movie1 AS movie_id, rank, movie2 AS similar_movie_id, title AS similar_title, score, num_pairs

@@ -6,13 +6,14 @@ import statistics
 from collections import defaultdict
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators import similarity
 from tallyloom.operators.incremental import StoredSimilarities
 from tallyloom.operators.similarity import Thresholds
 from tallyloom.sources.tables import read_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +87,8 @@ def test_one_movie_search_agrees_with_the_stored_table(table, sample, tmp_path):
     ratings, catalogue = table("ratings", sample), table("movies", [(2, 5, "Later"), (1, 5, "First"), (3, 6, "Six")])
     stored = similarity.store_similarities(ratings, str(tmp_path / "similarities"))
     direct = similarity.similar_movies(ratings, catalogue, 5, Thresholds(0.3, 2), limit=12)
-    assert_rows(direct, rows(similarity.look_up_similar(stored, catalogue, 5, Thresholds(0.3, 2), 12)), ordered=True)
+    looked_up = similarity.look_up_similar(stored, catalogue, [5], Thresholds(0.3, 2), 12)
+    assert_rows(direct, rows(looked_up.drop("rank")), ordered=True)
     similar = [(a, b, score) for a, b, score, count in cosines(sample) if 5 in (a, b) and count > 2 and score > 0.3]
     best = sorted((("First", score, a + b - 5) for a, b, score in similar), key=lambda row: (-row[1], row[2]))
     assert_rows(direct.select("query_title", "score", "movie_id"), best[:12], ordered=True)
@@ -126,3 +128,56 @@ def test_approximate_pairs_find_the_well_supported_ones(spark, table, data_dir):
     strong = {pair for pair, (score, count) in exact.items() if score > 0.98 and count > 100}
     assert strong and strong <= found.keys()
     assert all(abs(score - exact[pair][0]) < 0.01 and exact[pair][1] > 50 for pair, score in found.items())
+
+
+@pytest.mark.parametrize("movies_rated", [500, 520])
+def test_approximate_pairs_count_prolific_users_who_disagree(table, movies_rated):
+    given = [(user, movie, 4, 0) for user in range(100) for movie in (1, 2)]
+    given += [(user, movie, 4, 0) for user in range(200, 301) for movie in (-2, -1)]
+    given += [(user, movie, stars, 0) for user in range(100, 125) for movie, stars in [(1, 5), (2, 1)]]
+    given += [(user, movie, 3, 0) for user in range(100, 125) for movie in range(3, movies_rated + 1)]
+    given += [(1000 * movie + user, movie, 3, 0) for movie in range(3, movies_rated + 1) for user in range(80)]
+    assert_rows(similarity.approx_similar_pairs(table("ratings", given)), [(-2, -1, 1.0)])
+
+
+def test_the_sample_forms_few_of_the_co_ratings(spark, data_dir):
+    def pairs_among(cells):
+        return cells.groupBy("user_id").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+
+    cells = similarity.rating_cells(read_table(spark, data_dir, "ratings"))
+    assert pairs_among(similarity.sampled_cells(cells)) < 0.1 * pairs_among(cells)
+
+
+def test_a_lookup_can_skip_most_of_the_stored_table(spark, table, sample, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        similarity.store_similarities(table("ratings", sample), str(tmp_path / "stored"))
+    ranges = [pq.read_metadata(file).row_group(0).column(0).statistics for file in tmp_path.glob("stored/*.parquet")]
+    assert len(ranges) == 8
+    assert all(sum(ids.min <= movie <= ids.max for ids in ranges) <= 2 for movie in range(30))
+
+
+def test_lists_and_families_on_a_worked_example(table, tmp_path):
+    stars = {1: (3, 4), 2: (3, 4), 3: (4, 3)}
+    given = [(user, movie, own[user], 0) for movie, own in stars.items() for user in (0, 1)]
+    given += [(user, movie, 2, 0) for user in (2, 3) for movie in (7, 8)] + [(4, 8, 5, 0), (4, 9, 5, 0)]
+    ratings, thresholds = table("ratings", given), Thresholds(0.9, 1)
+    lists = similarity.publish_similar_lists(ratings, table("movies", [(1, 1, "One")]), str(tmp_path / "l"), thresholds)
+    assert_rows(
+        lists.where("num_pairs = 2").drop("num_pairs"),
+        [(1, 1, 2, None, 1.0), (1, 2, 3, None, 0.96), (2, 1, 1, "One", 1.0), (2, 2, 3, None, 0.96)]
+        + [(3, 1, 1, "One", 0.96), (3, 2, 2, None, 0.96), (7, 1, 8, None, 1.0), (8, 1, 7, None, 1.0)],
+    )
+    assert_rows(similarity.movie_families(ratings, thresholds), [(1, 1, 3), (2, 1, 3), (3, 1, 3), (7, 7, 2), (8, 7, 2)])
+
+
+def test_similar_users_on_a_worked_example(table):
+    given = [(1, 1, 2), (1, 1, 4), (1, 2, 4), (1, 3, 5), (2, 1, 4), (2, 2, 3), (2, 3, 10), (3, 1, 3), (3, 2, None)]
+    assert_rows(similarity.similar_users(table("ratings", [(*row, 0) for row in given]), 2), [(1, 2, 2, 0.96)])
+
+
+def test_the_backtest_counts_each_offer_once_and_always_has_a_row_per_setting(table):
+    training = [(user, movie, 4, 0) for user in (1, 2) for movie in (10, 11, 12)]
+    training += [(3, 10, 5, 0), (3, 11, 5, 0), (4, 10, 4, 0), (5, 10, 3, 0)]
+    held_out = [(3, 12, 5, 9), (3, 12, 4, 9), (4, 11, 2, 9), (5, 11, 5, 9)]
+    report = similarity.threshold_backtest(table("ratings", training), table("ratings", held_out), [0.9], [1, 2, 3])
+    assert_rows(report.drop("min_score"), [(1, 3, 3, 1, 1 / 3), (2, 2, 1, 0, 0.0), (3, 0, 0, 0, None)])
