@@ -1,38 +1,50 @@
 """Teams of heroes, found by raising modularity in the manner of Louvain (Blondel et al., 2008)."""
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph.links import undirected_graph
 from tallyloom.plans.joins import lookup
-from tallyloom.plans.lineage import materialize, measured
+from tallyloom.plans.lineage import Scratch, counted, measured
 from tallyloom.plans.propagation import Network
 
-# In each sweep one vertex in this many stays put. If all moved at once, neighbours would keep swapping places.
-RESTING_ONE_IN = 4
+# In each sweep only this share of the vertices may move. If all did at once, neighbours would keep swapping places.
+MOVING_SHARE = 0.75
+
+# Moves made at once can still undo each other. So each sweep without a gain halves that share, up to this many times.
+FRUITLESS_SWEEPS = 3
+
 
+class _Division(NamedTuple):
+    vertices: DataFrame
+    modularity: float
 
-def communities(adjacency: DataFrame, levels: int = 2, sweeps: int = 5) -> DataFrame:
+
+def communities(adjacency: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``hero_id, community_id`` for every hero, a community being named after its lowest id.
 
-    On each level, vertices move for ``sweeps`` sweeps to the neighbouring community that gains most modularity. The
-    communities then become the vertices of the next level. Heroes only ever join along links, and all choices are
-    made by hashes and ids, so the same input always gives the same division.
+    On each level, vertices move to the neighbouring community that gains most modularity, sweep after sweep, until
+    that gains less than ``tolerance``. The communities then become the vertices of the next level. It ends when all the
+    merges still open to a level would together gain less than ``tolerance``. Heroes only ever join along links, and all
+    choices are made by hashes and ids, so the same input always gives the same division.
     """
-    if levels < 1:
-        raise ValueError(f"levels must be at least 1, but is {levels}.")
-    links = undirected_graph(adjacency).selectExpr("src", "dst", "bigint(src != dst) AS weight")
-    members = None
-    for _ in range(levels):
-        with Network.of(_with_receiver_degree(materialize(links))) as network:
-            moves = _settle(network, sweeps)
-        members = moves if members is None else _followed(members, moves)
-        links = (
-            network.links.join(moves.toDF("src", "src_community"), "src")
-            .join(moves.toDF("dst", "dst_community"), "dst")
-            .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, but is {tolerance}.")
+    with Scratch() as scratch:
+        links = scratch.keep(undirected_graph(adjacency).selectExpr("src", "dst", "bigint(src != dst) AS weight"))
+        members = scratch.keep(links.where("src = dst").selectExpr("src AS id", "src AS community"))
+        for level in count():
+            with Network(*counted(scratch.keep, _with_receiver_degree(links))) as network:
+                division = _settle(network, level, tolerance, scratch)
+            if division is None:
+                break
+            moves, superseded = division.select("id", "community"), [members, links, network.links, division]
+            members, links = scratch.keep(_followed(members, moves)), scratch.keep(_contracted(links, moves))
+            scratch.release(*superseded)
+        scratch.retain(members)
     names = members.groupBy("community").agg(F.min("id").alias("community_id"))
     return lookup(members, names, "community").selectExpr("id AS hero_id", "community_id")
 
@@ -42,30 +54,68 @@ def _with_receiver_degree(links: DataFrame) -> DataFrame:
     return lookup(links, links.groupBy("dst").agg(F.sum("weight").alias("degree")), "dst")
 
 
-def _settle(network: Network, sweeps: int) -> DataFrame:
-    """``id, community`` after the sweeps of one level."""
+def _settle(network: Network, level: int, tolerance: float, scratch: Scratch) -> DataFrame | None:
+    """The best ``id, community`` that the sweeps of one level reach; None if no division beats the vertices alone."""
     alone = network.links.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
-    vertices, graph = measured(materialize, alone, size="count(*)", link_ends="greatest(sum(degree), 1)")
-    for sweep in range(sweeps):
+    alone, graph = measured(scratch.keep, alone, size="count(*)", link_ends="greatest(sum(degree), 1)")
+    ends, vertices, best, fruitless = graph["link_ends"], alone, _Division(alone, -1.0), 0
+    for sweep in count():
         volumes = vertices.groupBy("community").agg(F.sum("degree").alias("volume"))
-        messages = network.send(lookup(vertices.drop("degree"), volumes, "community"), graph["size"])
-        vertices = materialize(_moved(messages, graph["link_ends"], sweep))
-    return vertices.select("id", "community")
+        messages = network.send(lookup(vertices.select("id", "community"), volumes, "community"), graph["size"])
+        may_move = f"pmod(xxhash64({level}, {sweep}, id), 1024) < {1024 * MOVING_SHARE / 2**fruitless}"
+        # A sweep also scores the division that it starts from, in decimals, whose sums do not depend on their order.
+        moved, scores = measured(
+            scratch.keep,
+            _moved(messages, ends, may_move),
+            held="sum(held::decimal(30,9))",
+            on_offer="sum(on_offer::decimal(30,9))",
+        )
+        modularity, on_offer = (float(scores[name] or 0) / ends for name in ("held", "on_offer"))
+        fruitless = 0 if modularity >= best.modularity + tolerance else fruitless + 1
+        worse, best = sorted([_Division(vertices, modularity), best], key=lambda division: division.modularity)
+        if worse.vertices is not best.vertices:
+            scratch.release(worse.vertices)
+        if on_offer < tolerance or fruitless == FRUITLESS_SWEEPS:
+            scratch.release(moved)
+            return None if best.vertices is alone else best.vertices
+        vertices = moved
 
 
-def _moved(messages: DataFrame, link_ends: int, sweep: int) -> DataFrame:
+def _moved(messages: DataFrame, link_ends: int, may_move: str) -> DataFrame:
+    """Each vertex's next community, its part of the present modularity, and what its best move would add to that."""
     # A vertex's own loop puts its present community among the options, even if no neighbour is in it.
     options = messages.groupBy("id", "degree", "community", "volume").agg(
-        F.expr("sum(if(sender = id, 0, weight)) AS ties"), F.expr("any(sender = id) AS is_present")
+        F.expr("sum(if(sender = id, 0, weight)) AS ties"),
+        F.expr("sum(weight) AS inside"),
+        F.expr("any(sender = id) AS is_present"),
     )
-    gain = f"ties - degree / {link_ends} * (volume - if(is_present, degree, 0))"
     return (
-        options.where(f"is_present OR pmod(xxhash64({sweep}, id), {RESTING_ONE_IN}) != 0")
+        options.withColumn("gain", F.expr(f"ties - degree / {link_ends} * (volume - if(is_present, degree, 0))"))
         .groupBy("id", "degree")
-        .agg(F.expr(f"max_by(community, struct({gain}, -community)) AS community"))
+        .agg(
+            F.expr("max_by(community, struct(gain, -community)) AS wanted"),
+            F.expr("max(if(is_present, community, NULL)) AS present"),
+            F.expr(f"max(if(is_present, inside - degree / {link_ends} * volume, NULL)) AS held"),
+            F.expr("2 * (max(gain) - max(if(is_present, gain, NULL))) AS on_offer"),
+        )
+        .selectExpr(
+            "id",
+            "degree",
+            f"if({may_move}, wanted, present) AS community",
+            "held",
+            "on_offer",
+        )
     )
 
 
 def _followed(members: DataFrame, moves: DataFrame) -> DataFrame:
-    merged = members.join(moves.toDF("community", "merged"), "community")
-    return materialize(merged.selectExpr("id", "merged AS community"))
+    return members.join(moves.toDF("community", "merged"), "community").selectExpr("id", "merged AS community")
+
+
+def _contracted(links: DataFrame, moves: DataFrame) -> DataFrame:
+    return (
+        links.join(moves.toDF("src", "src_community"), "src")
+        .join(moves.toDF("dst", "dst_community"), "dst")
+        .groupBy(F.expr("src_community AS src"), F.expr("dst_community AS dst"))
+        .agg(F.sum("weight").alias("weight"))
+    )

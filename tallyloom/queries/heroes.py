@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom import jobs
 from tallyloom.jobs import SOURCE_HERO, TARGET_HERO
 from tallyloom.operators.graph import betweenness, centrality, cohesion, communities, components, links, traversal
+from tallyloom.operators.graph.suggestions import link_suggestions
 from tallyloom.operators.graph.traversal import MAX_HOPS
 from tallyloom.plans.lineage import scratch_path
 from tallyloom.queries.sql_fragments import split_lines, whole_number
@@ -201,6 +202,24 @@ def hero_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohesion.triangles(_adjacency(spark, data_dir))
 
 
+HERO_LINK_SUGGESTIONS_SQL = f"""
+WITH {_GRAPH},
+links AS MATERIALIZED (SELECT DISTINCT src, dst FROM mutual WHERE src != dst)
+SELECT src AS hero_id, row_number() OVER (PARTITION BY src ORDER BY common_neighbours DESC, dst)::INT AS rank,
+       dst AS suggested_hero_id, common_neighbours
+FROM (
+    SELECT a.src, b.dst, count(*) AS common_neighbours
+    FROM links a JOIN links b ON a.dst = b.src AND a.src != b.dst GROUP BY ALL
+) ANTI JOIN links USING (src, dst)
+QUALIFY rank <= 10
+"""
+
+
+def hero_link_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hero, the ten it has not appeared with but shares the most neighbours with."""
+    return link_suggestions(_adjacency(spark, data_dir))
+
+
 HERO_COMPONENTS_SQL = f"""
 WITH RECURSIVE {_GRAPH},
 labels (hero_id, component_id) USING KEY (hero_id) AS (

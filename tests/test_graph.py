@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from tallyloom.operators.graph import betweenness, centrality, cohesion, communities, components, links, traversal
+from tallyloom.operators.graph.suggestions import link_suggestions
 from tallyloom.sources import inputs
 from tallyloom.sources.adjacency import parse_adjacency
+from tallyloom.sources.tables import read_table
 from tests.support import assert_rows, rows
 
 # Hero 1 leads two lines, 7 and 8 are alone, and 9 leads none. The damaged lines are made up for the test.
@@ -216,6 +218,44 @@ def test_betweenness_is_exact_when_it_searches_from_and_to_every_hero(graph, lis
     assert (hero, estimate) == (0, pytest.approx(expected[0], rel=0.25))
 
 
+def exact_betweenness(listed):
+    """Brandes's algorithm."""
+    totals = dict.fromkeys(listed, 0.0)
+    for source in listed:
+        found, owed = search(listed, source), {}
+        for via, (hops, routes) in reversed(found.items()):
+            onward = (other for other in set(listed[via]) if found[other][0] == hops + 1)
+            owed[via] = sum(routes / found[other][1] * (1 + owed[other]) for other in onward)
+            totals[via] += owed[via] * (via != source)
+    return totals
+
+
+def test_betweenness_follows_a_long_chain_to_its_end(table, monkeypatch):
+    monkeypatch.setattr(traversal, "MARKS_WORTH_PRUNING", 0)
+    chain = as_adjacency(table, {hero: [hero + 1] for hero in range(12)})
+    assert_rows(betweenness.approx_betweenness(chain), [(hero, float(hero * (12 - hero))) for hero in range(13)])
+
+
+def test_betweenness_finds_the_leading_heroes_of_the_sample(spark, data_dir):
+    adjacency, listed = parse_adjacency(read_table(spark, data_dir, "graph_lines")), defaultdict(list)
+    for hero, other in rows(links.directed_graph(adjacency)):
+        listed[hero].append(other)
+    exact, estimates = Counter(exact_betweenness(listed)), dict(rows(betweenness.approx_betweenness(adjacency)))
+    leaders = dict(exact.most_common(100))
+    assert min(estimates.values()) == 0 and next(iter(estimates)) == next(iter(leaders))
+    assert len(leaders.keys() & list(estimates)[:100]) >= 88
+    assert np.median([abs(estimates[hero] / value - 1) for hero, value in leaders.items()]) < 0.15
+
+
+def test_link_suggestions_match_brute_force(graph, listed, any_scale):
+    mutual, expected = undirected(listed), []
+    for hero, own in mutual.items():
+        strangers = [(len(own & mutual[other]), other) for other in sorted(mutual.keys() - own - {hero})]
+        best = sorted((pair for pair in strangers if pair[0]), key=lambda pair: -pair[0])[:4]
+        expected += [(hero, rank, other, common) for rank, (common, other) in enumerate(best, 1)]
+    assert_rows(link_suggestions(graph, limit=4), expected)
+
+
 def test_separation_profile_is_close(graph, listed, any_scale):
     profile = rows(centrality.approx_separation_profile(graph, max_hops=5))
     exact = [sum(len(search(listed, hero, hops)) for hero in listed) for hops in range(1, 6)]
@@ -239,3 +279,11 @@ def test_communities_are_modular_connected_and_repeatable(graph, listed, any_sca
         modularity -= (sum(len(mutual[hero]) for hero in members) / ends) ** 2
     assert modularity > 0.55
     assert dict(rows(communities.communities(graph.repartition(3)))) == found
+
+
+def test_communities_keep_merging_on_further_levels_until_nothing_is_gained(table):
+    # The best division of this ring has 20 arcs, and a level does little more than double an arc's length.
+    ring = as_adjacency(table, {hero: [(hero + 1) % 400] for hero in range(400)})
+    found = dict(rows(communities.communities(ring)))
+    inside = sum(found[hero] == found[(hero + 1) % 400] for hero in found)
+    assert inside / 400 - sum((size / 400) ** 2 for size in Counter(found.values()).values()) > 0.89
