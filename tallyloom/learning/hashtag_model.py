@@ -4,7 +4,7 @@ import datetime
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import HASHTAG, UNICODE_WORD, fold_case, matches, without_hashtags
@@ -15,28 +15,28 @@ from tallyloom.plans.ranking import top_per_group
 # Every word is treated as if it had also been in this many passages that say nothing, which tempers rare words.
 PRIOR_PASSAGES = 20
 
-# A hashtag goes with the words around it, so a long post is learned from in passages of this many tokens. That also
-# keeps the work linear in the length of the text.
+# A hashtag goes with the words around it, so a long post is learned from in passages of this many tokens, each with the
+# nearest hashtags. That also keeps the work linear in the length of the text.
 PASSAGE_TOKENS = 100
 
 
 @dataclass(frozen=True)
 class HashtagModel:
-    """A hashtag's score for a post is its share of all passages, plus how much each of the post's words raises it.
+    """A hashtag's score for a post is the highest chance that any one of the post's words gives it.
 
     Attributes:
-        shares: ``hashtag, share``.
-        cues: ``word, hashtag, share, gain``, the hashtags that each word speaks for most.
+        shares: ``hashtag, share``, its share of all passages, which is its score when no word speaks for it.
+        cues: ``word, hashtag, chance``, for every word and hashtag that were ever seen together.
     """
 
     shares: DataFrame
     cues: DataFrame
 
     @classmethod
-    def fit(cls, posts: DataFrame, cues_per_word: int = 10) -> Self:
-        """Learn from the posts that have hashtags, each ``post_id`` once."""
+    def fit(cls, posts: DataFrame) -> Self:
+        """Learn from the whole text of the posts that have hashtags, each ``post_id`` once."""
         tagged = posts.where("contains(text, '#')").select("post_id", "text").distinct()
-        examples, example_count = counted(materialize, _passages(tagged).where("size(hashtags) > 0"))
+        examples, example_count = counted(materialize, _passages(tagged).where("hashtags IS NOT NULL"))
         shares = materialize(
             examples.selectExpr("explode(hashtags) AS hashtag")
             .groupBy("hashtag")
@@ -47,29 +47,27 @@ class HashtagModel:
             occurrences.selectExpr("word", "explode(hashtags) AS hashtag")
             .groupBy("word", "hashtag")
             .agg(F.count("*").alias("together"))
-            .where("together > 1")
         )
-        gains = (
-            lookup(together, occurrences.groupBy("word").agg(F.count("*").alias("passages")), "word")
-            .join(shares, "hashtag")
-            .withColumn("gain", F.expr(f"(together - passages * share) / (passages + {PRIOR_PASSAGES})"))
-            .where("gain > 0")
-        )
-        cues = top_per_group(gains, ["word"], [F.desc("gain"), "hashtag"], cues_per_word)
-        return cls(shares, materialize(cues.select("word", "hashtag", "share", "gain")))
+        chance = f"(together + {PRIOR_PASSAGES} * share) / (passages + {PRIOR_PASSAGES}) AS chance"
+        cues = lookup(together, occurrences.groupBy("word").agg(F.count("*").alias("passages")), "word")
+        return cls(shares, materialize(cues.join(shares, "hashtag").selectExpr("word", "hashtag", chance)))
 
     def suggest(self, posts: DataFrame, limit: int = 3) -> DataFrame:
-        """``post_id, rank, hashtag`` for every post. Its own hashtags are hidden, and the commonest fill any gap."""
+        """``post_id, rank, hashtag`` for every post. Its own hashtags are hidden, and the commonest fill any gap.
+
+        As a score is a maximum, a post's best hashtags are among the ``limit`` best of its words. The result is
+        therefore exact although an everyday word is not joined to every hashtag that it was ever seen with.
+        """
         posts = materialize(posts.select("post_id", _plain_words().alias("words")).distinct())
         commonest = self.shares.orderBy(F.desc("share"), "hashtag").limit(limit)
-        fallback = commonest.agg(F.expr("collect_list(struct(hashtag, share, 0D AS gain))")).scalar()
+        fallback = commonest.agg(F.expr("collect_list(struct(hashtag, share AS chance))")).scalar()
         scores = (
             posts.selectExpr("post_id", "explode(words) AS word")
-            .join(self.cues, "word")
-            .drop("word")
+            .join(materialize(top_per_group(self.cues, ["word"], [F.desc("chance"), "hashtag"], limit)), "word")
+            .select("post_id", "hashtag", "chance")
             .unionByName(posts.withColumn("fallback", fallback).selectExpr("post_id", "inline(fallback)"))
             .groupBy("post_id", "hashtag")
-            .agg(F.expr("float(max(share) + sum(gain)) AS score"))
+            .agg(F.max("chance").alias("score"))
         )
         ranked = top_per_group(scores, ["post_id"], [F.desc("score"), "hashtag"], limit)
         return ranked.select("post_id", "rank", "hashtag")
@@ -83,13 +81,20 @@ def suggest_for_held_out(posts: DataFrame, cutoff: datetime.date) -> DataFrame:
 
 
 def _passages(posts: DataFrame) -> DataFrame:
-    """The different lower-cased ``hashtags`` and ``words`` of every passage of every post."""
-    starts = f"sequence(1, size(tokens) + 1, {PASSAGE_TOKENS})"
+    """The lower-cased ``words`` of every passage, and its ``hashtags``: its own, or the next, or else the last."""
+    starts = f"sequence(1, greatest(size(tokens), 1), {PASSAGE_TOKENS})"
+    cut = f"transform({starts}, start -> slice(tokens, start, {PASSAGE_TOKENS}))"
+    own = fold_case(F.expr("filter(passage, token -> startswith(token, '#'))"))
+    nearest = (
+        F.expr("last(if(size(own) > 0, own, NULL), true)").over(Window.partitionBy("post_id").orderBy(way))
+        for way in (F.desc("place"), F.asc("place"))
+    )
     return (
-        posts.select(matches("text", f"{HASHTAG}|{UNICODE_WORD}").alias("tokens"))
-        .selectExpr(f"explode(transform({starts}, start -> slice(tokens, start, {PASSAGE_TOKENS}))) AS passage")
+        posts.select("post_id", matches("text", f"{HASHTAG}|{UNICODE_WORD}").alias("tokens"))
+        .selectExpr("post_id", f"posexplode({cut}) AS (place, passage)")
+        .withColumn("own", own)
         .select(
-            fold_case(F.expr("filter(passage, token -> startswith(token, '#'))")).alias("hashtags"),
+            F.coalesce(*nearest).alias("hashtags"),
             fold_case(F.expr("filter(passage, token -> NOT startswith(token, '#'))")).alias("words"),
         )
     )

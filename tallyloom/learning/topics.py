@@ -1,26 +1,25 @@
-"""The themes of books, learned from their word counts by latent Dirichlet allocation."""
+"""The themes of books, learned from their word counts by probabilistic latent semantic analysis (Hofmann, 1999).
 
+A word is drawn either from the background, the frequencies of the whole library, or from one of the book's themes. The
+background explains everyday words in any language, so there is no stop list and no limit on the vocabulary. The model
+is one table with a row for each word and each book, and a step of expectation-maximisation is a join and a sum.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.functions.text import UNICODE_WORD
 from tallyloom.operators.words import book_word_counts
-from tallyloom.plans.joins import lookup, shuffle_partitions
-from tallyloom.plans.lineage import counted, materialize, scratch_path
-
-# A book dwells on a word if it uses it at least this often, and so much more than chance would have it that the
-# Poisson log-likelihood ratio exceeds this.
-MIN_USES = 3
-MIN_SURPRISE = 4
+from tallyloom.plans.joins import broadcast_if_small, lookup
+from tallyloom.plans.lineage import Scratch, materialize, measured
+from tallyloom.plans.ranking import top_per_group
 
-# Among many books a few dwell on any everyday word by chance, but they do not hold this share of its uses.
-MIN_DWELT_SHARE = 0.15
+# Added to every word's and book's count in every theme, so that no probability is ever exactly zero.
+SMOOTHING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -28,7 +27,7 @@ class BookTopics:
     """Learned themes.
 
     Attributes:
-        topic_words: ``topic, rank, word, weight``, the words that each theme uses most.
+        topic_words: ``topic, rank, word, weight``, the words that set each theme apart, with their probabilities in it.
         book_mixes: ``book_id, topic, share``, with shares that add up to 1 per book.
     """
 
@@ -42,91 +41,94 @@ class BookTopics:
         return self.book_mixes.join(F.broadcast(words), "topic", "left").select(*self.book_mixes.columns, "top_words")
 
 
+class _Model(NamedTuple):
+    stored: DataFrame
+    words: DataFrame
+    books: DataFrame
+
+
 def book_topics(
     book_lines: DataFrame,
     topics: int = 12,
     words_per_topic: int = 10,
-    max_vocabulary: int = 50_000,
-    iterations: int = 10,
+    background: float = 0.85,
+    iterations: int = 20,
     seed: int = 0,
 ) -> BookTopics:
-    """Learn ``topics`` themes, numbered from 1, from every line of every book.
+    """Learn ``topics`` themes, numbered from 1, from every word of every book.
+
+    A theme is what books have in common, so a word counts for a book in proportion to its uses in other books. The
+    names of one book's characters thus weigh nothing, and a book that shares no word with another gets an even mix.
 
-    Themes are made of the words that at least two books dwell on. That leaves out both everyday words, in any
-    language and without a stop list, and the names of a single book's characters. In a library too small to share
-    themes, one book is enough. A book that has none of these words gets an even mix.
+    Args:
+        background: the share of all text that belongs to no theme.
     """
-    spark = book_lines.sparkSession
-    counts = materialize(book_word_counts(book_lines, UNICODE_WORD))
-    vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary, min_books=2))
-    if size < topics:
-        vocabulary, size = counted(materialize, _theme_words(counts, max_vocabulary, min_books=1))
-    if size:
-        lda = LDA(k=topics, maxIter=iterations, seed=seed)
-        topic_words, mixes = _fit(counts, vocabulary, size, words_per_topic, lda)
-    else:
-        topic_words = spark.createDataFrame([], "topic int, rank int, word string, weight double")
-        mixes = spark.createDataFrame([], "book_id bigint, mix array<double>")
-    book_mixes = (
-        book_lines.select("book_id")
-        .distinct()
-        .join(mixes, "book_id", "left")
-        .selectExpr("book_id", f"posexplode(coalesce(mix, array_repeat(1 / {topics}, {topics}))) AS (place, share)")
-        .selectExpr("book_id", "place + 1 AS topic", "share")
+    if topics < 1 or iterations < 1 or not 0 < background < 1:
+        raise ValueError("topics and iterations must be at least 1, and background must lie between 0 and 1.")
+    themes = [f"theme_{number}" for number in range(topics)]
+    in_order = f"array({', '.join(themes)})"
+    with Scratch() as scratch:
+        evidence, vocabulary = _evidence(scratch.keep(book_word_counts(book_lines, UNICODE_WORD)), scratch)
+        model = _maximised(_random_shares(evidence, themes, seed), themes, scratch)
+        for _ in range(iterations):
+            outdated, model = model, _maximised(_expected_shares(evidence, model, themes, background), themes, scratch)
+            scratch.release(outdated.stored)
+
+        weights = model.words.join(vocabulary, "term").selectExpr("*", f"posexplode({in_order}) AS (place, weight)")
+        distinction = F.expr("float(weight * ln(weight / frequency))").desc()
+        topic_words = top_per_group(weights, ["place"], [distinction, "word"], words_per_topic)
+        book_mixes = (
+            book_lines.select("book_id")
+            .distinct()
+            .join(model.books, "book_id", "left")
+            .selectExpr("book_id", f"posexplode({in_order}) AS (place, share)")
+            .selectExpr("book_id", "place + 1 AS topic", f"coalesce(share, 1 / {topics}) AS share")
+        )
+        topic_words = topic_words.selectExpr("place + 1 AS topic", "rank", "word", "weight")
+        return BookTopics(materialize(topic_words), materialize(book_mixes))
+
+
+def _evidence(counts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """``book_id, term, amount, frequency`` for each word of each book, and ``term, word, frequency`` for each word."""
+    totals = counts.groupBy("word").agg(
+        F.expr("sum(word_count) AS uses"), F.expr("sum(double(word_count) * word_count) AS squares")
     )
-    return BookTopics(topic_words, book_mixes)
-
-
-def _fit(
-    counts: DataFrame, vocabulary: DataFrame, size: int, words_per_topic: int, lda: LDA
-) -> tuple[DataFrame, DataFrame]:
-    """Each theme's top words, and each book's ``mix``. The vocabulary's bounded size bounds a book's vector too."""
-    vocabulary = F.broadcast(vocabulary)
-    documents = _count_vectors(counts.join(vocabulary, "word"), size)
-    # Every iteration draws as many books as there are, so its update can be taken almost in full.
-    model = lda.setParams(subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.2).fit(documents)
-    topic_words = (
-        model.describeTopics(words_per_topic)
-        .selectExpr("topic", "posexplode(arrays_zip(termIndices, termWeights)) AS (place, entry)")
-        .join(vocabulary, F.expr("term = entry.termIndices"))
-        .selectExpr("topic + 1 AS topic", "place + 1 AS rank", "word", "entry.termWeights AS weight")
-    )
-    return topic_words, model.transform(documents).select("book_id", vector_to_array("topicDistribution").alias("mix"))
+    shared = totals.selectExpr("xxhash64(word) AS term", "word", "uses", "uses - squares / uses AS amount")
+    vocabulary, found = measured(scratch.keep, shared.where("amount > 0"), amount="sum(amount)")
+    vocabulary = vocabulary.selectExpr("term", "word", "uses", f"amount / {found['amount'] or 1}D AS frequency")
+    amounts = ["book_id", "term", "word_count * (1 - word_count / uses) AS amount", "frequency"]
+    return scratch.keep(counts.join(vocabulary, "word").selectExpr(*amounts)), vocabulary
 
 
-def _count_vectors(term_counts: DataFrame, size: int) -> DataFrame:
-    """``book_id, features``: each book's counts as a sparse vector.
+def _random_shares(evidence: DataFrame, themes: Sequence[str], seed: int) -> DataFrame:
+    """Each book starts out mostly in one theme."""
+    drawn = f"pmod(xxhash64({seed}, book_id), {len(themes)})"
+    shares = (f"amount * if({drawn} = {place}, 1D, 0.01D) AS {name}" for place, name in enumerate(themes))
+    return evidence.selectExpr("book_id", "term", *shares)
 
-    No SQL function makes one, so they are written in the layout that vectors have in Parquet and read back as such.
-    """
-    spark = term_counts.sparkSession
-    path = scratch_path(spark, "count-vectors")
-    sparse = f"0Y AS type, {size} AS size, terms.term AS indices, terms.word_count::array<double> AS values"
-    (
-        term_counts.repartition(shuffle_partitions(spark), "book_id")
-        .groupBy("book_id")
-        .agg(F.expr("sort_array(collect_list(struct(term, word_count))) AS terms"))
-        .selectExpr("bigint(book_id) AS book_id", f"struct({sparse}) AS features")
-        .write.parquet(path)
+
+def _expected_shares(evidence: DataFrame, model: _Model, themes: Sequence[str], background: float) -> DataFrame:
+    """How much of each word's amount in each book is due to each theme."""
+    odds = background / (1 - background)
+    return (
+        evidence.join(model.words.alias("word"), "term")
+        .join(model.books.alias("book"), "book_id")
+        .selectExpr(*evidence.columns, *(f"word.{name} * book.{name} AS {name}" for name in themes))
+        .selectExpr("*", f"amount / ({odds}D * frequency + {' + '.join(themes)}) AS scale")
+        .selectExpr("book_id", "term", *(f"{name} * scale AS {name}" for name in themes))
     )
-    return spark.read.schema(StructType().add("book_id", "long").add("features", VectorUDT())).parquet(path)
 
 
-def _theme_words(counts: DataFrame, limit: int, min_books: int) -> DataFrame:
-    """``term, word``: the words that books dwell on most, numbered from 0."""
-    lengths = counts.groupBy("book_id").agg(F.sum("word_count").alias("book_length"))
-    uses = counts.groupBy("word").agg(F.sum("word_count").alias("uses"))
-    repeated = counts.where(f"word_count >= {MIN_USES}")
-    return (
-        lookup(lookup(repeated, lengths, "book_id"), uses, "word")
-        .withColumn("expected", F.expr("double(uses) * book_length") / counts.agg(F.sum("word_count")).scalar())
-        .where("word_count > 2 * expected")
-        .where(f"word_count * ln(word_count / expected) - word_count + expected > {MIN_SURPRISE}")
-        .groupBy("word")
-        .agg(F.count("*").alias("books"), F.expr("sum(word_count) / max(uses) AS dwelt_share"))
-        .where(f"books >= {min_books} AND dwelt_share >= {MIN_DWELT_SHARE}")
-        .orderBy(F.desc("books"), "word")
-        .limit(limit)
-        .agg(F.expr("array_sort(collect_list(word)) AS words"))
-        .selectExpr("posexplode(words) AS (term, word)")
+def _maximised(shares: DataFrame, themes: Sequence[str], scratch: Scratch) -> _Model:
+    """Each theme's word probabilities and each book's mix, from one pass that sums the shares both ways."""
+    sums = (
+        shares.selectExpr("stack(2, true, term, false, bigint(book_id)) AS (is_word, key)", *themes)
+        .groupBy("is_word", "key")
+        .agg(*(F.expr(f"sum({name}) + {SMOOTHING}D AS {name}") for name in themes))
     )
+    totals = {name: f"sum(if(is_word, {name}, 0))" for name in themes}
+    stored, found = measured(scratch.keep, sums, words="count_if(is_word)", books="count_if(NOT is_word)", **totals)
+    words = stored.where("is_word").selectExpr("key AS term", *(f"{x} / {found[x] or 1}D AS {x}" for x in themes))
+    books = stored.where("NOT is_word").selectExpr("*", f"{' + '.join(themes)} AS total")
+    books = books.selectExpr("key AS book_id", *(f"{name} / total AS {name}" for name in themes))
+    return _Model(stored, broadcast_if_small(words, found["words"]), broadcast_if_small(books, found["books"]))

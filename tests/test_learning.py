@@ -11,7 +11,7 @@ import pytest
 
 from tallyloom.learning import click_model, hashtag_model, rating_model, segments, topics
 from tallyloom.learning.tastes import TasteModel
-from tallyloom.queries import ads, movies, posts, purchases, similarity
+from tallyloom.queries import ads, books, movies, posts, purchases, similarity
 from tallyloom.sources.tables import read_table
 from tests.support import assert_rows, duck, rows
 
@@ -66,6 +66,19 @@ def test_taste_vectors_bring_a_genre_together(table):
     assert np.mean([movie // 100 == other // 100 for movie, _, other, _ in nearest]) > 0.95
 
 
+def test_learned_neighbours_share_raters_in_held_out_ratings(spark, data_dir):
+    ratings = read_table(spark, data_dir, "ratings").dropna(subset=["user_id", "movie_id"])
+    raters = ratings.where("user_id % 2 = 1").toPandas().groupby("movie_id").user_id.agg(set).to_dict()
+    nearest = TasteModel.fit(ratings.where("user_id % 2 = 0")).similar_movies().orderBy("movie_id", "rank").toPandas()
+
+    def shared_raters(others):
+        pairs = zip(nearest.movie_id, others, strict=True)
+        return sum(len(raters.get(movie, set()) & raters.get(other, set())) for movie, other in pairs if movie != other)
+
+    by_chance = shared_raters(np.random.default_rng(0).permutation(nearest.similar_movie_id))
+    assert shared_raters(nearest.similar_movie_id) > 1.5 * by_chance
+
+
 def test_click_predictions_beat_the_overall_rate(spark, data_dir):
     usable = "impressions > 0 AND clicks BETWEEN 0 AND impressions AND delivery_date < '2024-10-01'"
     [(rate,)] = duck(data_dir).sql(f"SELECT sum(clicks) / sum(impressions) FROM ad_delivery WHERE {usable}").fetchall()
@@ -133,14 +146,36 @@ def test_suggestions_do_not_peek_at_a_posts_own_hashtags(table):
     )
 
 
+def test_trailing_hashtags_teach_the_first_words_of_a_long_post(table):
+    # These posts are made up for the test.
+    long_post = " ".join(f"word{number}" for number in range(300)) + " #long"
+    model = hashtag_model.HashtagModel.fit(table("post_id bigint, text string", [(1, long_post), (2, "so #brief")]))
+    assert model.cues.where("hashtag = '#long'").count() == 300
+    assert rows(model.suggest(table("post_id bigint, text string", [(3, "word0")]), limit=1)) == [(3, 1, "#long")]
+
+
+def test_topics_of_the_sample_books_are_distinct_and_describe_their_books(spark, data_dir):
+    summary, uses = books.book_topics(spark, data_dir).toPandas(), defaultdict(Counter)
+    for _, book, line in rows(read_table(spark, data_dir, "book_lines").dropna()):
+        uses[book].update(re.findall(r"\w+", line.lower()))
+    library = sum(uses.values(), Counter())
+
+    def rate(counts, words):
+        return sum(counts[word] for word in words.split()) / counts.total()
+
+    leading = summary.sort_values("share").groupby("book_id").tail(1).itertuples()
+    lifts = [rate(uses[row.book_id], row.top_words) / rate(library, row.top_words) for row in leading]
+    assert summary.top_words.nunique() == 12 and np.median(lifts) > 2
+
+
 def test_topics_recover_planted_themes(table):
     draw, themes = random.Random(6), ["sea", "war", "art", "law"]
 
     def line(book):
         return " ".join(["the", "of", f"hero{book}", *(f"{themes[book % 4]}{draw.randrange(8)}" for _ in range(4))])
 
-    books = [(book, line(book)) for book in range(40) for _ in range(25)] + [(99, None)]
-    learned = topics.book_topics(table("book_lines", [(number, *row) for number, row in enumerate(books)]), 8, 5)
+    texts = [(book, line(book)) for book in range(40) for _ in range(25)] + [(99, None)]
+    learned = topics.book_topics(table("book_lines", [(number, *row) for number, row in enumerate(texts)]), 8, 5)
     summary = learned.summary().toPandas()
     assert summary.groupby("book_id").share.sum().to_numpy() == pytest.approx(np.ones(41))
     assert set(summary[summary.book_id == 99].share) == {1 / 8}
