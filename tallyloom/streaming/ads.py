@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.ads import COST_TOTALS_SCHEMA, cost_totals, enters, reported_totals, unit_costs
-from tallyloom.sources.stored_table import PeriodTable, StoredTable, add_up
+from tallyloom.sources.stored_table import LayeredTable, StoredTable, add_up
 from tallyloom.streaming.live_report import LiveReport
 
 
@@ -19,7 +19,7 @@ class LiveCampaignMetrics(LiveReport):
 
     def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
         schema = f"campaign string, device string, delivery_date date, {COST_TOTALS_SCHEMA}"
-        return PeriodTable(spark, path, schema, self._KEYS, add_up, period="trunc(delivery_date, 'month')")
+        return LayeredTable(spark, path, schema, self._KEYS, add_up)
 
     def _changes(self, batch: DataFrame, number: int) -> DataFrame:
         return batch.where(enters("costs")).where("delivery_date IS NOT NULL").groupBy(*self._KEYS).agg(*cost_totals())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import distinct_hashtags
-from tallyloom.sources.stored_table import PeriodTable, StoredTable, add_up
+from tallyloom.sources.stored_table import LayeredTable, StoredTable, add_up
 from tallyloom.streaming.live_report import LiveReport
 
 WINDOW_LENGTH = "1 hour"
@@ -27,7 +27,7 @@ class LiveHashtagWindows(LiveReport):
 
     def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
         schema = "window_start timestamp_ntz, hashtag string, post_count bigint"
-        return PeriodTable(spark, path, schema, ["window_start", "hashtag"], add_up, period="date(window_start)")
+        return LayeredTable(spark, path, schema, ["window_start", "hashtag"], add_up)
 
     def _with_state(self, stream: DataFrame) -> DataFrame:
         tagged = stream.where("posted_at IS NOT NULL AND contains(text, '#')")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.weather import DAILY_LOW, daily_extremes, usable_readings
-from tallyloom.sources.stored_table import PeriodTable, StoredTable
+from tallyloom.sources.stored_table import LayeredTable, StoredTable
 from tallyloom.streaming.live_report import LiveAggregate, LiveReport
 
 
@@ -50,7 +50,7 @@ class LiveDailyRanges(LiveReport):
 
     def _open_table(self, spark: SparkSession, path: str) -> StoredTable:
         schema = "station_id string, obs_date int, low double, high double"
-        return PeriodTable(spark, path, schema, ["station_id", "obs_date"], _widest, period="obs_date DIV 100")
+        return LayeredTable(spark, path, schema, ["station_id", "obs_date"], _widest)
 
     def _changes(self, batch: DataFrame, number: int) -> DataFrame:
         return daily_extremes(batch)

@@ -71,6 +71,20 @@ def test_a_low_waits_for_its_high(deliver):
     assert rows(report.read()) == [("S", 20240105, 3.0, 2.0, -1.0, True)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "row"),
+    [
+        (LiveCampaignMetrics, lambda n: (str(n), "s", "tv", "c", 9, 1, Decimal(1), 0, 0, 0, date(2024, 3, 1), None)),
+        (LiveDailyRanges, lambda n: (str(n), 20240105, "TMIN", 30.0)),
+        (LiveHashtagWindows, lambda n: (n, datetime(2024, 12, 20, 10), f"#tag{n}")),
+    ],
+)
+def test_one_new_row_does_not_rewrite_its_month(spark, deliver, kind, row):
+    before = set(deliver(kind, list(map(row, range(2000)))).table.current_folders())
+    after = set(deliver(kind, [row(2000)]).table.current_folders())
+    assert before < after and spark.read.parquet(*after - before).count() <= 2
+
+
 def test_a_table_without_its_checkpoint_is_not_resumed(spark, table, deliver, tmp_path):
     restored = LivePopularity(spark, tmp_path / "report").table
     restored.merge(table("movie_id bigint, rating_count bigint, batch bigint", [(7, 1, 0)]))
