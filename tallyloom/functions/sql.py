@@ -37,7 +37,8 @@ def register_table_function(
 ) -> None:
     """Make Python code that turns its arguments into rows callable from SQL, also after ``LATERAL``.
 
-    ``make_rows`` is a function that returns or yields tuples, or a class with such an ``eval`` method.
+    ``make_rows`` is a function that returns or yields tuples, or a class with such an ``eval`` method. Rows travel in
+    Arrow batches.
 
     >>> register_table_function(spark, "letters", lambda word: [(letter,) for letter in word], "letter string")
     """
@@ -47,4 +48,4 @@ def register_table_function(
             yield from make_rows(*arguments)
 
     handler = make_rows if isinstance(make_rows, type) else RowMaker
-    spark.udtf.register(name, F.udtf(handler, returnType=returns))
+    spark.udtf.register(name, F.udtf(handler, returnType=returns, useArrow=True))

@@ -29,6 +29,13 @@ def test_partner_with_the_worst_completion_ranks_first(delivery):
     assert rows(ads.top_partners(delivery)) == [("s2", 4.0, 0.2), ("s1", 2.0, 0.2)]
 
 
+def test_partners_are_ranked_within_each_campaign(delivery):
+    expected = [("A", 1, "s2", 4.0, 0.2), ("A", 2, "s1", 2.0, 0.2)]
+    assert_rows(ads.top_partners_per_campaign(delivery), expected)
+    twice = delivery.union(delivery.replace("A", None, "campaign"))
+    assert_rows(ads.top_partners_per_campaign(twice, limit=1), [expected[0], (None, *expected[0][1:])])
+
+
 def test_partner_ties_go_by_site_with_nulls_last(table):
     schema = "site string, impressions bigint, video_views bigint, video_completes bigint"
     tied = table(schema, [(None, 9, 3, 1), ("b", 9, 3, 1), ("B", 9, 3, 1), ("a", 9, None, 1)])

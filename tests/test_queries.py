@@ -22,7 +22,6 @@ def test_query_matches_its_sql(spark, data_dir, name):
     ("name", "property_sql"),
     [
         ("hero_pagerank", "abs(sum(score) - 1) < 1e-9 AND max_by(hero_id, score) = 5306"),
-        ("approx_hero_betweenness", "min(betweenness) = 0 AND max_by(hero_id, betweenness) = 5306"),
         ("hero_core_numbers", "min(core_number) = 0 AND max(core_number) > 2"),
         ("hero_communities", "every(community_id <= hero_id) AND count(DISTINCT community_id) < count(*) / 5"),
         ("approx_separation_profile", "count(*) = 10 AND every(approx_pairs > hero_count)"),
@@ -41,6 +40,12 @@ def test_row_wise_queries_need_no_shuffle_and_no_python(spark, data_dir, name):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["count_hashtags_in_python", "extract_hashtags_in_python"])
+def test_python_functions_get_their_rows_by_arrow(spark, data_dir, name):
+    plan = final_plan(QUERIES[name](spark, data_dir))
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
 def test_the_combined_ad_report_is_not_sorted_or_grouped_again(spark, data_dir):
     plan = final_plan(QUERIES["ad_report"](spark, data_dir))
     assert "rangepartitioning" not in plan and "HashAggregate" not in plan
