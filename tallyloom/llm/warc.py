@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tallyloom.llm.rows import utf8
 from tallyloom.llm.tasks import Batches, map_batches
 from tallyloom.llm.warc_records import RECORD_END, open_range
-from tallyloom.plans.joins import fits_broadcast
+from tallyloom.plans.joins import fits_broadcast, shuffle_partitions
 from tallyloom.plans.lineage import Scratch, counted, materialize, measured
 
 _RANGE = ["file", "size", "start", "stop"]
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_RANGES_PER_TASK = 32
 _RECORDS_PER_BATCH = 512
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORD_SCHEMA = pa.schema(
@@ -35,8 +36,8 @@ def write_pages(
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the lowest id is a response and the
     others are revisits that refer to it. Null ids come last. Rows that agree in all three columns are one page listed
     twice, and give the same record twice. A null html or url is written as empty, white space and control characters
-    in a url are percent-encoded, and other columns are ignored. Spark's committer publishes the files, so a task that
-    is run again leaves no second copy.
+    in a url are percent-encoded, and other columns are ignored. Spark's text writer names and publishes the files,
+    so they end in ``.txt``, and a task that is run again leaves no second copy.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url"), utf8("html").alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
@@ -61,7 +62,7 @@ def write_pages(
 def read_records(spark: SparkSession, path: str, range_bytes: int = 16 << 20) -> DataFrame:
     """``file, offset, headers, http_headers, payload`` for every record of the archives at ``path``.
 
-    Files may be plain or gzipped record by record, and each is read by one task per ``range_bytes``. Empty files
+    Files may be plain or gzipped record by record, and tasks take them ``range_bytes`` at a time. Empty files
     and folders give no rows. A file whose chain of records breaks off before its end fails the job by name.
     """
     if range_bytes < 1:
@@ -70,8 +71,8 @@ def read_records(spark: SparkSession, path: str, range_bytes: int = 16 << 20) ->
     ranges = files.withColumn("start", F.expr(f"explode(sequence(0L, size - 1, {range_bytes}L))"))
     ranges = ranges.withColumn("stop", F.least(F.col("start") + range_bytes, "size"))
     with Scratch() as scratch:
-        ranges, found = measured(scratch.keep, ranges, tasks="count(*)", hops=f"max(start) DIV {range_bytes}")
-        tasks = max(1, found["tasks"])
+        ranges, found = measured(scratch.keep, ranges, count="count(*)", hops=f"max(start) DIV {range_bytes}")
+        tasks = max(1, min(found["count"], shuffle_partitions(spark)), found["count"] // _RANGES_PER_TASK)
         scanned = scratch.keep(
             map_batches(
                 ranges.repartitionByRange(tasks, "file", "start"),
