@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyloom.llm import queries
+from tallyloom.llm.__main__ import main
 from tests.llm.corpus import near_duplicate_components, outside, repeated_spans, shingle_set
 from tests.llm.test_byte_bpe import tiktoken_encoding
 from tests.llm.test_warc import described
@@ -48,8 +49,9 @@ def test_warc_round_trip(spark, data_dir):
     assert_rows(queries.warc_round_trip(spark, data_dir), expected)
 
 
-def test_ring_shards(spark, data_dir, texts):
-    found = rows(queries.ring_shards(spark, data_dir))
+def test_ring_shards_from_the_command_line(spark, data_dir, texts, tmp_path):
+    main(["ring_shards", data_dir, str(tmp_path / "shards")])
+    found = rows(spark.read.parquet(str(tmp_path / "shards")))
     expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
     loads = Counter(row[4] for row in found)
     assert sorted(row[:3] for row in found) == expected
