@@ -55,6 +55,14 @@ def test_jobs_run_from_raw_files(spark, config_file, tmp_path, command, expected
     assert rows(spark.read.parquet(str(tmp_path / "out" / command.split()[0]))) == expected
 
 
+def test_a_later_run_looks_movies_up_without_the_ratings(spark, config_file, tmp_path):
+    stored, out = str(tmp_path / "stored"), str(tmp_path / "out")
+    assert cli.main(["store-similarities", stored, "--config", config_file]) == 0
+    lookup = ["--stored", stored, "--ratings", "absent", "--config", config_file, "--output", out]
+    assert cli.main(["similar-movies", *lookup]) == 1 and cli.main(["similar-movies", "2", *lookup]) == 0
+    assert rows(spark.read.parquet(f"{out}/similar-movies")) == [(2, "Two", 1, 1, "Old", pytest.approx(1), 51)]
+
+
 def test_results_are_printed_and_debug_adds_the_plan(spark, data_dir, capsys):
     assert cli.main(["ad-report", "--ad-delivery", f"{data_dir}/ad_delivery.parquet", "--debug", "--rows", "2"]) == 0
     printed = capsys.readouterr().out
