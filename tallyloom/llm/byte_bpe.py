@@ -1,11 +1,14 @@
 """Byte-level BPE encoding and decoding, as recursive DuckDB queries inside each Spark task.
 
 There is no shuffle: every task splits its texts into words, encodes the words that its worker has not met before, and
-strings the ids together again. The ids are those that the ``tiktoken`` library gives without special tokens.
+strings the ids together again. The ids are those that the ``tiktoken`` library gives without special tokens. Only
+letters and digits so new that its Unicode tables lack them may be split differently.
 """
 
 import base64
-from collections.abc import Callable
+import math
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 from pathlib import Path
@@ -57,11 +60,14 @@ FROM text_tokens JOIN vocabulary USING (token)
 GROUP BY text
 """
 
+# Tokens in order, each after the place of its first byte.
+_Placed = list[tuple[int, int]]
+
 _SLICE_BYTES = 2 << 20
 _ROWS_PER_QUERY = 1 << 18
 _MEMO_BYTES = 40 << 20
-# Every token length up to eight divides this, so that stretches of one repeated character fall into step.
-_STRIDE_BYTES = 840
+# Stretches of one repeated token fall into step only if its length divides their stride, as most lengths divide this.
+_STRIDE_BYTES = 120
 # Bytes with which a white-space character can start in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -151,7 +157,7 @@ class _Codec:
         kinds = [is_token, is_long, ~is_token & ~is_long]
         encoded = [
             arrays.list_array(whole.drop_null(), np.arange(is_token.sum() + 1)),
-            pa.array(map(self._merge_long, words.filter(is_long).to_pylist()), pa.list_(pa.int32())),
+            pa.array(self._merge_long(words.filter(is_long).to_pylist()), pa.list_(pa.int32())),
             self._merge(words.filter(kinds[-1])),
         ]
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(list(map(np.flatnonzero, kinds)))))
@@ -169,24 +175,31 @@ class _Codec:
         rows = self._run(MERGE_WORDS_SQL, "word_bytes", pa.table(places | {"token": token, "next_token": next_token}))
         return arrays.list_array(rows["token"].combine_chunks(), np.searchsorted(rows["pos"].to_numpy(), offsets))
 
-    def _merge_long(self, word: bytes, stride: int = _STRIDE_BYTES) -> list[int]:
-        """Merge a very long word in overlapping stretches side by side, since one merge per step is quadratic.
-
-        A sequence of tokens is a word's encoding exactly if each two neighbours are the encoding of their own bytes.
-        Two encodings may therefore be spliced wherever they have the same token at the same place.
-        """
-        begins = range(0, max(1, len(word) - stride), stride)
-        stretches = pa.array([word[begin : begin + 2 * stride] for begin in begins]).dictionary_encode()
-        spliced: list[tuple[int, int]] = []
-        for begin, ids in zip(begins, self._merge(stretches.dictionary).take(stretches.indices), strict=True):
-            tokens = ids.as_py()
-            placed = list(zip(accumulate(map(self._token_bytes.get, tokens), initial=begin), tokens, strict=False))
-            known = {symbol: at for at, symbol in enumerate(placed)}
-            while spliced and spliced[-1] not in known:
-                spliced.pop()
-            if begin and not spliced:
-                return self._merge_long(word, 2 * stride)
-            spliced += placed[known[spliced[-1]] + 1 :] if begin else placed
+    def _merge_long(self, words: list[bytes]) -> list[list[int]]:
+        """Merge long words in overlapping stretches side by side, since one merge per step is quadratic."""
+        return list(map(self._joined, words, self._stretches(words, 0, _STRIDE_BYTES)))
+
+    def _stretches(self, words: list[bytes], start: int, stride: int) -> Iterator[list[_Placed]]:
+        """For each word, the encodings of its stretches from ``start`` on, each of which overlaps the next by half."""
+        begins = [range(start, max(start + 1, len(word) - stride), stride) for word in words]
+        stretches = [word[begin : begin + 2 * stride] for word, own in zip(words, begins, strict=True) for begin in own]
+        coded = pa.array(stretches, pa.binary()).dictionary_encode()
+        merged = (ids.as_py() for ids in self._merge(coded.dictionary).take(coded.indices))
+        for own in begins:
+            yield [
+                list(zip(accumulate(map(self._token_bytes.get, tokens), initial=begin), tokens, strict=False))
+                for begin, tokens in zip(own, merged, strict=False)
+            ]
+
+    def _joined(self, word: bytes, stretches: list[_Placed]) -> list[int]:
+        """Splice a word's stretches. Where they are out of step, as in a run of one token, cut the rest anew."""
+        spliced: _Placed = []
+        furthest, stride = 0, _STRIDE_BYTES
+        while stuck := _splice(spliced, stretches):
+            start, token = spliced[bisect_left(spliced, (stuck - stride // 2,), hi=len(spliced) - 1)]
+            stride = math.lcm(_STRIDE_BYTES, self._token_bytes[token]) if stuck > furthest else 2 * stride
+            furthest = max(furthest, stuck)
+            [stretches] = self._stretches([word], start, stride)
         return [token for _, token in spliced]
 
     def _run(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
@@ -197,6 +210,23 @@ class _Codec:
             self._database.unregister(name)
 
 
+def _splice(spliced: _Placed, stretches: list[_Placed]) -> int:
+    """Extend ``spliced`` by the stretches. Returns where the first one that cannot be attached begins, or else 0.
+
+    A sequence of tokens is a word's encoding exactly if each two neighbours are the encoding of their own bytes. Two
+    encodings may therefore be joined wherever they have the same token at the same place.
+    """
+    for stretch in stretches:
+        begin = stretch[0][0]
+        overlap = bisect_left(spliced, (begin,))
+        shared = set(spliced[overlap:]).intersection(stretch) if begin else {stretch[0]}
+        if not shared:
+            return begin
+        joint = max(shared)
+        spliced[bisect_left(spliced, joint[:1]) :] = stretch[stretch.index(joint) :]
+    return 0
+
+
 @lru_cache(maxsize=1)
 def _codec(rank_lines: bytes) -> _Codec:
     return _Codec(rank_lines)

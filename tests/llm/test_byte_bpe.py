@@ -37,6 +37,7 @@ def test_odd_random_and_very_long_texts(table, ranks_path):
     parts = [*"  \n\t\u00a0\u3000\x1fé!語…🙂", "\r\n", "'s", "'ll", "the", "42"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1500))]
     texts += [prose(1, 100_000), "a" * 50_001, " " * 9000, "=" * 9001, "ab" * 9000, prose(2, 2000).replace(" ", "")]
+    texts += ["x " + "a" * 50_000, "=" * 3000 + "-" * 5001 + "*" * 777 + "#" * 9000]
     assert_like_tiktoken(table, ranks_path, texts)
 
 
