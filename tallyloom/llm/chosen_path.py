@@ -49,7 +49,7 @@ class Forest:
             self.trees += 1
 
     def candidate_links(self, sketches: DataFrame, scratch: Scratch) -> DataFrame:
-        """Links ``src, dst`` that connect all likely pairs among the ``vertex, tokens`` rows, without listing them.
+        """Links ``src, dst`` among ``vertex, tokens`` rows, such that every likely pair has a ``dst`` in common.
 
         Small nodes are compared exhaustively and report one link per member. A large node branches on, unless it kept
         so much of its parent that branching no longer lowers the number of pairs. Its members are then mostly alike,

@@ -1,9 +1,11 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join that is confirmed on whole shingle sets.
 
 1. One scan sketches every text, and documents with equal sets are represented by one vertex.
-2. Chosen-path trees (see ``chosen_path``) connect the vertices that may be similar into neighbourhoods.
-3. Each neighbourhood's texts are fetched once and compared exactly. A large one is cut into blocks, which first meet
-   its most central member; only the members that this leaves unconnected are then compared with all blocks.
+2. Chosen-path trees (see ``chosen_path``) find the groups of vertices that may be similar. The many nodes that find
+   much the same group are merged into one neighbourhood.
+3. Each neighbourhood's texts are compared exactly. A large one is cut into blocks, which first meet its most central
+   member; only the members that this leaves unconnected are then compared with all blocks.
+4. The confirmed links, one per member and block, are joined up into components.
 
 No step lists the pairs of a group, and no task holds more than two blocks. A huge group of near copies costs time in
 proportion to its size. Only a huge group that is alike, yet just too different to link, costs its square, in tiles.
@@ -87,7 +89,9 @@ def _verdicts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         forest = Forest(similarity.percent / 100, similarity.recall, similarity.leaf_size)
         candidates = forest.candidate_links(scratch.keep(sketches), scratch)
         candidates = scratch.keep(candidates.groupBy("src", "dst").agg(F.count("*").alias("meetings")))
-        components = _confirmed(_neighbourhoods(candidates, vertices, keyed, similarity, scratch), scratch, similarity)
+        members = _neighbourhoods(candidates, vertices, keyed, similarity, scratch)
+        components = connected_components(_confirmed_links(members, similarity, scratch))
+        components = components.selectExpr("id AS vertex", "component_id AS label")
 
         grouped = documents.join(components, "vertex", "left").withColumn("label", F.coalesce("label", "vertex"))
         grouped = scratch.keep(grouped.select(*DOCUMENT_KEY, "n_shingles", "label"))
@@ -106,39 +110,39 @@ def _verdicts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(
     candidates: DataFrame, vertices: DataFrame, keyed: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """``vertex, neighbourhood, load, meetings, text`` for the vertices with candidates; a block has a load of 1."""
+    """``vertex, neighbourhood, load, meetings, text``: overlapping groups that cover all candidate pairs.
+
+    The links to one ``dst`` form a star, and each star joins the lowest star that its centre belongs to. That single
+    hop unites what the trees found of one group, yet leaves a long chain of revisions in short pieces. A block has a
+    ``load`` of 1.
+    """
+    lowest = candidates.groupBy("src").agg(F.min("dst")).toDF("dst", "neighbourhood")
+    memberships = lookup(candidates, lowest, "dst").groupBy(F.col("src").alias("vertex"), "neighbourhood")
     load = f"least(1D, greatest(bytes / {similarity.block_bytes}, 1 / {similarity.block_documents})) AS load"
-    meetings = candidates.groupBy(F.col("src").alias("vertex")).agg(F.sum("meetings").alias("meetings"))
-    members = (
-        connected_components(candidates)
-        .selectExpr("id AS vertex", "component_id AS neighbourhood")
-        .join(vertices.selectExpr("vertex", *DOCUMENT_KEY, load), "vertex")
-        .join(meetings, "vertex")
-    )
-    members = broadcast_if_small(*counted(scratch.keep, members))
-    texts = keyed.select(*DOCUMENT_KEY, "row.text").join(members, DOCUMENT_KEY)
-    return scratch.keep(texts.dropDuplicates(DOCUMENT_KEY).drop(*DOCUMENT_KEY))
+    wanted = vertices.join(candidates.selectExpr("src AS vertex"), "vertex", "left_semi")
+    wanted = broadcast_if_small(*counted(scratch.keep, wanted.selectExpr(*DOCUMENT_KEY, "vertex", load)))
+    texts = keyed.select(*DOCUMENT_KEY, "row.text").join(wanted, DOCUMENT_KEY).drop(*DOCUMENT_KEY)
+    members = texts.dropDuplicates(["vertex"]).join(memberships.agg(F.sum("meetings").alias("meetings")), "vertex")
+    return scratch.keep(members)
 
 
-def _confirmed(members: DataFrame, scratch: Scratch, similarity: Similarity) -> DataFrame:
-    """``vertex, label``: one label for each component of the links that hold on the whole sets."""
+def _confirmed_links(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Links ``src, dst`` that connect exactly what the similar pairs within the neighbourhoods connect."""
     layout = members.groupBy("neighbourhood").agg(
-        F.ceil(F.sum("load")).alias("blocks"), F.max_by("vertex", "meetings").alias("pivot")
+        F.ceil(F.sum("load")).alias("blocks"), F.max_by("vertex", F.struct("meetings", "vertex")).alias("pivot")
     )
     own_blocks = "if(vertex = pivot, sequence(0L, blocks - 1), array(pmod(xxhash64(vertex), blocks)))"
-    blocks = lookup(members, layout, "neighbourhood").withColumn("block", F.explode(F.expr(own_blocks)))
-    blocks = blocks.selectExpr(
-        "xxhash64(neighbourhood, block) AS tile", "vertex != pivot AS follows", "blocks > 1 AS split", "vertex", "text"
+    blocks = (
+        lookup(members, layout, "neighbourhood")
+        .withColumn("block", F.explode(F.expr(own_blocks)))
+        .selectExpr("*", "xxhash64(neighbourhood, block) AS tile", "blocks = 1 OR vertex = pivot AS settled")
     )
-    near_pivot, found = measured(scratch.keep, _compare(blocks, similarity), apart="count_if(apart)")
-    if not found["apart"]:
-        return near_pivot.select("vertex", "label").distinct()
-
-    split = near_pivot.where("split").distinct()
-    across = _compare(_tiles(members.join(split.select("vertex", "apart"), "vertex")), similarity)
-    links = split.union(across.where("vertex != label")).selectExpr("vertex AS src", "label AS dst").distinct()
-    joined_up = connected_components(links).select("id", "component_id")
-    return near_pivot.where("NOT split").select("vertex", "label").union(joined_up)
+    links, found = measured(scratch.keep, _compare(blocks, similarity), apart="count_if(apart)")
+    if found["apart"]:
+        apart = links.where("apart").select("neighbourhood", "vertex", "apart")
+        marked = members.join(apart, ["neighbourhood", "vertex"], "left").fillna({"apart": False})
+        links = links.union(_compare(_tiles(marked), similarity))
+    return links.where("vertex != label").selectExpr("vertex AS src", "label AS dst").distinct()
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -152,21 +156,20 @@ def _tiles(members: DataFrame) -> DataFrame:
         .selectExpr("*", block, "explode(sequence(0L, rim + if(apart, core, 0) - 1)) AS other")
         .selectExpr(
             "xxhash64(neighbourhood, least(block, other), greatest(block, other)) AS tile",
-            "true AS follows",
-            "true AS split",
-            "vertex",
-            "text",
+            "true AS settled",
+            "*",
         )
     )
 
 
 def _compare(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``vertex, label, split, apart``: the first member of its tile that each reaches, and if that is not the pivot."""
+    """Give each member the ``label`` of the first in its tile that it reaches, ``apart`` if that is not ``settled``."""
+    tiles = tiles.select("tile", "settled", "neighbourhood", "vertex", "text")
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
     return map_batches(
-        spread.sortWithinPartitions("tile", "follows", "vertex"),
+        spread.sortWithinPartitions("tile", F.desc("settled"), "vertex"),
         partial(_compare_tiles, similarity=similarity),
-        "vertex long, label long, split boolean, apart boolean",
+        "neighbourhood long, vertex long, label long, apart boolean",
     )
 
 
@@ -180,6 +183,5 @@ def _compare_tiles(batches: Batches, similarity: Similarity) -> Batches:
             sets = shingles.ShingleSets(hashes[own[0] : own[-1]], own - own[0])
             links.append(begin + np.stack(shingles.similar_pairs(sets, similarity.percent)))
         first = arrays.lowest_connected(len(batch), *np.concatenate(links, axis=1))
-        apart = np.asarray(batch["split"]) & np.asarray(batch["follows"])[first]
-        labels = {"vertex": batch["vertex"], "label": batch["vertex"].take(first)}
-        yield pa.record_batch(labels | {"split": batch["split"], "apart": apart})
+        reached = {"label": batch["vertex"].take(first), "apart": ~np.asarray(batch["settled"])[first]}
+        yield pa.record_batch({name: batch[name] for name in ("neighbourhood", "vertex")} | reached)
