@@ -21,13 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after its lowest id. In each step every vertex merges into the vertex with the lowest hash
     among itself and its neighbours. That shrinks any graph by a constant factor on average, so the steps needed
-    grow with the logarithm of its size and not with the length of its longest chain.
+    grow with the logarithm of its size and not with the length of its longest chain. Each hash serves two steps,
+    which finishes a star of any size.
     """
     with Scratch() as scratch:
         merges: list[tuple[DataFrame, int]] = []
         links = scratch.keep(links.select("src", "dst"))
         for step in count():
-            merges.append(counted(checkpoint, _merge_targets(links, seed=step)))
+            merges.append(counted(checkpoint, _merge_targets(links, seed=step // 2)))
             contracted, remaining = counted(scratch.keep, _contracted(links, broadcast_if_small(*merges[-1])))
             scratch.release(links)
             links = contracted
