@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tallyloom.llm import arrays
 from tallyloom.llm.shingles import SKETCH_SIZE
 from tallyloom.llm.tasks import Batches, map_batches, whole_groups
-from tallyloom.plans.joins import lookup
-from tallyloom.plans.lineage import Scratch, measured
+from tallyloom.plans.joins import broadcast_if_small, lookup
+from tallyloom.plans.lineage import Scratch, counted, measured
 
+# A pair at the threshold goes on together into at least this many children on average.
 _PAIRS_PER_NODE = 1.5
+_LIKENESS_PLACES = 64
 
 
 class Forest:
@@ -51,58 +53,70 @@ class Forest:
     def candidate_links(self, sketches: DataFrame, scratch: Scratch) -> DataFrame:
         """Links ``src, dst`` among ``vertex, tokens`` rows, such that every likely pair has a ``dst`` in common.
 
-        Small nodes are compared exhaustively and report one link per member. A large node branches on, unless it kept
-        so much of its parent that branching no longer lowers the number of pairs. Its members are then mostly alike,
-        and are all tied together for the exact comparison.
+        Small nodes are compared exhaustively and report one link per member. A large node branches on, unless its
+        members are so alike that branching would multiply their pairs. They are then all tied together, to be
+        compared exactly.
         """
         roots = sketches.selectExpr("vertex", "tokens", f"explode(sequence(1L, {self.trees}L)) AS node")
         # In a large corpus a single token is shared by chance, so nodes are first counted two levels down.
-        paths = self._children(self._children(roots)).selectExpr("vertex", "node", "bigint(null) AS parent_size")
-        levels = []
+        paths, is_large = self._children(self._children(roots)), f"size > {self._leaf_size}"
+        in_leaves, tied = [], []
         while True:
-            level, found = measured(scratch.keep, self._classified(paths), open="count_if(kind = 'open')")
-            levels.append(level)
-            if not found["open"]:
+            level, found = measured(scratch.keep, _in_company(paths), in_large=f"count_if({is_large})")
+            in_leaves.append(level.where(f"NOT {is_large}"))
+            if not found["in_large"]:
                 break
-            parents = level.where("kind = 'open'").join(sketches, "vertex")
-            paths = self._children(parents).selectExpr("vertex", "node", "size AS parent_size")
+            parents = level.where(is_large).join(sketches, "vertex")
+            dense = broadcast_if_small(*counted(scratch.keep, self._dense_nodes(parents)))
+            tied.append(level.join(dense, "node").select("vertex", "lead"))
+            paths = self._children(parents.join(dense, "node", "left_anti"))
 
-        members = reduce(DataFrame.union, levels)
-        leaves = members.where("kind = 'leaf'").join(sketches, "vertex")
+        leaves = reduce(DataFrame.union, in_leaves).join(sketches, "vertex")
         leaves = leaves.selectExpr("node", "vertex", "transform(tokens, t -> tinyint((t >> 1 & 255) - 128)) AS marks")
         compared = map_batches(
             leaves.repartition("node").sortWithinPartitions("node", "vertex"),
             partial(_compare_leaves, min_agreement=self.min_agreement),
             "src long, dst long",
         )
-        return compared.union(members.where("kind = 'dense'").select("vertex", "lead"))
+        return reduce(DataFrame.union, tied, compared)
 
     def _children(self, members: DataFrame) -> DataFrame:
         token = f"tokens[int(pmod(xxhash64(node, branch), {SKETCH_SIZE}))]"
         branched = members.withColumn("branch", F.expr(f"explode(sequence(1, {self._branches}))"))
         return branched.withColumn("node", F.expr(f"xxhash64(node, branch, {token})")).drop("branch")
 
-    def _classified(self, paths: DataFrame) -> DataFrame:
-        """``vertex, node, size, lead, kind`` for the members of all nodes with company."""
-        nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("vertex").alias("lead"))
-        kind = f"""CASE
-            WHEN size <= {self._leaf_size} THEN 'leaf'
-            WHEN {self._branches} * pow(size / parent_size, 2) >= 1 THEN 'dense'
-            ELSE 'open' END AS kind"""
-        return lookup(paths, nodes.where("size > 1"), "node").selectExpr("vertex", "node", "size", "lead", kind)
+    def _dense_nodes(self, members: DataFrame) -> DataFrame:
+        """``node, lead`` where the average pair of members would go on together into one child or more.
+
+        One bit of a token is a random sign. Its mean over the members, squared, estimates the share of their pairs
+        that agree in that place, and so their mean similarity, by plain sums and without forming any pair.
+        """
+        squares = " + ".join(f"pow(sum(tokens[{place}] & 2) / count(*) - 1, 2)" for place in range(_LIKENESS_PLACES))
+        nodes = members.groupBy("node").agg(F.min("vertex").alias("lead"), F.expr(f"{squares} AS squares"))
+        return nodes.where(f"squares * {self._branches} >= {_LIKENESS_PLACES}").select("node", "lead")
+
+
+def _in_company(paths: DataFrame) -> DataFrame:
+    """``node, vertex, size`` for the members of all nodes that have several."""
+    sizes = paths.groupBy("node").agg(F.count("*").alias("size"))
+    return lookup(paths.select("node", "vertex"), sizes.where("size > 1"), "node")
 
 
 def _compare_leaves(batches: Batches, min_agreement: int) -> Batches:
     """Compare all pairs of each leaf on one byte of every token, and link each member to the lowest that it reaches."""
     for batch in whole_groups(batches, "node"):
-        node, vertex = batch["node"].to_numpy(), batch["vertex"].to_numpy()
-        marks = batch["marks"].flatten().to_numpy().reshape(-1, SKETCH_SIZE)
-        later_in_node = np.searchsorted(node, node, side="right") - np.arange(len(node)) - 1
-        alike = [np.empty((2, 0), np.int64)]
-        for gap in range(1, later_in_node.max() + 1):
-            left = np.flatnonzero(later_in_node >= gap)
-            left = left[(marks[left] == marks[left + gap]).sum(axis=1, dtype=np.uint8) >= min_agreement]
-            alike.append(np.stack([left, left + gap]))
-        lowest = arrays.lowest_connected(len(node), *np.concatenate(alike, axis=1))
+        _, leaf, sizes = np.unique(batch["node"].to_numpy(), return_inverse=True, return_counts=True)
+        # With the largest leaves first, the members that have a partner some rows on are always a leading stretch.
+        order = np.argsort(-sizes[leaf], kind="stable")
+        leaf, vertex = leaf[order], batch["vertex"].to_numpy()[order]
+        marks = batch["marks"].flatten().to_numpy().reshape(-1, SKETCH_SIZE)[order].T.copy()
+        lowest = np.arange(len(leaf))
+        for gap in range(1, sizes.max()):
+            end = sizes[sizes > gap].sum()
+            agreement = (marks[:, : end - gap] == marks[:, gap:end]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            left = np.flatnonzero(agreement >= min_agreement)
+            left = left[(leaf[left] == leaf[left + gap]) & (lowest[left] != lowest[left + gap])]
+            if len(left):
+                lowest = arrays.lowest_connected(len(leaf), lowest[left], lowest[left + gap])[lowest]
         linked = np.bincount(lowest)[lowest] > 1
         yield pa.record_batch({"src": vertex[linked], "dst": vertex[lowest[linked]]})

@@ -43,7 +43,7 @@ class Similarity:
     words: int = 5
     percent: int = 75
     recall: float = 0.9999
-    leaf_size: int = 256
+    leaf_size: int = 4096
     block_documents: int = 512
     block_bytes: int = 4 << 20
 

@@ -10,6 +10,7 @@ import pytest
 from tallyloom.llm import shingles
 from tallyloom.llm.chosen_path import Forest
 from tallyloom.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
+from tallyloom.plans.lineage import Scratch
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, near_duplicate_components, prose, shingle_set
 from tests.support import assert_rows
 
@@ -37,6 +38,14 @@ def test_a_higher_recall_takes_more_trees():
     assert Forest(1.0, 0.9999, 256).trees == 1 and Forest(0.2, 0.9999, 256).trees < 100
 
 
+def test_a_passage_in_every_document_does_not_tie_unlike_documents_together(table):
+    texts = pa.array([f"{prose('passage', 30)} {prose(seed, 50)}" for seed in range(2000)])
+    tokens = shingles.sketch(texts, 5).field("tokens").to_pylist()
+    with Scratch() as scratch:
+        sketches = scratch.keep(table("vertex bigint, tokens array<int>", enumerate(tokens)))
+        assert Forest(0.75, 0.9999, 256).candidate_links(sketches, scratch).isEmpty()
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(leaf_size=8, block_documents=16)])
 def test_matches_brute_force_also_when_groups_are_cut_into_blocks(table, similarity):
     words, passage = prose("edge", 104).split(), prose("passage", 60)
