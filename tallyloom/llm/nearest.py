@@ -96,8 +96,12 @@ class _Search:
         if k < 1:
             raise ValueError("k must be at least 1.")
         self._k, self._settings, self._scratch = k, settings, scratch
-        self._points, points = measured(scratch.keep, _usable(vectors), size="count(*)", width="max(size(vector))")
-        self.queries, asked = measured(scratch.keep, _usable(queries), width="max(size(vector))")
+        # Single-precision vectors travel as they are, and are widened only in the task that scores them.
+        given_types = {rows.select("embedding").dtypes[0][1] for rows in (vectors, queries)}
+        self._type = "array<float>" if given_types == {"array<float>"} else "array<double>"
+        shape = {"size": "count(*)", "width": "max(size(vector))"}
+        self._points, points = measured(scratch.keep, _usable(vectors, self._type), **shape)
+        self.queries, asked = measured(scratch.keep, _usable(queries, self._type), **shape)
         self._size, self._dimensions = points["size"], max(points["width"] or 1, asked["width"] or 1)
         self._tile_rows = max(1, settings.tile_values // self._dimensions)
 
@@ -127,7 +131,7 @@ class _Search:
             "cells": math.ceil(2 * len(tables.origins) * max(1, self._size) / self._tile_rows),
             "dimensions": self._dimensions,
         }
-        schema = "cell long, id long, vector array<double>, buckets array<long>"
+        schema = f"cell long, id long, vector {self._type}, buckets array<long>"
         stored = map_batches(self._points, partial(_visits, probes=1, **layout), schema)
         asking = map_batches(queries, partial(_visits, probes=probes, **layout), schema)
         sides = stored.selectExpr("cell", "true AS stored").union(asking.selectExpr("cell", "false"))
@@ -170,9 +174,9 @@ class _Search:
         return _matrix(pairs["asking"], self._dimensions), _matrix(pairs["answer"], self._dimensions)
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
-    squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + x * x)")
+def _usable(rows: DataFrame, vector_type: str) -> DataFrame:
+    typed = rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS {vector_type}) AS vector")
+    squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
     return typed.where(F.col("id").isNotNull() & (squared_norm > 0) & (squared_norm < math.inf))
 
 
