@@ -143,7 +143,7 @@ class _Search:
 
         def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
             return side.join(parts, "cell").selectExpr(
-                "cell + 0 AS cell",
+                "cell",
                 f"pmod(xxhash64(id), {own}_parts) AS {own}_part",
                 f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part",
                 *side.columns[1:],
