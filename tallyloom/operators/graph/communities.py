@@ -17,6 +17,9 @@ MOVING_SHARE = 0.75
 # Moves made at once can still undo each other. So each sweep without a gain halves that share, up to this many times.
 FRUITLESS_SWEEPS = 3
 
+# Once its moves offer less than this share of what they did at first, a level leaves the rest to the next, smaller one.
+DWINDLED_OFFER = 0.1
+
 
 class _Division(NamedTuple):
     vertices: DataFrame
@@ -27,8 +30,8 @@ def communities(adjacency: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``hero_id, community_id`` for every hero, a community being named after its lowest id.
 
     On each level, vertices move to the neighbouring community that gains most modularity, sweep after sweep, until
-    that gains less than ``tolerance``. The communities then become the vertices of the next level. It ends when all the
-    merges still open to a level would together gain less than ``tolerance``. Heroes only ever join along links, and all
+    little is left to gain. The communities then become the vertices of the next level. It ends when all the merges
+    still open to a level would together gain less than ``tolerance``. Heroes only ever join along links, and all
     choices are made by hashes and ids, so the same input always gives the same division.
     """
     if tolerance <= 0:
@@ -58,7 +61,8 @@ def _settle(network: Network, level: int, tolerance: float, scratch: Scratch) ->
     """The best ``id, community`` that the sweeps of one level reach; None if no division beats the vertices alone."""
     alone = network.links.where("src = dst").selectExpr("src AS id", "degree", "src AS community")
     alone, graph = measured(scratch.keep, alone, size="count(*)", link_ends="greatest(sum(degree), 1)")
-    ends, vertices, best, fruitless = graph["link_ends"], alone, _Division(alone, -1.0), 0
+    ends, vertices, best = graph["link_ends"], alone, _Division(alone, -1.0)
+    fruitless, enough = 0, tolerance
     for sweep in count():
         volumes = vertices.groupBy("community").agg(F.sum("degree").alias("volume"))
         messages = network.send(lookup(vertices.select("id", "community"), volumes, "community"), graph["size"])
@@ -75,7 +79,8 @@ def _settle(network: Network, level: int, tolerance: float, scratch: Scratch) ->
         worse, best = sorted([_Division(vertices, modularity), best], key=lambda division: division.modularity)
         if worse.vertices is not best.vertices:
             scratch.release(worse.vertices)
-        if on_offer < tolerance or fruitless == FRUITLESS_SWEEPS:
+        enough = enough if sweep else max(tolerance, DWINDLED_OFFER * on_offer)
+        if on_offer < enough or fruitless == FRUITLESS_SWEEPS:
             scratch.release(moved)
             return None if best.vertices is alone else best.vertices
         vertices = moved
@@ -93,7 +98,7 @@ def _moved(messages: DataFrame, link_ends: int, may_move: str) -> DataFrame:
         options.withColumn("gain", F.expr(f"ties - degree / {link_ends} * (volume - if(is_present, degree, 0))"))
         .groupBy("id", "degree")
         .agg(
-            F.expr("max_by(community, struct(gain, -community)) AS wanted"),
+            F.expr("max_by(community, struct(gain, is_present, -community)) AS wanted"),
             F.expr("max(if(is_present, community, NULL)) AS present"),
             F.expr(f"max(if(is_present, inside - degree / {link_ends} * volume, NULL)) AS held"),
             F.expr("2 * (max(gain) - max(if(is_present, gain, NULL))) AS on_offer"),

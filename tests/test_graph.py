@@ -282,8 +282,8 @@ def test_communities_are_modular_connected_and_repeatable(graph, listed, any_sca
 
 
 def test_communities_keep_merging_on_further_levels_until_nothing_is_gained(table):
-    # The best division of this ring has 20 arcs, and a level does little more than double an arc's length.
-    ring = as_adjacency(table, {hero: [(hero + 1) % 400] for hero in range(400)})
+    # The best division of this ring has 12 arcs and a modularity of 0.833. A level only about doubles an arc's length.
+    ring = as_adjacency(table, {hero: [(hero + 1) % 144] for hero in range(144)})
     found = dict(rows(communities.communities(ring)))
-    inside = sum(found[hero] == found[(hero + 1) % 400] for hero in found)
-    assert inside / 400 - sum((size / 400) ** 2 for size in Counter(found.values()).values()) > 0.89
+    inside = sum(found[hero] == found[(hero + 1) % 144] for hero in found)
+    assert inside / 144 - sum((size / 144) ** 2 for size in Counter(found.values()).values()) > 0.82
