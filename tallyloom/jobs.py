@@ -66,15 +66,14 @@ def store_similarities(
     spark: SparkSession, ratings: Source, path: str, columns: ColumnNames | None = None
 ) -> DataFrame:
     """Score all pairs of movies and publish them at ``path`` for ``look_up_similar_movies``."""
-    return similarity.store_similarities(inputs.ratings(spark, ratings, columns, _CO_RATING_COLUMNS), path)
+    return similarity.SimilarityTable.write(inputs.ratings(spark, ratings, columns, _CO_RATING_COLUMNS), path).pairs
 
 
 def look_up_similar_movies(
     spark: SparkSession, path: str, titles: Titles, movie_ids: Sequence[int], encoding: str = TITLES.encoding
 ) -> DataFrame:
     """The ten movies most similar to each of ``movie_ids``, from the table published at ``path``."""
-    stored = similarity.read_similarities(spark, path)
-    return similarity.look_up_similar(stored, inputs.titles(spark, titles, encoding), movie_ids)
+    return similarity.SimilarityTable.read(spark, path).look_up(inputs.titles(spark, titles, encoding), movie_ids)
 
 
 def most_connected_hero(spark: SparkSession, graph: Source, names: Source) -> DataFrame:

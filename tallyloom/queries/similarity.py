@@ -35,8 +35,7 @@ SELECT movie1, movie2, CASE WHEN norm > 0 THEN product / norm ELSE 0 END AS scor
 
 def movie_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full movie-to-movie cosine similarity table, written to the shared folder for later lookups."""
-    stored = jobs.store_similarities(spark, _ratings(spark, data_dir), scratch_path(spark, "movie-similarities"))
-    return stored.where("movie_id < similar_movie_id").toDF("movie1", "movie2", "score", "num_pairs")
+    return jobs.store_similarities(spark, _ratings(spark, data_dir), scratch_path(spark, "movie-similarities"))
 
 
 _RANKED_PARTNERS = f"""

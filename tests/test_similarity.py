@@ -85,10 +85,9 @@ def test_similar_pairs_are_those_strictly_above_both_thresholds(table, sample, a
 
 def test_one_movie_search_agrees_with_the_stored_table(table, sample, tmp_path):
     ratings, catalogue = table("ratings", sample), table("movies", [(2, 5, "Later"), (1, 5, "First"), (3, 6, "Six")])
-    stored = similarity.store_similarities(ratings, str(tmp_path / "similarities"))
+    stored = similarity.SimilarityTable.write(ratings, str(tmp_path / "similarities"))
     direct = similarity.similar_movies(ratings, catalogue, 5, Thresholds(0.3, 2), limit=12)
-    looked_up = similarity.look_up_similar(stored, catalogue, [5], Thresholds(0.3, 2), 12)
-    assert_rows(direct, rows(looked_up.drop("rank")), ordered=True)
+    assert_rows(direct, rows(stored.look_up(catalogue, [5], Thresholds(0.3, 2), 12).drop("rank")), ordered=True)
     similar = [(a, b, score) for a, b, score, count in cosines(sample) if 5 in (a, b) and count > 2 and score > 0.3]
     best = sorted((("First", score, a + b - 5) for a, b, score in similar), key=lambda row: (-row[1], row[2]))
     assert_rows(direct.select("query_title", "score", "movie_id"), best[:12], ordered=True)
@@ -150,8 +149,9 @@ def test_the_sample_forms_few_of_the_co_ratings(spark, data_dir):
 
 def test_a_lookup_can_skip_most_of_the_stored_table(spark, table, sample, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        similarity.store_similarities(table("ratings", sample), str(tmp_path / "stored"))
-    ranges = [pq.read_metadata(file).row_group(0).column(0).statistics for file in tmp_path.glob("stored/*.parquet")]
+        stored = similarity.SimilarityTable.write(table("ratings", sample), str(tmp_path))
+    assert stored.by_movie.count() == 2 * sum(row[3] > similarity.UNINDEXED_PAIRS for row in cosines(sample))
+    ranges = [pq.read_metadata(file).row_group(0).column(0).statistics for file in tmp_path.glob("by_movie/*.parquet")]
     assert len(ranges) == 8
     assert all(sum(ids.min <= movie <= ids.max for ids in ranges) <= 2 for movie in range(30))
 
