@@ -218,16 +218,19 @@ def test_betweenness_is_exact_when_it_searches_from_and_to_every_hero(graph, lis
     assert (hero, estimate) == (0, pytest.approx(expected[0], rel=0.25))
 
 
-def exact_betweenness(listed):
-    """Brandes's algorithm."""
-    totals = dict.fromkeys(listed, 0.0)
-    for source in listed:
-        found, owed = search(listed, source), {}
-        for via, (hops, routes) in reversed(found.items()):
-            onward = (other for other in set(listed[via]) if found[other][0] == hops + 1)
-            owed[via] = sum(routes / found[other][1] * (1 + owed[other]) for other in onward)
-            totals[via] += owed[via] * (via != source)
-    return totals
+def exact_betweenness(edges):
+    """Brandes's algorithm on distinct links."""
+    heroes, ends = np.unique(edges, return_inverse=True)
+    (src, dst), totals = ends.reshape(-1, 2).T, np.zeros(len(heroes))
+    for start in np.eye(len(heroes)):
+        routes, owed, hops = start, np.zeros(len(heroes)), []
+        while (onward := np.flatnonzero((routes > 0)[src] & (routes == 0)[dst])).size:
+            hops.append((src[onward], dst[onward]))
+            routes = routes + np.bincount(dst[onward], routes[src[onward]], len(heroes))
+        for via, beyond in reversed(hops[1:]):
+            owed += np.bincount(via, routes[via] / routes[beyond] * (1 + owed[beyond]), len(heroes))
+        totals += owed
+    return Counter(dict(zip(heroes.tolist(), totals, strict=True)))
 
 
 def test_betweenness_follows_a_long_chain_to_its_end(table, monkeypatch):
@@ -237,10 +240,9 @@ def test_betweenness_follows_a_long_chain_to_its_end(table, monkeypatch):
 
 
 def test_betweenness_finds_the_leading_heroes_of_the_sample(spark, data_dir):
-    adjacency, listed = parse_adjacency(read_table(spark, data_dir, "graph_lines")), defaultdict(list)
-    for hero, other in rows(links.directed_graph(adjacency)):
-        listed[hero].append(other)
-    exact, estimates = Counter(exact_betweenness(listed)), dict(rows(betweenness.approx_betweenness(adjacency)))
+    adjacency = parse_adjacency(read_table(spark, data_dir, "graph_lines"))
+    exact = exact_betweenness(rows(links.directed_graph(adjacency)))
+    estimates = dict(rows(betweenness.approx_betweenness(adjacency)))
     leaders = dict(exact.most_common(100))
     assert min(estimates.values()) == 0 and next(iter(estimates)) == next(iter(leaders))
     assert len(leaders.keys() & list(estimates)[:100]) >= 88
