@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding, as recursive DuckDB queries inside each Spark task.
 
 There is no shuffle: every task splits its texts into words, encodes the words that its worker has not met before, and
-strings the ids together again. The ids are those that the ``tiktoken`` library gives without special tokens. Only
-letters and digits so new that its Unicode tables lack them may be split differently.
+strings the ids together again. The ids are those that the ``tiktoken`` library gives without special tokens.
 """
 
 import base64
@@ -19,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from tallyloom.llm import arrays
 from tallyloom.llm.rows import with_fields
@@ -70,6 +70,8 @@ _MEMO_BYTES = 40 << 20
 _STRIDE_BYTES = 120
 # Bytes with which a white-space character can start in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Anything beyond the Latin blocks and their combining marks, which are full and so alike in all Unicode versions.
+_BEYOND_LATIN = r"[^\x{0}-\x{36F}]"
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -106,7 +108,8 @@ class _Codec:
         self._tokens, self._ranks = pa.array(ranks, pa.binary()), pa.array(ranks.values(), pa.int32())
         self._token_bytes = {rank: len(token) for token, rank in ranks.items()}
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split_latin = regex.compile(SPLIT_PATTERN).findall
+        self._split_any = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._chunks = WordMemo(self._encode_chunks, _MEMO_BYTES)
         self._words = WordMemo(self._encode_words, _MEMO_BYTES)
 
@@ -145,7 +148,13 @@ class _Codec:
         return decoded["bytes"].combine_chunks().take(places).fill_null(b"")
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        matches = list(map(self._split, chunks.cast(pa.string()).to_numpy(zero_copy_only=False)))
+        """``regex`` splits faster, but only ``tokenizers`` knows the very letters and digits that ``tiktoken`` does."""
+        texts = chunks.cast(pa.string())
+        beyond_latin = np.asarray(pc.match_substring_regex(texts, _BEYOND_LATIN)).tolist()
+        matches = [
+            [word for word, _ in self._split_any(text)] if beyond else self._split_latin(text)
+            for text, beyond in zip(texts.to_numpy(zero_copy_only=False), beyond_latin, strict=True)
+        ]
         words = pa.array(list(chain.from_iterable(matches)), pa.string())
         return self._words.encode_texts(words, arrays.offsets_from(np.fromiter(map(len, matches), np.int64)))
 

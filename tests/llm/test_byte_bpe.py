@@ -41,6 +41,12 @@ def test_odd_random_and_very_long_texts(table, ranks_path):
     assert_like_tiktoken(table, ranks_path, texts)
 
 
+def test_characters_of_all_scripts_are_classed_as_tiktoken_classes_them(table, ranks_path):
+    points = [*range(0x1000), *range(0x1000, 0xD800, 7), *range(0xE000, 0x34000, 17)]
+    probes = [f"{chr(point)}'s 1{chr(point)}'ll" for point in points]
+    assert_like_tiktoken(table, ranks_path, [" ".join(probes[start::100]) for start in range(100)])
+
+
 def test_ranks_in_any_order_merge_leftmost_lowest_first(table, tmp_path):
     draw = random.Random(6)
     longer = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(60)})
