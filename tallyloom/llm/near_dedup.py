@@ -4,11 +4,13 @@
 2. Chosen-path trees (see ``chosen_path``) find the groups of vertices that may be similar. The many nodes that find
    much the same group are merged into one neighbourhood.
 3. Each neighbourhood's texts are compared exactly. A large one is cut into blocks, which first meet its most central
-   member; only the members that this leaves unconnected are then compared with all blocks.
+   member; only the members that this leaves unconnected are then compared with all blocks. If those are many, the
+   neighbourhood is first split into the parts within which links are possible (see ``rare_shingles``).
 4. The confirmed links, one per member and block, are joined up into components.
 
 No step lists the pairs of a group, and no task holds more than two blocks. A huge group of near copies costs time in
-proportion to its size. Only a huge group that is alike, yet just too different to link, costs its square, in tiles.
+proportion to its size, and so do the pages of one template. Only a huge group of texts that are made of common passages
+throughout, yet do not link, costs its square, in tiles.
 """
 
 from dataclasses import dataclass
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import arrays, shingles
 from tallyloom.llm.chosen_path import Forest
+from tallyloom.llm.rare_shingles import linkable_parts
 from tallyloom.llm.rows import DOCUMENT_KEY, NULL_ID, keyed_documents, unboxed
 from tallyloom.llm.tasks import SLICE_BYTES, Batches, map_batches, map_values, sliced, whole_groups
 from tallyloom.operators.graph.components import connected_components
@@ -38,6 +41,7 @@ class Similarity:
         recall: the chance to find a link that is exactly at the threshold. Closer links are surer.
         leaf_size: the largest tree node whose sketches are all compared with each other.
         block_documents, block_bytes: about how many texts, and how much text, one block holds.
+        tiled_blocks: a neighbourhood with more blocks of unconnected members is split first. The links are the same.
     """
 
     words: int = 5
@@ -46,9 +50,10 @@ class Similarity:
     leaf_size: int = 4096
     block_documents: int = 512
     block_bytes: int = 4 << 20
+    tiled_blocks: int = 8
 
     def __post_init__(self) -> None:
-        sizes = self.words, self.leaf_size, self.block_documents, self.block_bytes
+        sizes = self.words, self.leaf_size, self.block_documents, self.block_bytes, self.tiled_blocks
         if not 0 < self.percent <= 100 or not 0 < self.recall < 1 or min(sizes) < 1:
             raise ValueError("percent must lie in (0, 100], recall in (0, 1), and all sizes must be at least 1.")
 
@@ -141,10 +146,24 @@ def _confirmed_links(members: DataFrame, similarity: Similarity, scratch: Scratc
     if found["apart"]:
         apart = links.where("apart").select("neighbourhood", "vertex", "apart")
         marked = members.join(apart, ["neighbourhood", "vertex"], "left").fillna({"apart": False})
-        links = links.union(_compare(_tiles(marked), similarity))
+        links = links.union(_compare(_tiles(_split_crowded(marked, similarity, scratch)), similarity))
     return links.where("vertex != label").selectExpr("vertex AS src", "label AS dst").distinct()
 
 
+def _split_crowded(members: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Replace each neighbourhood that has many members ``apart`` from its pivot by its linkable parts."""
+    rims = members.where("apart").groupBy("neighbourhood").agg(F.sum("load").alias("rim"))
+    crowded, count = counted(scratch.keep, rims.where(F.col("rim") > similarity.tiled_blocks))
+    if not count:
+        return members
+    crowded = broadcast_if_small(crowded, count)
+    crowd = members.join(crowded, "neighbourhood", "left_semi").withColumnRenamed("neighbourhood", "family")
+    crowd = scratch.keep(crowd.withColumn("member", F.xxhash64("family", "vertex")))
+    parts = linkable_parts(crowd, similarity.words, similarity.percent, scratch)
+    split = crowd.join(parts, "member").withColumnRenamed("part", "neighbourhood").select(members.columns)
+    return members.join(crowded, "neighbourhood", "left_anti").unionByName(split)
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Pair each block of members that are ``apart`` from their pivot with every block of their neighbourhood."""
     layout = members.groupBy("neighbourhood").agg(

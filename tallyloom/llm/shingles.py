@@ -33,6 +33,12 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(np.concatenate(sets), arrays.offsets_from(np.fromiter(map(len, sets), np.int64)))
 
 
+def hash_lists(texts: pa.Array, width: int) -> pa.ListArray:
+    """The set of each text as a list of signed integers."""
+    hashes, offsets = shingle_sets(texts, width)
+    return arrays.list_array(hashes.view(np.int64), offsets)
+
+
 def sketch(texts: pa.Array, width: int) -> pa.StructArray:
     """For each text the size of its set, a digest of the whole set, and its minwise token under each permutation."""
     hashes, offsets = shingle_sets(texts, width)

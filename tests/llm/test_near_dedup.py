@@ -10,9 +10,10 @@ import pytest
 from tallyloom.llm import shingles
 from tallyloom.llm.chosen_path import Forest
 from tallyloom.llm.near_dedup import Similarity, drop_near_duplicates, mark_near_duplicates
+from tallyloom.llm.rare_shingles import linkable_parts
 from tallyloom.plans.lineage import Scratch
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, near_duplicate_components, prose, shingle_set
-from tests.support import assert_rows
+from tests.support import assert_rows, rows
 
 
 def test_overlaps_are_exact_for_rare_and_common_shingles():
@@ -46,7 +47,31 @@ def test_a_passage_in_every_document_does_not_tie_unlike_documents_together(tabl
         assert Forest(0.75, 0.9999, 256).candidate_links(sketches, scratch).isEmpty()
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(leaf_size=8, block_documents=16)])
+def parts_of(table, texts):
+    members = table("member bigint, text string", enumerate(texts)).selectExpr("*", "0L AS family")
+    with Scratch() as scratch:
+        return dict(rows(linkable_parts(members, 5, 75, scratch)))
+
+
+def test_pages_of_one_template_are_compared_only_with_their_own_near_copies(table):
+    pages = [f"{prose('template', 104)} {prose(seed, 17 + seed % 20)}" for seed in range(600)]
+    copies = [f"{page} more" for page in pages[:50]]
+    assert parts_of(table, pages + copies) == {member: member % 600 for member in [*range(50), *range(600, 650)]}
+
+
+def test_splitting_a_family_parts_no_link_not_even_at_the_threshold(table):
+    texts = [edited(prose(seed % 3, 100), seed, 1 + seed % 5) for seed in range(150)]
+    texts += [prose("edge", 104), prose("edge", 79), "short", "SHORT", "", None]
+    sets, parts = list(map(shingle_set, texts)), parts_of(table, texts)
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert (150, 151) in links and all(parts[a] == parts[b] for a, b in links)
+
+
+IN_BLOCKS = [Similarity(leaf_size=8, block_documents=16, tiled_blocks=blocks) for blocks in (1, 100)]
+
+
+@pytest.mark.parametrize("similarity", [Similarity(), *IN_BLOCKS])
 def test_matches_brute_force_also_when_groups_are_cut_into_blocks(table, similarity):
     words, passage = prose("edge", 104).split(), prose("passage", 60)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b", "A\n b ", " ".join(words)]
