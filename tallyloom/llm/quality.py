@@ -14,6 +14,7 @@ from tallyloom.llm import arrays
 from tallyloom.llm.rows import with_fields
 from tallyloom.llm.tasks import map_values
 from tallyloom.llm.words import split_words
+from tallyloom.plans.lineage import Scratch, measured
 
 MEASURES = {
     "n_words": "runs of characters between ASCII white space",
@@ -41,6 +42,7 @@ RULES = {
     "trailing_off": "100 * n_ellipsis_lines > 30 * n_lines",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "blocked_words": "n_blocked_words > 0",
+    "abusive": "n_blocked_words >= 2 AND 100 * n_blocked_words >= n_words",
 }
 
 _MAX_RULES = 63
@@ -61,6 +63,7 @@ BASE = Policy("base-1", ("too_few_words", "repeated_phrases"))
 STANDARD = Policy(
     "standard-1", (*BASE.enforced, "symbol_heavy", "odd_word_length", "few_letters", "shouting", "bullet_list")
 )
+CIVIL = Policy("civil-1", (*STANDARD.enforced, "abusive"))
 STRICT = Policy("strict-1", (*STANDARD.enforced, "trailing_off", "repeated_lines", "blocked_words"))
 
 
@@ -81,8 +84,40 @@ def build_ledger(docs: DataFrame, rules: Mapping[str, str] = RULES, blocked_word
     measure = partial(_measure, blocked_words=[word.lower() for word in blocked_words])
     fields = ", ".join(f"{name} long" for name in MEASURES)
     bits = (f"if({fails}, {rule_mask([name], rules)}L, 0L)" for name, fails in rules.items())
-    measured = with_fields(docs, map_values("text", measure, f"struct<{fields}>", _SLICE_BYTES))
-    return measured.withColumn("failed", F.expr(" | ".join(["0L", *bits])))
+    ledger = with_fields(docs, map_values("text", measure, f"struct<{fields}>", _SLICE_BYTES))
+    return ledger.withColumn("failed", F.expr(" | ".join(["0L", *bits])))
+
+
+def learn_blocked_words(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, min_documents: int = 3, lift: float = 20.0
+) -> list[str]:
+    """The words that mark toxic documents, as a list for ``build_ledger``, from ``labels`` rows ``doc_id, toxic``.
+
+    Labels with a null or without a document are ignored. An id counts once, with its greatest text, and is toxic if
+    any of its labels says so. Without both toxic and harmless examples the list is empty.
+
+    Args:
+        max_labelled: learn from at most this many labelled documents, chosen by a hash of their id.
+        min_documents: the toxic documents that must hold a word.
+        lift: how many times likelier a toxic document must be to hold it than a harmless one.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    with Scratch(free_shuffles=True) as scratch:
+        examples, total = measured(scratch.keep, examples, toxic="count_if(toxic)", harmless="count_if(NOT toxic)")
+        telling = (
+            examples.select("toxic", map_values("text", _bare_words, "array<string>", _SLICE_BYTES).alias("words"))
+            .selectExpr("toxic", "explode(array_distinct(words)) AS word")
+            .groupBy("word")
+            .agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_harmless"))
+            .where((F.col("word") != "") & (F.col("in_toxic") >= min_documents))
+            # One more harmless holder is assumed, so that absence from a few examples proves nothing.
+            .where(F.col("in_toxic") * (total["harmless"] + 1) >= (F.col("in_harmless") + 1) * total["toxic"] * lift)
+        )
+        return sorted(row.word for row in telling.select("word").collect())
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD, rules: Mapping[str, str] = RULES) -> DataFrame:
@@ -130,16 +165,24 @@ def _measure(texts: pa.Array, blocked_words: list[str]) -> pa.Array:
     return arrays.struct_array(**{name: found[name] for name in MEASURES})
 
 
+def _bare(words: pa.Array) -> pa.Array:
+    return pc.ascii_trim(pc.utf8_lower(words), _PUNCTUATION)
+
+
+def _bare_words(texts: pa.Array) -> pa.ListArray:
+    words, offsets = split_words(texts)
+    return arrays.list_array(_bare(words), offsets)
+
+
 def _word_measures(texts: pa.Array, blocked_words: list[str]) -> dict[str, np.ndarray]:
     words, offsets = split_words(texts)
     coded = words.dictionary_encode()
     distinct, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    bare = pc.ascii_trim(pc.utf8_lower(distinct), _PUNCTUATION)
     by_word = {
         "word_chars": pc.utf8_length(distinct),
         "n_letter_words": pc.match_substring_regex(distinct, r"\pL"),
         "n_upper_words": pc.utf8_is_upper(distinct),
-        "n_blocked_words": pc.is_in(bare, pa.array(blocked_words, pa.string())),
+        "n_blocked_words": pc.is_in(_bare(distinct), pa.array(blocked_words, pa.string())),
     }
     found = {name: arrays.sums(np.asarray(values)[codes], offsets) for name, values in by_word.items()}
     in_repeat = _in_repeated_window(codes, len(distinct), arrays.owners(offsets))

@@ -1,7 +1,9 @@
 """Each operator over a whole table of a data folder, as a function ``(spark, data_dir)`` with digests for audit."""
 
+import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tallyloom.llm.url_filter import judge_urls
 from tallyloom.plans.lineage import materialize, scratch_path
 from tallyloom.sources.tables import read_or_log, table_path
 
+logger = logging.getLogger(__name__)
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 URL_RULES = [
@@ -105,11 +109,24 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return packing.pack(described, SEQUENCE_TOKENS)
 
 
+def blocked_words(docs: DataFrame, data_dir: str) -> list[str]:
+    """The abusive words that the folder's ``labels`` reveal in ``docs``. A folder without that table reveals none."""
+    try:
+        labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    except AnalysisException as cause:
+        if cause.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.warning("%s has no labels, so no document is rejected as abusive.", data_dir)
+        return []
+    return quality.learn_blocked_words(docs, labels)
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measurements and failure bits, stored once, with the verdict of the standard policy."""
-    ledger = materialize(quality.build_ledger(_texts(spark, data_dir)).drop("text"))
+    """Every document's measurements and failure bits, stored once, with the verdict on junk and abuse."""
+    docs = _texts(spark, data_dir)
+    ledger = materialize(quality.build_ledger(docs, blocked_words=blocked_words(docs, data_dir)).drop("text"))
     base_failed = F.col("failed").bitwiseAND(quality.rule_mask(quality.BASE.enforced)) != 0
-    judged = quality.apply_policy(ledger).withColumn("base_failed", base_failed)
+    judged = quality.apply_policy(ledger, quality.CIVIL).withColumn("base_failed", base_failed)
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 

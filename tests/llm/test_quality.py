@@ -1,5 +1,7 @@
 """The quality ledger, its policies and ablations. The junk texts are made up for the tests."""
 
+from pathlib import Path
+
 from tallyloom.llm import quality, queries
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import assert_matches_sql, assert_rows, rows
@@ -19,6 +21,10 @@ JUNK = {
 }
 
 
+def kept_share(judged, label):
+    return dict(rows(judged.selectExpr(label, "int(kept) AS kept").groupBy(label).avg("kept")))
+
+
 def test_base_measures_match_their_sql_on_odd_texts(spark, table, tmp_path):
     texts = [*ODD_TEXTS, *JUNK.values(), "a a a a", "a b c", "a b c", "x\nx \nx\n\n\n", prose(4, 100_000) * 2]
     table(DOCUMENTS, enumerate(texts)).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
@@ -27,9 +33,12 @@ def test_base_measures_match_their_sql_on_odd_texts(spark, table, tmp_path):
 
 
 def test_each_rule_sets_its_own_bit(table):
-    docs = table("failed string, text string, name string", [("old", text, name) for name, text in JUNK.items()])
+    cases = JUNK | {"abusive": f"spam {CLEAN} spam"}
+    docs = table("failed string, text string, name string", [("old", text, name) for name, text in cases.items()])
     ledger = quality.build_ledger(docs, blocked_words=["spam"])
-    assert_rows(ledger.select("name", "failed"), [(name, 1 << bit) for bit, name in enumerate(quality.RULES)])
+    bits = {name: 1 << bit for bit, name in enumerate(quality.RULES)}
+    bits["abusive"] |= bits["blocked_words"]
+    assert_rows(ledger.select("name", "failed"), bits.items())
 
 
 def test_policies_and_ablations_need_only_the_bits(table):
@@ -47,5 +56,35 @@ def test_the_query_matches_its_sql_and_the_labels(spark, data_dir):
     ledger = queries.quality_ledger(spark, data_dir)
     assert assert_matches_sql(ledger.select(ledger.columns[:7]), queries.BASE_QUALITY_MEASURES_SQL, data_dir) > 0
     labelled = ledger.where("NOT base_failed").join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
-    kept_share = dict(rows(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
-    assert kept_share[1] > 0.99 and kept_share[0] < 0.1
+    by_quality = kept_share(quality.apply_policy(labelled, quality.STANDARD), "quality")
+    assert by_quality[1] > 0.99 and by_quality[0] < 0.1
+    by_toxicity = kept_share(labelled.where("quality = 1"), "toxic")
+    assert by_toxicity[0] > 0.99 and by_toxicity[1] < 0.5
+
+
+def test_learned_words_catch_toxic_documents_that_were_held_out(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    docs, labels = (queries.read_corpus_table(spark, larger, name) for name in ("documents", "labels"))
+    words = quality.learn_blocked_words(docs, labels.where("doc_id % 4 > 0"))
+    ledger = quality.build_ledger(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), blocked_words=words)
+    share = kept_share(quality.apply_policy(quality.apply_policy(ledger).where("kept"), quality.CIVIL), "toxic")
+    assert share[0] > 0.99 and share[1] < 0.15
+
+
+def test_learning_words_copes_with_odd_labels_and_texts(table):
+    texts = [f"{CLEAN} Spam!"] * 3 + [f"{CLEAN} once"] + [CLEAN] * 40 + ODD_TEXTS
+    docs = table(DOCUMENTS, [*enumerate(texts), (3, texts[3]), (3, texts[3]), (None, "spam")])
+    docs = docs.selectExpr("*", "'own' AS toxic")
+    given = [(doc_id, int(doc_id < 4)) for doc_id in range(len(texts))] + [(0, 0), (None, 1), (9, None), (999, 1)]
+    labels = table("doc_id bigint, toxic int", given)
+    assert quality.learn_blocked_words(docs, labels) == ["spam"]
+    assert quality.learn_blocked_words(docs, labels, max_labelled=2) == []
+    assert quality.learn_blocked_words(docs, labels.where("toxic = 1")) == []
+    assert quality.learn_blocked_words(docs, table("doc_id bigint, toxic int", [])) == []
+    assert quality.learn_blocked_words(table(DOCUMENTS, []), labels) == []
+
+
+def test_abuse_takes_two_blocked_words_and_one_in_a_hundred(table):
+    texts = [f"{CLEAN} spam", f"{prose(5, 198)} spam SPAM.", f"{prose(5, 199)} spam spam", None]
+    ledger = quality.build_ledger(table(DOCUMENTS, enumerate(texts)), blocked_words=["spam"])
+    assert_rows(quality.apply_policy(ledger, quality.CIVIL).where("kept").select("doc_id"), [(0,), (2,)])
