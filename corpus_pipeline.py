@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from tallyloom.llm import quality
 from tallyloom.llm.line_dedup import remove_repeated_lines
 from tallyloom.llm.near_dedup import drop_near_duplicates
-from tallyloom.llm.queries import read_corpus_table, sequence_layout
+from tallyloom.llm.queries import blocked_words, read_corpus_table, sequence_layout
 from tallyloom.llm.rows import boxed, unboxed
 from tallyloom.llm.suffix_dedup import remove_repeated_spans
 from tallyloom.plans.lineage import Scratch
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the standard quality policy keeps."""
-    judged = quality.apply_policy(quality.build_ledger(_set_aside(docs)))
-    return unboxed(judged.where("kept"), ["text"])
+    """The documents that are neither junk nor, by the words that the folder's labels reveal, abusive."""
+    ledger = quality.build_ledger(_set_aside(docs), blocked_words=blocked_words(docs, sf_dir))
+    return unboxed(quality.apply_policy(ledger, quality.CIVIL).where("kept"), ["text"])
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
