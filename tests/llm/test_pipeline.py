@@ -31,6 +31,15 @@ def test_every_stage_works_on_what_the_one_before_left(spark, table, tmp_path, t
     assert_rows(packed.select("doc_id", "length", "ids_crc32", "sequence_id"), expected)
 
 
+def test_the_quality_stage_rejects_unlabelled_documents_with_the_words_of_toxic_ones(spark, table, tmp_path):
+    clean = {doc_id: prose(doc_id, 80) for doc_id in range(3, 41)} | {41: f"{prose(41, 80)} zorp"}
+    abusive = {doc_id: f"Zorp! {prose(doc_id, 80)} zorp" for doc_id in (0, 1, 2, 42)}
+    labels = table("doc_id bigint, toxic int", [(doc_id, int(doc_id in abusive)) for doc_id in range(40)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.quality_rules(spark, documents(table, clean | abusive), str(tmp_path))
+    assert_rows(kept, documents(table, clean).collect())
+
+
 def test_a_cut_recounts_characters_and_leaves_other_columns_and_odd_rows_alone(spark, table):
     docs = documents(table, {1: "a\nb\nc", 2: "a\nb\nc\né", 3: "a\nb\nc\n ", 4: None, None: ""})
     expected = documents(table, {1: "a\nb\nc", 2: "é", 4: None, None: ""})
