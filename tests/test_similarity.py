@@ -139,6 +139,23 @@ def test_approximate_pairs_count_prolific_users_who_disagree(table, movies_rated
     assert_rows(similarity.approx_similar_pairs(table("ratings", given)), [(-2, -1, 1.0)])
 
 
+@pytest.mark.parametrize(
+    ("fans", "stars", "dissent", "score"),
+    [
+        pytest.param(1000, 4, [(0, 5)] * 5 + [(1, 1)] * 4, 16100 / math.sqrt(16500 * 16020), id="repeated ratings"),
+        pytest.param(200, 4, [(0, 5)] + [(1, None)] * 5, 3200 / math.sqrt(3325 * 3200), id="repeated nulls"),
+        pytest.param(110, 2, [(0, 5), (1, 1)], 445 / math.sqrt(465 * 441), id="no repeats"),
+    ],
+)
+def test_approximate_pairs_survive_one_user_who_disagrees(table, fans, stars, dissent, score):
+    # Each made-up pair has raters of its own, so that some of those who disagree are drawn into the sample.
+    audience = [(user, side, stars) for user in range(fans) for side in (0, 1)] + [(fans, *row) for row in dissent]
+    firsts = range(0, 80, 2)
+    given = [(1000 * first + user, first + side, rating, 0) for first in firsts for user, side, rating in audience]
+    found = similarity.approx_similar_pairs(table("ratings", given))
+    assert_rows(found, [(first, first + 1, score) for first in firsts])
+
+
 def test_the_sample_forms_few_of_the_co_ratings(spark, data_dir):
     def pairs_among(cells):
         return cells.groupBy("user_id").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
