@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tallyloom.llm import queries
 from tests.llm.corpus import DOCUMENTS, prose
 from tests.support import assert_rows
 
@@ -24,3 +25,13 @@ def folder(table, tmp_path_factory):
 
 def test_the_pipeline_packs_each_text_once(spark, folder):
     assert_rows(corpus_pipeline.run(spark, folder).select("doc_id", "sequence_id"), [(1, 0), (3, 0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "property_sql"),
+    [
+        ("suffix_dedup", "count(*) = 3 AND every(n_removed = if(doc_id = 2, n_bytes, 0))"),
+    ],
+)
+def test_query_gives_the_expected_rows(spark, folder, name, property_sql):
+    assert getattr(queries, name)(spark, folder).selectExpr(property_sql).first()[0]
