@@ -12,6 +12,7 @@ pytestmark = pytest.mark.usefixtures("as_if_on_cluster")
 TEXTS = {1: prose(1, 90), 2: prose(1, 90), 3: prose(3, 90)}
 TABLES = {
     "documents": (DOCUMENTS, TEXTS.items()),
+    "embeddings": ("vec_id bigint, embedding array<float>", [(0, [1.0, 0.0]), (1, [1.0, 0.5]), (2, [0.5, 1.0])]),
 }
 
 
@@ -31,6 +32,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
     ("name", "property_sql"),
     [
         ("suffix_dedup", "count(*) = 3 AND every(n_removed = if(doc_id = 2, n_bytes, 0))"),
+        ("nearest_neighbours", "count(*) = 2 AND every(query_id = 0 AND rank = vec_id)"),
     ],
 )
 def test_query_gives_the_expected_rows(spark, folder, name, property_sql):
