@@ -33,6 +33,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
     [
         ("suffix_dedup", "count(*) = 3 AND every(n_removed = if(doc_id = 2, n_bytes, 0))"),
         ("nearest_neighbours", "count(*) = 2 AND every(query_id = 0 AND rank = vec_id)"),
+        ("near_duplicates", "count(*) = 3 AND every(component_id = if(doc_id = 2, 1, doc_id))"),
     ],
 )
 def test_query_gives_the_expected_rows(spark, folder, name, property_sql):
