@@ -6,6 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tallyloom.cli import QUERIES
+from tallyloom.plans.pairs import BLOCK_ROWS_SETTING
+from tests.support import assert_matches_sql, settings
+from tests.test_queries import sql_for
 
 pytestmark = pytest.mark.usefixtures("as_if_on_cluster")
 
@@ -39,3 +42,15 @@ def folder(table, tmp_path_factory):
 )
 def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property_sql):
     assert QUERIES[name](spark, folder).selectExpr(property_sql).first()[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ad_daily_refresh",
+    ],
+)
+def test_query_matches_its_sql(spark, folder, name):
+    # Pairing needs the folder only for groups that are cut into tiles.
+    with settings(spark, {BLOCK_ROWS_SETTING: 2}):
+        assert assert_matches_sql(QUERIES[name](spark, folder), sql_for(name), folder) > 0
