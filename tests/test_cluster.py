@@ -48,6 +48,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
     "name",
     [
         "ad_daily_refresh",
+        "ad_report",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
