@@ -52,6 +52,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "ad_daily_refresh",
         "ad_report",
         "bfs_distances",
+        "co_rating_pairs",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
