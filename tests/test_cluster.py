@@ -53,6 +53,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "ad_report",
         "bfs_distances",
         "co_rating_pairs",
+        "book_keywords",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
