@@ -55,6 +55,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "bfs_distances",
         "co_rating_pairs",
         "book_keywords",
+        "customer_spend_ranking",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
