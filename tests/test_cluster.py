@@ -56,6 +56,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "co_rating_pairs",
         "book_keywords",
         "customer_spend_ranking",
+        "customer_totals_merge",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
