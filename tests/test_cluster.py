@@ -57,6 +57,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "book_keywords",
         "customer_spend_ranking",
         "customer_totals_merge",
+        "degree_distribution",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
