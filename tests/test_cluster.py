@@ -59,6 +59,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "customer_totals_merge",
         "degree_distribution",
         "degrees_of_separation",
+        "hashtag_pairs",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
