@@ -60,6 +60,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "degree_distribution",
         "degrees_of_separation",
         "hashtag_pairs",
+        "hero_components",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
