@@ -61,6 +61,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "degrees_of_separation",
         "hashtag_pairs",
         "hero_components",
+        "friends_by_age_band",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
