@@ -63,6 +63,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "hashtag_pairs",
         "hero_components",
         "friends_by_age_band",
+        "hero_link_suggestions",
     ],
 )
 def test_query_matches_its_sql(spark, folder, name):
