@@ -61,6 +61,7 @@ def test_query_without_sql_gives_the_expected_rows(spark, folder, name, property
         "customer_totals_merge",
         "degree_distribution",
         "degrees_of_separation",
+        "graph_link_audit",
         "hashtag_pairs",
         "hero_components",
         "friends_by_age_band",
