@@ -13,6 +13,7 @@ TEXTS = {1: prose(1, 90), 2: prose(1, 90), 3: prose(3, 90)}
 TABLES = {
     "documents": (DOCUMENTS, TEXTS.items()),
     "embeddings": ("vec_id bigint, embedding array<float>", [(0, [1.0, 0.0]), (1, [1.0, 0.5]), (2, [0.5, 1.0])]),
+    "pages": ("page_id bigint, url string, html string", [(key, None, text) for key, text in TEXTS.items()]),
 }
 
 
@@ -33,6 +34,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
     [
         ("suffix_dedup", "count(*) = 3 AND every(n_removed = if(doc_id = 2, n_bytes, 0))"),
         ("nearest_neighbours", "count(*) = 2 AND every(query_id = 0 AND rank = vec_id)"),
+        ("warc_round_trip", "count(*) = 3 AND every(refers_to <=> if(page_id = 2, 1, NULL))"),
         ("near_duplicates", "count(*) = 3 AND every(component_id = if(doc_id = 2, 1, doc_id))"),
     ],
 )
