@@ -35,6 +35,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
         ("suffix_dedup", "count(*) = 3 AND every(n_removed = if(doc_id = 2, n_bytes, 0))"),
         ("nearest_neighbours", "count(*) = 2 AND every(query_id = 0 AND rank = vec_id)"),
         ("warc_round_trip", "count(*) = 3 AND every(refers_to <=> if(page_id = 2, 1, NULL))"),
+        ("ring_shards", "count(*) = 3 AND count(DISTINCT shard) = 3 AND every(slot = 0)"),
         ("near_duplicates", "count(*) = 3 AND every(component_id = if(doc_id = 2, 1, doc_id))"),
     ],
 )
