@@ -36,6 +36,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
         ("nearest_neighbours", "count(*) = 2 AND every(query_id = 0 AND rank = vec_id)"),
         ("warc_round_trip", "count(*) = 3 AND every(refers_to <=> if(page_id = 2, 1, NULL))"),
         ("ring_shards", "count(*) = 3 AND count(DISTINCT shard) = 3 AND every(slot = 0)"),
+        ("packed_sequences", "count(*) = 3 AND every(sequence_id = 0) AND max(offset + length) = sum(length)"),
         ("near_duplicates", "count(*) = 3 AND every(component_id = if(doc_id = 2, 1, doc_id))"),
     ],
 )
