@@ -37,6 +37,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
         ("warc_round_trip", "count(*) = 3 AND every(refers_to <=> if(page_id = 2, 1, NULL))"),
         ("ring_shards", "count(*) = 3 AND count(DISTINCT shard) = 3 AND every(slot = 0)"),
         ("packed_sequences", "count(*) = 3 AND every(sequence_id = 0) AND max(offset + length) = sum(length)"),
+        ("quality_ledger", "count(*) = 3 AND every(n_words = 90 AND kept)"),
         ("near_duplicates", "count(*) = 3 AND every(component_id = if(doc_id = 2, 1, doc_id))"),
     ],
 )
