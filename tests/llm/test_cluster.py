@@ -38,6 +38,7 @@ def test_the_pipeline_packs_each_text_once(spark, folder):
         ("ring_shards", "count(*) = 3 AND count(DISTINCT shard) = 3 AND every(slot = 0)"),
         ("packed_sequences", "count(*) = 3 AND every(sequence_id = 0) AND max(offset + length) = sum(length)"),
         ("quality_ledger", "count(*) = 3 AND every(n_words = 90 AND kept)"),
+        ("byte_bpe_round_trip", f"count(*) = 3 AND count_if(decoded_sha256 = sha2('{TEXTS[1]}', 256)) = 2"),
         ("near_duplicates", "count(*) = 3 AND every(component_id = if(doc_id = 2, 1, doc_id))"),
     ],
 )
