@@ -39,6 +39,7 @@ def folder(table, tmp_path_factory):
     [
         ("ad_ctr_prediction", "count(*) = 1 AND every(total_clicks = 30 AND abs(predicted_ctr - 0.01) < 0.001)"),
         ("approx_frequent_words", "count(*) = 3 AND every(total_words = 5 AND approx_count = if(word = 'red', 3, 1))"),
+        ("approx_hero_betweenness", "count(*) = 6 AND every(betweenness = if(hero_id = 2, 4, 0))"),
         ("approx_separation_profile", "count(*) = 10 AND every(hero_count = 6) AND abs(max(approx_pairs) - 20) <= 3"),
         ("approx_similar_movies", "count(*) = 1 AND every(movie1 = 1 AND movie2 = 2 AND abs(approx_score - 1) < 1e-9)"),
         ("customer_segments", "count(*) = 5 AND every(segment = customer_id)"),
