@@ -42,6 +42,7 @@ def folder(table, tmp_path_factory):
         ("approx_hero_betweenness", "count(*) = 6 AND every(betweenness = if(hero_id = 2, 4, 0))"),
         ("approx_separation_profile", "count(*) = 10 AND every(hero_count = 6) AND abs(max(approx_pairs) - 20) <= 3"),
         ("approx_similar_movies", "count(*) = 1 AND every(movie1 = 1 AND movie2 = 2 AND abs(approx_score - 1) < 1e-9)"),
+        ("book_topics", "count(*) = 24 AND abs(sum(share) - 2) < 1e-9"),
         ("customer_segments", "count(*) = 5 AND every(segment = customer_id)"),
         ("hero_communities", "count(*) = 6 AND every(community_id = if(hero_id IN (7, 8), 7, 1))"),
         ("hero_core_numbers", "count(*) = 6 AND every(core_number = if(hero_id IN (1, 2, 5306), 2, 1))"),
