@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import arrays
 from tallyloom.llm.stable_hashing import HashTables
-from tallyloom.llm.tasks import Batches, map_batches
+from tallyloom.llm.tasks import Batches, map_batches, sliced
 from tallyloom.plans.joins import broadcast_if_small
 from tallyloom.plans.lineage import Scratch, counted, materialize, measured
 from tallyloom.plans.ranking import top_per_group
@@ -26,6 +26,10 @@ from tallyloom.plans.ranking import top_per_group
 logger = logging.getLogger(__name__)
 
 _BLOCK_VALUES = 1 << 19
+_QUERIES_PER_PRODUCT = 256
+
+# Query ids, the ids that they met, and the scores.
+_Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -37,9 +41,10 @@ class SearchSettings:
         sample_queries: the size of that sample. Its true neighbours are found among all rows by brute force.
         tables: independent hash tables, each of which holds every vector once.
         width: of a slot. At 3, one direction carries a little over one bit about a unit vector.
-        bucket_rows: the mean bucket size to aim for, which sets the number of directions per table.
+        bucket_rows: the mean bucket size to aim for, which sets the number of directions per table. It grows to the
+            square root of the number of vectors, or listing a query's buckets would cost more than scoring them.
         max_probes: per query and table. If the recall needs more, the buckets are made coarser instead.
-        tile_values: about how many vector components of each side one task holds at a time.
+        tile_values: about the most vector components of each side that a task holds. It never changes the result.
     """
 
     recall: float = 0.97
@@ -48,7 +53,7 @@ class SearchSettings:
     width: float = 3.0
     bucket_rows: int = 32
     max_probes: int = 2048
-    tile_values: int = 1 << 19
+    tile_values: int = 1 << 22
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -61,7 +66,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSetti
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest found, ties to the smaller id, never itself.
 
     Every vector is put into its bucket of each table, every query visits its most promising buckets, and whatever it
-    meets there is scored by the exact cosine of the original vectors in double precision. A query that meets fewer
+    meets there is ranked by the exact cosine of the original vectors in double precision. A query that meets fewer
     than ``k`` is compared with all rows, so it gets ``k`` whenever there are that many.
     """
     with Scratch(free_shuffles=True) as scratch:
@@ -89,6 +94,21 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
     return hits.selectExpr("coalesce(avg(zeroifnull(hit)), 1D)").first()[0]
 
 
+@dataclass(frozen=True)
+class _Format:
+    """Vectors travel as the bytes of their components, which Spark copies in one piece."""
+
+    component: np.dtype
+    dimensions: int
+
+    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """One row for each vector, padded with zeros and in double precision."""
+        data, offsets = arrays.bytes_of(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
+        matrix, lengths = np.zeros((len(vectors), self.dimensions)), np.diff(offsets) // self.component.itemsize
+        matrix[np.arange(self.dimensions) < lengths[:, None]] = data.view(self.component)
+        return matrix
+
+
 class _Search:
     """The usable rows of both inputs, and the passes over them."""
 
@@ -98,17 +118,22 @@ class _Search:
         self._k, self._settings, self._scratch = k, settings, scratch
         # Single-precision vectors travel as they are, and are widened only in the task that scores them.
         given_types = {rows.select("embedding").dtypes[0][1] for rows in (vectors, queries)}
-        self._type = "array<float>" if given_types == {"array<float>"} else "array<double>"
-        shape = {"size": "count(*)", "width": "max(size(vector))"}
-        self._points, points = measured(scratch.keep, _usable(vectors, self._type), **shape)
-        self.queries, asked = measured(scratch.keep, _usable(queries, self._type), **shape)
+        vector_type = "array<float>" if given_types == {"array<float>"} else "array<double>"
+        component = np.dtype(np.float32 if vector_type == "array<float>" else np.float64)
+        shape = {"size": "count(*)", "width": f"max(length(vector)) DIV {component.itemsize}"}
+        self._points, points = measured(scratch.keep, _usable(vectors, vector_type), **shape)
+        self.queries, asked = measured(scratch.keep, _usable(queries, vector_type), **shape)
         self._size, self._dimensions = points["size"], max(points["width"] or 1, asked["width"] or 1)
-        self._tile_rows = max(1, settings.tile_values // self._dimensions)
+        self._format = _Format(component, self._dimensions)
+        # A query may visit every tile. Tiles grow with the queries, so that their copies do not outweigh the vectors.
+        wanted_rows = max(_BLOCK_VALUES // self._dimensions, 2 * asked["size"])
+        self._tile_rows = max(1, min(wanted_rows, settings.tile_values // self._dimensions))
 
     def tune(self) -> tuple[HashTables, int]:
         """The finest tables, and the fewest probes, with which the sample reaches the wanted recall."""
         asking, answers = self._sample_pairs()
-        hashes = int(math.log2(max(1, self._size / self._settings.bucket_rows))) if len(asking) else 0
+        bucket_rows = max(self._settings.bucket_rows, math.sqrt(self._size))
+        hashes = int(math.log2(max(1, self._size / bucket_rows))) if len(asking) else 0
         while hashes:
             tables = self._tables(self._settings.tables, hashes)
             needed = np.sort(np.concatenate(list(_probes_needed(tables, asking, answers, self._settings.max_probes))))
@@ -125,15 +150,29 @@ class _Search:
         return self.nearest(queries, self._tables(1, 0), 1)
 
     def nearest(self, queries: DataFrame, tables: HashTables, probes: int) -> DataFrame:
+        """The best that each query meets in any table.
+
+        Large tables are searched in turn. Only one of them is then on disk at a time, and it reports only what is
+        about as near as the neighbours found before.
+        """
+        first, *others = tables.apart() if self._size * self._dimensions > self._settings.tile_values else [tables]
+        best = self._ranked(self._met(queries.selectExpr("*", "double(NULL) AS to_beat"), first, probes))
+        for table in others:
+            best = self._scratch.keep(best)
+            last = best.where(f"rank = {self._k:d}").selectExpr("query_id AS id", "score AS to_beat")
+            best = self._ranked(self._met(queries.join(last, "id", "left"), table, probes).union(best.drop("rank")))
+        return best
+
+    def _met(self, queries: DataFrame, tables: HashTables, probes: int) -> DataFrame:
         """Meet vectors and queries in cells of buckets, with both sides of a crowded cell cut into tiles."""
         layout = {
             "tables": tables,
             "cells": math.ceil(2 * len(tables.origins) * max(1, self._size) / self._tile_rows),
-            "dimensions": self._dimensions,
+            "form": self._format,
         }
-        schema = f"cell long, id long, vector {self._type}, buckets array<long>"
+        schema = "cell long, buckets array<long>, id long, vector binary"
         stored = map_batches(self._points, partial(_visits, probes=1, **layout), schema)
-        asking = map_batches(queries, partial(_visits, probes=probes, **layout), schema)
+        asking = map_batches(queries, partial(_visits, probes=probes, **layout), f"{schema}, to_beat double")
         sides = stored.selectExpr("cell", "true AS stored").union(asking.selectExpr("cell", "false"))
         parts = sides.groupBy("cell").agg(
             F.expr(f"ceil(count_if(stored) / {self._tile_rows}) AS stored_parts"),
@@ -149,15 +188,17 @@ class _Search:
                 *side.columns[1:],
             )
 
-        tile, k, dimensions = ["cell", "stored_part", "asking_part"], self._k, self._dimensions
-        met = (
+        tile, k, form = ["cell", "stored_part", "asking_part"], self._k, self._format
+        return (
             tiled(stored, "stored", "asking")
             .groupBy(tile)
             .cogroup(tiled(asking, "asking", "stored").groupBy(tile))
-            .applyInArrow(lambda a, b: _best_in_tile(a, b, k, dimensions), "query_id long, vec_id long, score double")
+            .applyInArrow(lambda a, b: _best_in_tile(a, b, k, form), "query_id long, vec_id long, score double")
         )
+
+    def _ranked(self, met: DataFrame) -> DataFrame:
         merged = met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], k)
+        best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], self._k)
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _tables(self, tables: int, hashes: int) -> HashTables:
@@ -171,20 +212,22 @@ class _Search:
         truth = self._scratch.keep(self.exact(sample).join(F.broadcast(sample.toDF("query_id", "asking")), "query_id"))
         pairs = self._points.toDF("vec_id", "answer").join(F.broadcast(truth), "vec_id")
         pairs = pairs.orderBy("query_id", "vec_id").limit(size * self._k).toArrow()
-        return _matrix(pairs["asking"], self._dimensions), _matrix(pairs["answer"], self._dimensions)
+        return self._format.matrix(pairs["asking"]), self._format.matrix(pairs["answer"])
 
 
 def _usable(rows: DataFrame, vector_type: str) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS id", f"CAST(embedding AS {vector_type}) AS vector")
-    squared_norm = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    return typed.where(F.col("id").isNotNull() & (squared_norm > 0) & (squared_norm < math.inf))
+    return map_batches(typed.dropna(), _packed, "id long, vector binary")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < np.diff(arrays.offsets_of(vectors))[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _packed(batches: Batches) -> Batches:
+    """The rows with a positive, finite norm, their vectors as bytes. A null component is read as NaN."""
+    for batch in sliced(batches, "vector", _BLOCK_VALUES):
+        offsets, values = arrays.offsets_of(batch["vector"]), batch["vector"].flatten().to_numpy(zero_copy_only=False)
+        with np.errstate(over="ignore"):
+            squared_norms = np.bincount(arrays.owners(offsets), np.square(values, dtype=np.float64), len(batch))
+        rows = pa.record_batch({"id": batch["id"], "vector": arrays.binary_array(values, offsets)})
+        yield rows.filter((squared_norms > 0) & (squared_norms < np.inf))
 
 
 def _blocks(count: int, values_each: int) -> Iterator[slice]:
@@ -202,30 +245,29 @@ def _probes_needed(tables: HashTables, asking: np.ndarray, answers: np.ndarray,
         yield np.where(meets.any(axis=1), meets.argmax(axis=1) + 1, np.inf)
 
 
-def _visits(batches: Batches, tables: HashTables, probes: int, cells: int, dimensions: int) -> Batches:
+def _visits(batches: Batches, tables: HashTables, probes: int, cells: int, form: _Format) -> Batches:
     """One row for each vector and cell in which it has buckets, so that the vector travels there only once."""
+    listed = len(tables.origins) * probes
     for batch in batches:
-        for block in _blocks(len(batch), len(tables.origins) * probes * max(1, dimensions // 8)):
+        for block in _blocks(len(batch), listed + min(listed, cells) * form.dimensions):
             rows = batch[block]
-            buckets = tables.probes(_matrix(rows["vector"], dimensions), probes).reshape(len(rows), -1)
+            buckets = tables.probes(form.matrix(rows["vector"]), probes).reshape(len(rows), -1)
             cell = (arrays.mixed(buckets.view(np.uint64)) % np.uint64(cells)).astype(np.int64)
             visit = (np.arange(len(rows))[:, None] * cells + cell).ravel()
             order = np.argsort(visit)
             opens = np.flatnonzero(arrays.run_heads(visit[order]))
             row, cell = np.divmod(visit[order][opens], cells)
             lists = arrays.list_array(buckets.ravel()[order], np.append(opens, len(order)))
-            yield pa.record_batch(
-                {"cell": cell, "id": rows["id"].take(row), "vector": rows["vector"].take(row), "buckets": lists}
-            )
+            yield pa.record_batch([cell, lists, *rows.take(row).columns], ["cell", "buckets", *rows.column_names])
 
 
 class _Side:
-    """The vectors of one side of a tile, in the order of their ids, and which of them are in each bucket."""
+    """The vectors of one side of a tile, and which of them are in each bucket."""
 
-    def __init__(self, rows: pa.Table, dimensions: int):
-        rows = rows.sort_by("id")
-        self.ids, self.vectors = rows["id"].to_numpy(), _matrix(rows["vector"], dimensions)
+    def __init__(self, rows: pa.Table, form: _Format):
+        self.ids, self.vectors = rows["id"].to_numpy(), form.matrix(rows["vector"])
         self.norms = np.sqrt(np.einsum("nd,nd->n", self.vectors, self.vectors))
+        self.units = np.divide(self.vectors, self.norms[:, None], out=np.empty(self.vectors.shape, np.float32))
         lists = rows["buckets"].combine_chunks()
         buckets = lists.flatten().to_numpy()
         order = np.argsort(buckets, kind="stable")
@@ -234,32 +276,63 @@ class _Side:
         self.by_bucket = dict(zip(names.tolist(), members, strict=False))
 
 
-def _best_in_tile(stored_rows: pa.Table, asking_rows: pa.Table, k: int, dimensions: int) -> pa.Table:
-    stored, asking = _Side(stored_rows, dimensions), _Side(asking_rows, dimensions)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for bucket in stored.by_bucket.keys() & asking.by_bucket.keys():
-        members, visitors = stored.by_bucket[bucket], asking.by_bucket[bucket]
-        for block in _blocks(len(visitors), len(members)):
-            found += _best_in_bucket(stored, members, asking, visitors[block], k)
+def _best_in_tile(stored_rows: pa.Table, asking_rows: pa.Table, k: int, form: _Format) -> pa.Table:
+    stored, asking = _Side(_first_copies(stored_rows, k + 1), form), _Side(asking_rows, form)
+    to_beat = asking_rows["to_beat"].fill_null(-np.inf).to_numpy()
+    found, unranked = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    for visitors, members in _contenders(stored, asking, to_beat, k):
+        for block in _blocks(len(visitors), form.dimensions):
+            a, b = visitors[block], members[block]
+            # Unlike a matrix product, einsum adds up every pair in the same order, so equal vectors tie exactly.
+            products = np.einsum("nd,nd->n", asking.vectors[a], stored.vectors[b])
+            found.append((asking.ids[a], stored.ids[b], products / (asking.norms[a] * stored.norms[b])))
+        unranked += len(visitors)
+        if unranked > _BLOCK_VALUES:
+            found, unranked = [_best(found, k)], 0
+    return pa.table(list(_best(found, k)), ["query_id", "vec_id", "score"])
+
+
+def _first_copies(rows: pa.Table, count: int) -> pa.Table:
+    """The rows by id, and of equal vectors only the ``count`` lowest ids, which win all ties against the others."""
+    ids, kinds = rows["id"].to_numpy(), rows["vector"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = np.lexsort((ids, kinds))
+    order = order[arrays.run_heads(kinds[order]) | arrays.run_heads(ids[order])]
+    order = order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) < count]
+    return rows.take(order[np.argsort(ids[order])])
+
+
+def _contenders(stored: _Side, asking: _Side, to_beat: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The asking and stored rows that share a bucket, but for the pairs that are certain not to be among the best.
+
+    All pairs are scored by matrix products in single precision. One is given up only if it trails ``k`` others by more
+    than rounding can explain. The stored rows must be in the order of their ids.
+    """
+    slack = (stored.units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    floors = (to_beat - slack).astype(np.float32)
+    shared = stored.by_bucket.keys() & asking.by_bucket.keys()
+    for bucket in sorted(shared, key=lambda name: -len(stored.by_bucket[name])):
+        for part in _blocks(len(stored.by_bucket[bucket]), _QUERIES_PER_PRODUCT):
+            members = stored.by_bucket[bucket][part]
+            units, items = stored.units[members], np.flatnonzero(arrays.run_heads(stored.ids[members]))
+            groups = items[:: max(1, len(items) // (3 * (k + 1)))]
+            for block in _blocks(len(asking.by_bucket[bucket]), len(members)):
+                visitors = asking.by_bucket[bucket][block]
+                scores = asking.units[visitors] @ units.T
+                hopeful = scores.max(axis=1) >= floors[visitors]
+                scores, visitors = scores[hopeful], visitors[hopeful]
+                if len(groups) > k:
+                    # No two groups share an id, so the leaders of the best k + 1 hold k that are not the query itself.
+                    leaders = np.sort(np.maximum.reduceat(scores, groups, axis=1), axis=1)
+                    floors[visitors] = np.maximum(floors[visitors], leaders[:, -k - 1] - slack)
+                visitor, member = np.divmod(np.flatnonzero(scores >= floors[visitors, None]), len(members))
+                yield visitors[visitor], members[member]
+
+
+def _best(found: list[_Scored], k: int) -> _Scored:
     query, other, score = map(np.concatenate, zip(*found, strict=True))
-
     # A neighbour met in several tables counts once, with its best score.
     order = np.lexsort((-score, other, query))
-    order = order[(arrays.run_heads(query[order]) | arrays.run_heads(other[order])) & (score[order] > -np.inf)]
+    order = order[(arrays.run_heads(query[order]) | arrays.run_heads(other[order])) & (query != other)[order]]
     order = order[np.lexsort((-score[order], query[order]))]
     order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    return pa.table({"query_id": query[order], "vec_id": other[order], "score": score[order]})
-
-
-def _best_in_bucket(
-    stored: _Side, members: np.ndarray, asking: _Side, visitors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    # Unlike a matrix product, einsum adds up every pair in the same order, so equal vectors tie exactly.
-    scores = np.einsum("qd,nd->qn", asking.vectors[visitors], stored.vectors[members])
-    scores /= np.outer(asking.norms[visitors], stored.norms[members])
-    member_ids, taken = stored.ids[members], asking.ids[visitors]
-    for _ in range(min(k, len(members))):
-        scores[taken[:, None] == member_ids] = -np.inf
-        best = scores.argmax(axis=1)
-        taken = member_ids[best]
-        yield asking.ids[visitors], taken, scores[np.arange(len(visitors)), best]
+    return query[order], other[order], score[order]

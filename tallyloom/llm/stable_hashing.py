@@ -27,6 +27,11 @@ class HashTables:
         directions = random.standard_normal((tables, hashes, dimensions)) / width
         return cls(directions, random.random((tables, hashes)), numbers[:, 1:], numbers[:, 0])
 
+    def apart(self) -> list[Self]:
+        """Each table by itself."""
+        tables = zip(self.directions, self.shifts, self.coefficients, self.origins, strict=True)
+        return [type(self)(*(np.array([part]) for part in table)) for table in tables]
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
         return self._bucket(np.floor(self._positions(vectors)))
@@ -41,6 +46,8 @@ class HashTables:
         positions = self._positions(vectors)
         slots = np.floor(positions)
         buckets = self._bucket(slots)[..., None]
+        if count == 1:
+            return buckets
         costs = np.zeros(buckets.shape)
         for below, step in zip((positions - slots).transpose(2, 0, 1)[..., None], self.coefficients.T[..., None]):
             costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=-1)

@@ -8,7 +8,7 @@ import pytest
 
 from tallyloom.llm import nearest, queries
 from tallyloom.llm.stable_hashing import HashTables
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, peak_shuffle_bytes, rows
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -43,6 +43,22 @@ def test_recall_holds_and_ties_go_to_low_ids_when_a_third_of_the_vectors_are_equ
     assert rows(found.where("query_id = 60").orderBy("rank").select("vec_id")) == [(0,), (3,), (6,), (9,), (12,)]
 
 
+def test_neighbours_that_single_precision_cannot_tell_apart_are_ranked_exactly(table):
+    vectors = 1 + 1e-4 * np.random.default_rng(3).standard_normal((400, 8))
+    points = table(VECTORS, [*enumerate(vectors.tolist()), *enumerate((2 * vectors).tolist())])
+    found = nearest.exact_search(points, points.where("vec_id % 20 = 0"), 5)
+    assert_rows(found, true_neighbours(vectors, range(0, 400, 20)))
+
+
+def test_a_large_search_needs_disk_for_few_copies_of_the_vectors(spark):
+    components = "transform(sequence(1, 512), place -> float(hash(id, place)))"
+    points = spark.range(10_000).selectExpr("id AS vec_id", f"{components} AS embedding")
+    asked, found = points.where("vec_id % 20 = 0"), []
+    peak = peak_shuffle_bytes(spark, lambda: found.append(nearest.search(points, asked, 5)))
+    assert 0 < peak < 3 * (10_000 * 512 * 4)
+    assert found[0].count() == 500 * 5 and nearest.recall(found[0], nearest.exact_search(points, asked, 5)) >= 0.9
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(table):
     unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [nan, 1.0]), (15, [inf, 1.0])]
     usable = [(1, [2.0]), (2, [3.0, 4.0]), (2, [3.0, 4.0]), (3, [-1.0, 0.0])]

@@ -1,9 +1,11 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import numpy as np
@@ -58,6 +60,32 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def peak_shuffle_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The most disk that the shuffle files of ``run`` take at one time."""
+
+    def watch() -> int:
+        peak = 0
+        while not ended.wait(0.05):
+            with suppress(FileNotFoundError):
+                peak = max(peak, sum(file.stat().st_size for file in shuffle_files(spark) - earlier))
+        return peak
+
+    earlier, ended = shuffle_files(spark), Event()
+    with ThreadPoolExecutor() as pool:
+        watcher = pool.submit(watch)
+        try:
+            run()
+        finally:
+            ended.set()
+    return watcher.result()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
