@@ -9,10 +9,11 @@ import pytest
 
 from tallyloom.operators.graph import betweenness, centrality, cohesion, communities, components, links, traversal
 from tallyloom.operators.graph.suggestions import link_suggestions
+from tallyloom.plans.joins import BROADCAST_SETTING
 from tallyloom.sources import inputs
 from tallyloom.sources.adjacency import parse_adjacency
 from tallyloom.sources.tables import read_table
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, peak_shuffle_bytes, rows, settings
 
 # Hero 1 leads two lines, 7 and 8 are alone, and 9 leads none. The damaged lines are made up for the test.
 SMALL = ["1 2  3", "2\t1 04", " 3 1 4 ", "1 5", "4 2 3 6", "5 1", "6 4 9", "7", "8", "", None, "1 7 x", "1 " + "7" * 19]
@@ -150,6 +151,12 @@ def test_path_counts_match_brute_force(graph, listed, any_scale):
     assert_rows(traversal.path_counts(graph, 12, 5), expected)
 
 
+def test_path_counts_are_the_same_when_only_the_marks_that_messages_meet_are_moved(graph, listed, monkeypatch):
+    monkeypatch.setattr(traversal, "MARKS_WORTH_PRUNING", 0)
+    monkeypatch.setattr(traversal, "LOPSIDED", 0)
+    assert_rows(traversal.path_counts(graph, 12, 3), [(hero, *found) for hero, found in search(listed, 12, 3).items()])
+
+
 def test_hub_profiles_match_brute_force(graph, listed, any_scale):
     hubs = sorted(listed, key=lambda hero: (-len(listed[hero]), hero))[:3]
     expected = Counter((hub, hops) for hub in hubs for hops, _ in search(listed, hub, 4).values())
@@ -239,6 +246,21 @@ def test_betweenness_follows_a_long_chain_to_its_end(table, monkeypatch):
     assert_rows(betweenness.approx_betweenness(chain), [(hero, float(hero * (12 - hero))) for hero in range(13)])
 
 
+def test_betweenness_is_the_same_in_many_blocks_and_with_a_hub_summed_apart(table, monkeypatch, any_scale):
+    monkeypatch.setattr(betweenness, "BLOCK_ARRIVALS", 200)
+    wheel = {hero: [0, hero % 19 + 1, (3 * hero) % 19 + 1] for hero in range(1, 20)} | {0: list(range(1, 20, 2))}
+    exact = exact_betweenness(sorted({(hero, other) for hero, others in wheel.items() for other in others}))
+    assert dict(rows(betweenness.approx_betweenness(as_adjacency(table, wheel)))) == pytest.approx(dict(exact))
+
+
+def test_betweenness_does_not_shuffle_a_row_for_every_link_and_search(spark):
+    neighbours = "transform(sequence(1, 20), place -> pmod(xxhash64(id, place), 2000))"
+    dense = spark.range(2000).selectExpr("id AS hero_id", f"{neighbours} AS neighbours")
+    with settings(spark, {BROADCAST_SETTING: 0}):
+        peak = peak_shuffle_bytes(spark, lambda: betweenness.approx_betweenness(dense).collect())
+    assert 0 < peak / (2000 * 20 * 100) < 4
+
+
 def test_betweenness_finds_the_leading_heroes_of_the_sample(spark, data_dir):
     adjacency = parse_adjacency(read_table(spark, data_dir, "graph_lines"))
     exact = exact_betweenness(rows(links.directed_graph(adjacency)))
