@@ -86,6 +86,13 @@ def peak_shuffle_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
     return watcher.result()
 
 
+def shuffles_left(spark: SparkSession, run: Callable[[], object]) -> int:
+    """How many shuffles of ``run`` still have files on disk when it returns."""
+    earlier = shuffle_files(spark)
+    run()
+    return len({file.name.split("_")[1] for file in shuffle_files(spark) - earlier})
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""

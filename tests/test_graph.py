@@ -13,7 +13,7 @@ from tallyloom.plans.joins import BROADCAST_SETTING
 from tallyloom.sources import inputs
 from tallyloom.sources.adjacency import parse_adjacency
 from tallyloom.sources.tables import read_table
-from tests.support import assert_rows, peak_shuffle_bytes, rows, settings
+from tests.support import assert_rows, peak_shuffle_bytes, rows, settings, shuffles_left
 
 # Hero 1 leads two lines, 7 and 8 are alone, and 9 leads none. The damaged lines are made up for the test.
 SMALL = ["1 2  3", "2\t1 04", " 3 1 4 ", "1 5", "4 2 3 6", "5 1", "6 4 9", "7", "8", "", None, "1 7 x", "1 " + "7" * 19]
@@ -292,6 +292,11 @@ def test_separation_profile_is_close_beyond_the_exact_range_of_its_sketches(tabl
     assert pairs == pytest.approx([14_998, 5000**2, 5000**2], rel=0.1)
 
 
+def test_separation_profile_does_not_pile_up_the_shuffles_of_its_hops(spark, graph):
+    with settings(spark, {BROADCAST_SETTING: 0}):
+        assert shuffles_left(spark, lambda: centrality.approx_separation_profile(graph, max_hops=6)) < 5
+
+
 def test_communities_are_modular_connected_and_repeatable(graph, listed, any_scale):
     found, mutual = dict(rows(communities.communities(graph))), undirected(listed)
     ends, modularity = sum(map(len, mutual.values())), 0
