@@ -7,13 +7,16 @@ neighbouring suffixes share it and can travel as one run of bytes:
 1. Runs are counted by anchor, without their bytes. A run that is alone under its anchor cannot hold a repeat of
    another, and most of a corpus stops here.
 2. The other runs fetch their bytes and meet by anchor, and each task sorts their suffixes on, byte digit by byte digit.
+   Runs overlap, so those of a corpus full of copies hold four times its bytes. They are sorted in passes, each for a
+   part of the anchors, so that only about the corpus's own size in runs is on disk at a time.
 3. An anchor with too many runs is salted in step 2. The first occurrences that each salt leaves meet once more, now
    spread by their whole content.
 
 Hashes only route the suffixes. What is removed is decided by comparing bytes.
 """
 
-from functools import partial
+import math
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from tallyloom.llm.rows import DOCUMENT_KEY, keyed_documents, unboxed, utf8
 from tallyloom.llm.suffixes import anchor_runs, first_equal
 from tallyloom.llm.tasks import Batches, map_batches, sliced
 from tallyloom.plans.joins import lookup, shuffle_partitions
-from tallyloom.plans.lineage import Scratch
+from tallyloom.plans.lineage import Scratch, measured
 
 _SORT_SLICE_BYTES = 1 << 18
 _CUT_TYPE = "struct<text string, kept_bytes binary, spans array<struct<start int, stop int>>>"
@@ -58,8 +61,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100, group_runs: int =
     keyed = keyed_documents(docs)
     texts = keyed.select(*DOCUMENT_KEY, F.xxhash64(*DOCUMENT_KEY).alias("owner"), utf8("row.text").alias("bytes"))
     with Scratch(free_shuffles=True) as scratch:
-        shared = scratch.keep(_shared_runs(texts, window, group_runs))
-        stretches = scratch.keep(_sort(_with_bytes(shared, texts, window), window))
+        shared, total = measured(scratch.keep, _shared_runs(texts, window, group_runs), run_bytes="sum(run_bytes)")
+        passes = (_with_bytes(part, texts, window) for part in _parts(shared, total["run_bytes"], texts))
+        stretches = reduce(DataFrame.union, (scratch.keep(_sort(runs, window)) for runs in passes))
         scratch.release(shared)
         across_salts = _sort(_single_windows(stretches.where("NOT repeated"), window), window)
         repeated = stretches.where("repeated").union(across_salts)
@@ -81,7 +85,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100, group_runs: int =
 
 
 def _shared_runs(texts: DataFrame, window: int, group_runs: int) -> DataFrame:
-    """``owner, runs``: for each text, the runs that may hold a repeat, with the number of salts of their anchor."""
+    """``owner, runs, run_bytes``: for each text, the runs that may hold a repeat, keyed by anchor and salt."""
     runs = map_batches(
         texts.select("owner", "bytes"),
         partial(_find_runs, window=window),
@@ -89,19 +93,26 @@ def _shared_runs(texts: DataFrame, window: int, group_runs: int) -> DataFrame:
     )
     shared = runs.groupBy("anchor").agg(F.expr("sum(if(recurs, 2, 1)) AS times")).where("times > 1")
     salts = shared.select("anchor", F.ceil(F.col("times") / group_runs).cast("int").alias("salts"))
-    run = F.struct("start", "windows", "anchor", "salts")
-    return lookup(runs, salts, "anchor").groupBy("owner").agg(F.collect_set(run).alias("runs"))
+    key = F.expr("xxhash64(anchor, pmod(xxhash64(owner, start), salts)) AS key")
+    run = F.struct("start", "windows", key, F.expr("salts > 1 AS salted"))
+    run_bytes = F.expr(f"sum(windows + {window - 1:d}) AS run_bytes")
+    return lookup(runs, salts, "anchor").groupBy("owner").agg(F.collect_set(run).alias("runs"), run_bytes)
+
+
+def _parts(shared: DataFrame, run_bytes: int | None, texts: DataFrame) -> list[DataFrame]:
+    """The ``shared`` runs, dealt by key into as few parts as leave each about the bytes of the ``texts`` at most."""
+    count = math.ceil(run_bytes / texts.selectExpr("sum(length(bytes))").first()[0]) if run_bytes else 1
+    chosen = (f"filter(runs, run -> pmod(run.key, {count}) = {part}) AS runs" for part in range(count))
+    return [shared.selectExpr("owner", runs).where("size(runs) > 0") for runs in chosen]
 
 
 def _with_bytes(shared: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """``key, salted, doc, variant, start, bytes`` for each shared run."""
-    runs = map_batches(
+    """``doc, variant, start, key, salted, bytes`` for each shared run."""
+    return map_batches(
         texts.join(shared, "owner").drop("owner"),
         partial(_fetch_runs, window=window),
-        "doc long, variant long, start int, anchor long, salts int, bytes binary",
+        "doc long, variant long, start int, key long, salted boolean, bytes binary",
     )
-    key = "xxhash64(anchor, pmod(xxhash64(doc, variant, start), salts)) AS key"
-    return runs.selectExpr(key, "salts > 1 AS salted", *DOCUMENT_KEY, "start", "bytes")
 
 
 def _single_windows(stretches: DataFrame, window: int) -> DataFrame:
@@ -147,7 +158,7 @@ def _fetch_runs(batches: Batches, window: int) -> Batches:
         # Two texts with the same owner hash are offered each other's runs; those that fit are merely sorted too.
         fits = begin + length <= offsets[text + 1]
         columns = {name: batch[name].take(text[fits]) for name in DOCUMENT_KEY}
-        columns |= {name: runs.field(name).filter(fits) for name in ("start", "anchor", "salts")}
+        columns |= {name: runs.field(name).filter(fits) for name in ("start", "key", "salted")}
         yield pa.record_batch(columns | {"bytes": _excerpts(data, begin[fits], length[fits])})
 
 
